@@ -27,17 +27,22 @@ from pyspark.sql import functions as F
 
 from popweave.session import broadcast_if_small
 
-# Order of the capped top-N over typed records: largest population first,
-# then locality, then record id, so the order is total.
-RECORD_ORDER = [
-    F.col("population").desc_nulls_last(),
-    F.col("locality").asc_nulls_last(),
-    F.col("record_id").asc(),
-]
-
-# Order of the capped top-N over parsed lines: largest population first,
-# equal populations by locality.
-LINE_ORDER = [F.col("population").desc_nulls_last(), F.col("locality").asc_nulls_last()]
+
+def record_order() -> list[Column]:
+    """Order of the capped top-N over typed records: largest population
+    first, then locality, then record id, so the order is total."""
+    return [
+        F.col("population").desc_nulls_last(),
+        F.col("locality").asc_nulls_last(),
+        F.col("record_id").asc(),
+    ]
+
+
+def line_order() -> list[Column]:
+    """Order of the capped top-N over parsed lines: largest population
+    first, equal populations by locality."""
+    return [F.col("population").desc_nulls_last(), F.col("locality").asc_nulls_last()]
+
 
 TOP_STRUCT_FIELDS = ["pos", "record_id", "locality", "population"]
 
@@ -71,11 +76,11 @@ def top_ranks_per_group(df: DataFrame, k: int = 2, group: str = "state", measure
     return df.join(kept, cond, "left_semi")
 
 
-def top_n_rows(df: DataFrame, n: int, group: str = "state", order: Sequence[Column] = RECORD_ORDER, pos: str = "pos") -> DataFrame:
+def top_n_rows(df: DataFrame, n: int, group: str = "state", order: Sequence[Column] | None = None, pos: str = "pos") -> DataFrame:
     """The first N rows of each group under ``order``, numbered 1..N in
     ``pos``. Ties are cut at N."""
     _check_n(n)
-    w = Window.partitionBy(group).orderBy(*order)
+    w = Window.partitionBy(group).orderBy(*(order or record_order()))
     return df.withColumn(pos, F.row_number().over(w)).where(F.col(pos) <= n)
 
 
@@ -86,7 +91,7 @@ def lists_from_rows(rows: DataFrame, group: str = "state", fields: Sequence[str]
     return rows.groupBy(group).agg(F.sort_array(F.collect_list(entry)).alias(top))
 
 
-def top_n_lists(df: DataFrame, n: int = 5, group: str = "state", order: Sequence[Column] = RECORD_ORDER, fields: Sequence[str] = TOP_STRUCT_FIELDS) -> DataFrame:
+def top_n_lists(df: DataFrame, n: int = 5, group: str = "state", order: Sequence[Column] | None = None, fields: Sequence[str] = TOP_STRUCT_FIELDS) -> DataFrame:
     """Per group, the ordered list of its first N rows (``pos`` first in each
     entry, so sorting the list orders it by position)."""
     return lists_from_rows(top_n_rows(df, n, group, order), group, fields)
@@ -99,7 +104,7 @@ def flatten_sorted_groups(lists: DataFrame, group: str = "state", top: str = "to
     return lists.select(group, F.inline(top)).sortWithinPartitions(group, pos)
 
 
-def merge_top_n(*partials: DataFrame, n: int = 5, group: str = "state", order: Sequence[Column] = RECORD_ORDER, fields: Sequence[str] = TOP_STRUCT_FIELDS, top: str = "top") -> DataFrame:
+def merge_top_n(*partials: DataFrame, n: int = 5, group: str = "state", order: Sequence[Column] | None = None, fields: Sequence[str] = TOP_STRUCT_FIELDS, top: str = "top") -> DataFrame:
     """Merge partial top-N lists into the top N of their union. Each input is
     a result of ``top_n_lists``; the result equals ``top_n_lists`` over all
     the rows the partials were built from."""
@@ -111,9 +116,9 @@ def merge_top_n(*partials: DataFrame, n: int = 5, group: str = "state", order: S
     return top_n_lists(entries, n, group, order, fields)
 
 
-def merge_top_n_rows(stored: DataFrame, new_rows: DataFrame, n: int, group: str = "state", order: Sequence[Column] = LINE_ORDER, pos: str = "pos") -> DataFrame:
+def merge_top_n_rows(stored: DataFrame, new_rows: DataFrame, n: int, group: str = "state", order: Sequence[Column] | None = None, pos: str = "pos") -> DataFrame:
     """Top N of the union of a stored top-N table and new rows, renumbered.
     Both sides have the same columns; ``pos`` is recomputed."""
     base = stored.drop(pos) if pos in stored.columns else stored
     fresh = new_rows.drop(pos) if pos in new_rows.columns else new_rows
-    return top_n_rows(base.unionByName(fresh), n, group, order, pos)
+    return top_n_rows(base.unionByName(fresh), n, group, order or line_order(), pos)

@@ -14,13 +14,22 @@ from popweave.session import fresh_work_dir
 from popweave.sources import sinks
 from popweave.sources.tables import locality_records
 
-# Total orders used to number globally sorted records.
-MEASURE_ORDER = [F.col("population").desc_nulls_last(), F.col("record_id").asc()]
-GROUP_MEASURE_ORDER = [
-    F.col("state").asc_nulls_first(),
-    F.col("population").desc_nulls_last(),
-    F.col("record_id").asc(),
-]
+
+def measure_order() -> list:
+    """Population descending (nulls last), then record id: a total order."""
+    return [F.col("population").desc_nulls_last(), F.col("record_id").asc()]
+
+
+def group_measure_order() -> list:
+    """State ascending (null first), population descending (nulls last),
+    then record id: a total order."""
+    return [
+        F.col("state").asc_nulls_first(),
+        F.col("population").desc_nulls_last(),
+        F.col("record_id").asc(),
+    ]
+
+
 NUMBERED_COLUMNS = ["record_id", "state", "locality", "population"]
 
 
@@ -71,19 +80,19 @@ def merge_top_n(partials: list[DataFrame], n: int = 5) -> DataFrame:
 def sort_by_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records by population, largest first, numbered from 1."""
     records = locality_records(spark, tables_dir).select(*NUMBERED_COLUMNS)
-    return Q.number_rows(records, MEASURE_ORDER)
+    return Q.number_rows(records, measure_order())
 
 
 def sort_by_group_and_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records by state, then population descending, numbered from 1."""
     records = locality_records(spark, tables_dir).select(*NUMBERED_COLUMNS)
-    return Q.number_rows(records, GROUP_MEASURE_ORDER)
+    return Q.number_rows(records, group_measure_order())
 
 
 def global_top_k(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The first k records by population, largest first."""
     records = locality_records(spark, tables_dir).select(*NUMBERED_COLUMNS)
-    return Q.top_k(records, MEASURE_ORDER, k)
+    return Q.top_k(records, measure_order(), k)
 
 
 def cluster_by_key(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:

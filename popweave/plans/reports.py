@@ -17,14 +17,19 @@ from popweave.session import fresh_work_dir, materialize
 from popweave.sources import sinks
 from popweave.sources.tables import census_lines, locality_records
 
-# Order of the threshold report: population descending, then state and
-# locality ascending by code point.
-THRESHOLD_ORDER = [F.col("population").desc(), F.col("state").asc(), F.col("locality").asc()]
 
-# Order of the top-ranks file: state, population descending, locality.
-TOP_RANKS_ORDER = [F.col("state").asc(), F.col("population").desc(), F.col("locality").asc()]
+def threshold_order() -> list:
+    """Order of the threshold report: population descending, then state and
+    locality ascending by code point."""
+    return [F.col("population").desc(), F.col("state").asc(), F.col("locality").asc()]
 
-# The reference's threshold query over the registered view.
+
+def top_ranks_order() -> list:
+    """Order of the top-ranks file: state, population descending, locality."""
+    return [F.col("state").asc(), F.col("population").desc(), F.col("locality").asc()]
+
+
+# The threshold query, in SQL over the registered view.
 THRESHOLD_SQL = (
     "SELECT record_id, state, locality, population FROM population "
     "WHERE population > {bound} ORDER BY population DESC"
@@ -42,13 +47,13 @@ def build_threshold_report(lines: DataFrame, bound: int = Q.DEFAULT_BOUND) -> Da
     """Lenient records above ``bound``, largest first, numbered by ``pos``.
     The parsed records are also registered as the view ``population``."""
     records = register_population_view(lines)
-    return Q.number_rows(Q.filter_threshold(records, bound), THRESHOLD_ORDER)
+    return Q.number_rows(Q.filter_threshold(records, bound), threshold_order())
 
 
 def build_threshold_preview(lines: DataFrame, bound: int = Q.DEFAULT_BOUND, k: int = 20) -> DataFrame:
     """The first k rows of the threshold report."""
     records = P.parse_lenient(lines).select(*P.RECORD_COLUMNS)
-    return Q.top_k(Q.filter_threshold(records, bound), THRESHOLD_ORDER, k)
+    return Q.top_k(Q.filter_threshold(records, bound), threshold_order(), k)
 
 
 def build_top_ranks(lines: DataFrame, k: int = 2) -> DataFrame:
@@ -62,7 +67,7 @@ def write_top_ranks_report(lines: DataFrame, output_path: str, k: int = 2) -> Da
     """Write the top-ranks report as one headerless CSV file, rows ordered by
     state, population descending and locality; returns the rows written."""
     rows = materialize(build_top_ranks(lines, k))
-    sinks.write_single_csv(rows, output_path, TOP_RANKS_ORDER)
+    sinks.write_single_csv(rows, output_path, top_ranks_order())
     return rows
 
 
@@ -70,7 +75,7 @@ def build_top_n(lines: DataFrame, n: int = 5) -> DataFrame:
     """Each state's N most populous gated records, numbered 1..N (equal
     populations by locality; identical rows count separately)."""
     records = P.parse_gated(lines).select(*P.RECORD_COLUMNS)
-    top = R.top_n_rows(records, n, "state", R.LINE_ORDER)
+    top = R.top_n_rows(records, n, "state", R.line_order())
     return top.select("state", F.col("pos").cast("int").alias("pos"), "locality", "population")
 
 
@@ -99,7 +104,7 @@ def build_top_n_distinct(lines: DataFrame, n: int = 5) -> DataFrame:
     re-delivered lines cannot fill the list. Duplicates are removed with a
     partial aggregate keyed by the whole record, which spreads a hot state."""
     records = P.parse_gated(lines).select(*P.RECORD_COLUMNS).distinct()
-    top = R.top_n_rows(records, n, "state", R.LINE_ORDER)
+    top = R.top_n_rows(records, n, "state", R.line_order())
     return top.select("state", F.col("pos").cast("int").alias("pos"), "locality", "population")
 
 
