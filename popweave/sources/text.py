@@ -16,8 +16,11 @@ rebuilt without sending the text anywhere:
 4. Each chunk is cut at CR into lines; a trailing empty piece after a final CR
    belongs to a CR LF end and is not a line.
 
-A U+FEFF byte-order mark at the start of a file stays in the first line's text
-and counts toward the offsets of the lines after it.
+The line reader drops a UTF-8 byte-order mark (U+FEFF) at the start of a
+file. Such a file is recognised by its size: the chunks then account for 3
+bytes less than the file holds (2 less when the last line has no LF), so the
+offsets of all lines after the first are moved by the mark's 3 bytes. The
+first line keeps offset 0 and its text comes back without the mark.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ def read_text_lines(spark: SparkSession, path: str, relative_to: str | None = No
     chunks = raw.select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_size").alias("_file_size"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("_chunk"),
     ).withColumn("_bytes", F.octet_length("_chunk") + 1)
@@ -46,10 +50,17 @@ def read_text_lines(spark: SparkSession, path: str, relative_to: str | None = No
     placed = chunks.withColumn("_before", F.coalesce(F.sum("_bytes").over(earlier_in_split), F.lit(0)))
 
     earlier_splits = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = Window.partitionBy("_file")
+    missing = F.max("_file_size").over(whole_file) - F.sum("_size").over(whole_file)
     bases = (
         chunks.groupBy("_file", "_block")
-        .agg(F.sum("_bytes").alias("_size"))
-        .select("_file", "_block", F.coalesce(F.sum("_size").over(earlier_splits), F.lit(0)).alias("_base"))
+        .agg(F.sum("_bytes").alias("_size"), F.max("_file_size").alias("_file_size"))
+        .select(
+            "_file",
+            "_block",
+            F.coalesce(F.sum("_size").over(earlier_splits), F.lit(0)).alias("_base"),
+            F.when(missing.isin(2, 3), F.lit(3)).otherwise(F.lit(0)).alias("_mark"),
+        )
     )
     located = placed.join(broadcast_if_small(bases), ["_file", "_block"])
 
@@ -57,6 +68,7 @@ def read_text_lines(spark: SparkSession, path: str, relative_to: str | None = No
     pieces = F.when(F.col("_chunk").endswith("\r"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
     lines = located.select(
         "_file",
+        "_mark",
         (F.col("_base") + F.col("_before")).alias("_chunk_offset"),
         F.posexplode(pieces).alias("_i", "value"),
         pieces.alias("_pieces"),
@@ -72,8 +84,9 @@ def read_text_lines(spark: SparkSession, path: str, relative_to: str | None = No
     if relative_to is not None:
         root = relative_to.rstrip("/")
         file_col = F.regexp_replace(file_col, "^.*?\\Q" + root + "\\E/", "")
+    offset = F.col("_chunk_offset") + F.when(F.col("_i") > 0, inner).otherwise(F.lit(0))
     return lines.select(
         file_col.alias("file"),
-        (F.col("_chunk_offset") + F.when(F.col("_i") > 0, inner).otherwise(F.lit(0))).cast("long").alias("byte_offset"),
+        (offset + F.when(offset > 0, F.col("_mark")).otherwise(F.lit(0))).cast("long").alias("byte_offset"),
         "value",
     )
