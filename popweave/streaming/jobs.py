@@ -57,9 +57,10 @@ VERSION = "version"
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed line files (Parquet, the census-lines schema) as a stream, oldest
-    files first. ``max_files_per_trigger`` bounds each micro-batch."""
-    reader = spark.readStream.schema(CENSUS_LINES_SCHEMA)
+    """Landed line files (Parquet, the census-lines schema) anywhere below
+    ``landing_dir``, as a stream, oldest files first. ``max_files_per_trigger``
+    bounds each micro-batch."""
+    reader = spark.readStream.schema(CENSUS_LINES_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(landing_dir)
