@@ -59,10 +59,26 @@ def split_dropping_trailing(c: Column | str, separator: str, limit: int = -1) ->
     With ``limit`` > 0 only the first ``limit - 1`` fields are separated and the
     last element holds the rest; the leading fields and the field count (as far
     as it is below ``limit``) are the same as those of the unlimited split.
+
+    The two separators the parsers use avoid regular expressions per row: a
+    comma is split on directly, and a comma with the spaces after it is first
+    collapsed to a bare comma (only in lines that hold ", "), which leaves
+    every field unchanged. Trailing separators are then trimmed off.
     """
     c = _col(c)
+    if separator == COMMA_AND_SPACES:
+        text = F.when(F.instr(c, ", ") > 0, F.regexp_replace(c, ", +", ",")).otherwise(c)
+        return _split_trimmed(c, F.rtrim(text, F.lit(",")), COMMA, limit)
+    if separator == COMMA:
+        return _split_trimmed(c, F.rtrim(c, F.lit(",")), COMMA, limit)
     stripped = F.regexp_replace(c, f"(?:{separator})+\\z", "")
-    return F.when((stripped == "") & (c != ""), F.array().cast("array<string>")).otherwise(
+    return _split_trimmed(c, stripped, separator, limit)
+
+
+def _split_trimmed(original: Column, stripped: Column, separator: str, limit: int) -> Column:
+    """Split ``stripped`` (the text without trailing separators); a non-empty
+    line made only of separators has no fields."""
+    return F.when((stripped == "") & (original != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, separator, limit)
     )
 

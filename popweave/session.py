@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +38,26 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and cut its lineage, so later
-    steps read the stored rows instead of recomputing them."""
-    return df.checkpoint(eager=True)
+    steps read the stored rows (with their partitioning and order) instead of
+    recomputing them. The rows are persisted while the checkpoint is written,
+    so the plan runs once rather than once for the action and once more for
+    the checkpoint files."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize a derived lookup table and mark it for broadcast only when
-    its row count is proven to be at most ``max_rows``."""
-    stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    """Mark a derived lookup table for broadcast only when its row count is
+    proven to be at most ``max_rows``; otherwise joins with it shuffle.
+
+    The table is persisted while it is counted so the count and the join use
+    the same computed rows; a table too large to broadcast is released
+    again and recomputed where it is used."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
