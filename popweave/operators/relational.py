@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +38,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> Dat
     the range-partitioned sort is materialized once; each partition's row count
     gives its starting position (a table with one row per partition), and every
     row adds its index inside its partition. The result keeps the sorted
-    partition layout, so collecting it yields rows in ``pos`` order.
+    partition layout, so collecting it yields rows in ``pos`` order. The input
+    is persisted while it is sorted, so sampling the range boundaries and
+    sorting read one computation of it.
     """
-    ordered = materialize(df.orderBy(*order))
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered = materialize(source.orderBy(*order))
+    finally:
+        source.unpersist()
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_index", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)
     )
