@@ -105,10 +105,12 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """Only the rows of each file's latest delivery, each stored copy once."""
+    """Only the rows of each file's latest delivery, each stored copy once.
+    Copies are equal in every column, so a plain ``distinct`` removes them
+    with a hash aggregate keyed by the whole row."""
     latest = broadcast_if_small(lines.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at")))
     kept = lines.join(latest, ["source_file", "ingested_at"], "left_semi")
-    return kept.dropDuplicates(LINE_IDENTITY)
+    return kept.select("source_file", "byte_offset", "ingested_at", "value").distinct()
 
 
 def ingest_latest_deliveries(lines: DataFrame) -> DataFrame:

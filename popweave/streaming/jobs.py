@@ -241,12 +241,12 @@ def _upsert_log(log_dir: str):
         parsed = batch.select(
             "source_file", "byte_offset", "ingested_at", *[c.alias(n) for n, c in cols.items()]
         )
-        records = parsed.where(F.col("strict_status") == P.OK).dropDuplicates(
-            ["source_file", "byte_offset", "ingested_at"]
+        records = (
+            parsed.where(F.col("strict_status") == P.OK)
+            .select("source_file", "byte_offset", "state", "locality", "population", "ingested_at")
+            .distinct()
         )
-        records.select("source_file", "byte_offset", "state", "locality", "population", "ingested_at").write.mode(
-            "overwrite"
-        ).parquet(f"{log_dir.rstrip('/')}/records/{BATCH}={batch_id:012d}")
+        records.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/records/{BATCH}={batch_id:012d}")
         batch.select("source_file", "ingested_at").distinct().write.mode("overwrite").parquet(
             f"{log_dir.rstrip('/')}/deliveries/{BATCH}={batch_id:012d}"
         )
@@ -276,6 +276,4 @@ def read_upsert_table(spark: SparkSession, table_dir: str) -> DataFrame:
     newest = broadcast_if_small(deliveries.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at")))
     records = spark.read.schema(f"{UPSERT_SCHEMA}, {BATCH} string").parquet(f"{root}/records")
     current = records.join(newest, ["source_file", "ingested_at"], "left_semi")
-    return current.dropDuplicates(["source_file", "byte_offset"]).select(
-        "source_file", "byte_offset", "state", "locality", "population", "ingested_at"
-    )
+    return current.select("source_file", "byte_offset", "state", "locality", "population", "ingested_at").distinct()
