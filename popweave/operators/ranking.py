@@ -54,9 +54,18 @@ def _check_n(n: int, name: str = "N") -> None:
 
 def dense_rank_per_group(df: DataFrame, group: str = "state", measure: str = "population", rank: str = "rank") -> DataFrame:
     """Rank rows in their group by ``measure``, largest first. Equal values
-    share a rank and ranks leave no gaps; nulls rank after every value."""
+    share a rank and ranks leave no gaps; nulls rank after every value.
+
+    The dense rank of a row depends only on its (group, value) pair, so the
+    pairs are ranked instead of the rows: a partial aggregate reduces the rows
+    to distinct pairs before any shuffle, the window sorts only those, and the
+    ranks are joined back on both columns, which spreads a hot group over as
+    many partitions as it has values."""
+    values = df.select(group, measure).distinct()
     w = Window.partitionBy(group).orderBy(F.col(measure).desc_nulls_last())
-    return df.withColumn(rank, F.dense_rank().over(w).cast("long"))
+    ranked = broadcast_if_small(values.withColumn(rank, F.row_number().over(w).cast("long")))
+    cond = [df[group].eqNullSafe(ranked[group]), df[measure].eqNullSafe(ranked[measure])]
+    return df.join(ranked, cond, "inner").select(df["*"], ranked[rank])
 
 
 def top_values_per_group(df: DataFrame, k: int, group: str = "state", measure: str = "population") -> DataFrame:
