@@ -2,12 +2,14 @@
 
 The stored table is written as one version per calendar day (UTC) of
 ``ingested_at``: ``<store>/version=YYYY-MM-DD``. A refresh finds the newest
-stored day, takes the lines of the days after it, reduces each pending day to
-its own top N per state in a single job (a window limited to N rows per
-(day, state), so only N rows per key leave each task), and then merges the
-days into the store in day order, writing each day's version before the next
-one is merged. A stopped refresh resumes after the last written day, and a
-day that has a version is never merged again.
+stored day and takes the lines of the days after it. Each pending day is
+reduced to its own top N per state in one job (a window limited to N rows per
+(day, state), so only N rows per key leave each task). Then, per state, the
+stored top N and the day lists are merged in day order, giving the table as it
+stands after each day; every day's version is written by one job. The group of
+a state holds at most N rows per pending day, however many lines the state
+has. A refresh that fails commits no version and is redone whole by the next
+run; a day that has a version is never merged again.
 
 Days must be complete when they are refreshed: lines that land later for an
 already stored day are not merged.
@@ -15,6 +17,7 @@ already stored day are not merged.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +44,39 @@ def daily_top_n(lines: DataFrame, n: int, after_day: str | None = None) -> DataF
     return R.top_n_rows(dated.drop("gated_kept"), n, ["_day", "state"], R.line_order())
 
 
+def _running_top_n(days: list[str], n: int):
+    """Per state: the stored rows (day null) and each pending day's rows,
+    merged day by day into the top N, one table per day from the state's
+    first day on. The lists merged hold at most 2N rows, so plain sorting
+    of tuples does the work."""
+
+    def per_state(rows: pd.DataFrame) -> pd.DataFrame:
+        state = rows["state"].iloc[0]
+        current: list[tuple] = []
+        by_day: dict[str, list[tuple]] = {}
+        for day, locality, population in zip(rows["_day"], rows["locality"], rows["population"]):
+            entry = (-int(population), locality)
+            if day is None or (isinstance(day, float) and pd.isna(day)):
+                current.append(entry)
+            else:
+                by_day.setdefault(day, []).append(entry)
+        current = sorted(current)[:n]
+        out = {"version": [], "pos": [], "locality": [], "population": []}
+        for day in days:
+            if day in by_day:
+                current = sorted(current + by_day[day])[:n]
+            for pos, (negated, locality) in enumerate(current, start=1):
+                out["version"].append(day)
+                out["pos"].append(pos)
+                out["locality"].append(locality)
+                out["population"].append(-negated)
+        frame = pd.DataFrame(out)
+        frame.insert(1, "state", state)
+        return frame[["version", "state", "pos", "locality", "population"]]
+
+    return per_state
+
+
 def refresh_top_n(lines: DataFrame, store_dir: str, n: int = 5) -> list[str]:
     """Merge every day newer than the store's newest version into the store;
     returns the days merged, in order."""
@@ -49,13 +85,16 @@ def refresh_top_n(lines: DataFrame, store_dir: str, n: int = 5) -> list[str]:
     committed = latest_version(spark, store_dir)
     pending = materialize(daily_top_n(lines, n, committed))
     days = [str(r[0]) for r in pending.select("_day").distinct().orderBy("_day").collect()]
-    stored = read_latest_version(spark, store_dir, STORE_SCHEMA)
-    for day in days:
-        fresh = pending.where(F.col("_day") == F.lit(day).cast("date")).select(*P.RECORD_COLUMNS)
-        merged = R.merge_top_n_rows(stored.select(*P.RECORD_COLUMNS), fresh, n, "state", R.line_order())
-        path = f"{store_dir}/{VERSION_COLUMN}={day}"
-        merged.select("state", F.col("pos").cast("int").alias("pos"), "locality", "population").write.parquet(path)
-        stored = spark.read.schema(STORE_SCHEMA).parquet(path)
+    if not days:
+        return []
+    stored = read_latest_version(spark, store_dir, STORE_SCHEMA).select(
+        F.lit(None).cast("string").alias("_day"), *P.RECORD_COLUMNS
+    )
+    fresh = pending.select(F.col("_day").cast("string").alias("_day"), *P.RECORD_COLUMNS)
+    versions = stored.unionByName(fresh).groupBy("state").applyInPandas(
+        _running_top_n(days, n), f"{VERSION_COLUMN} string, {STORE_SCHEMA}"
+    )
+    versions.write.mode("append").partitionBy(VERSION_COLUMN).parquet(store_dir)
     return days
 
 
