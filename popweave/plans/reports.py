@@ -45,9 +45,12 @@ def register_population_view(lines: DataFrame, view: str = "population") -> Data
 
 def build_threshold_report(lines: DataFrame, bound: int = Q.DEFAULT_BOUND) -> DataFrame:
     """Lenient records above ``bound``, largest first, numbered by ``pos``.
-    The parsed records are also registered as the view ``population``."""
+    The parsed records are also registered as the view ``population``. The
+    rows above the bound are stored first, so the lines are parsed once and
+    the sort (which samples its input before shuffling it) reads only them."""
     records = register_population_view(lines)
-    return Q.number_rows(Q.filter_threshold(records, bound), threshold_order())
+    above = materialize(Q.filter_threshold(records, bound))
+    return Q.number_rows(above, threshold_order())
 
 
 def build_threshold_preview(lines: DataFrame, bound: int = Q.DEFAULT_BOUND, k: int = 20) -> DataFrame:
