@@ -74,3 +74,10 @@ def write_records_by_state(spark: SparkSession, tables_dir: str, output_path: st
     sinks.write_partitioned(P.parse_strict(census_lines(spark, tables_dir)), output_path, "state")
     stored = sinks.read_partitioned(spark, output_path, RECORDS_SCHEMA)
     return stored.select("source_file", "byte_offset", "state", "locality", "population")
+
+
+def state_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lenient state string resolved to a listed jurisdiction, with how
+    it matched and how many lines carry it."""
+    records = P.parse_lenient(census_lines(spark, tables_dir))
+    return J.resolve_states(records, jurisdictions(spark, tables_dir))

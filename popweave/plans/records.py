@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popweave.operators import deliveries as D
+from popweave.operators import jurisdictions as J
 from popweave.operators import parsing as P
 from popweave.operators import ranking as R
 from popweave.operators import relational as Q
 from popweave.operators import sketches as S
 from popweave.session import fresh_work_dir
 from popweave.sources import sinks
-from popweave.sources.tables import locality_records
+from popweave.sources.tables import jurisdictions, locality_records
 
 
 def measure_order() -> list:
@@ -131,3 +132,10 @@ def write_text(spark: SparkSession, tables_dir: str, output_path: str | None = N
     lines = locality_records(spark, tables_dir).select(P.format_spaced().alias("line"))
     sinks.write_text(lines, output_path)
     return sinks.read_lines(spark, output_path, "line")
+
+
+def population_by_jurisdiction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Localities and total population per listed jurisdiction and census
+    year, from the latest version of each loaded record."""
+    latest = D.latest_records(locality_records(spark, tables_dir))
+    return J.population_by_jurisdiction(latest, jurisdictions(spark, tables_dir))
