@@ -7,9 +7,10 @@ rebuilt without sending the text anywhere:
    *chunk*) is followed by exactly one byte in the file and its length in the
    file is ``octet_length + 1``. A CR before that LF, or a CR alone, stays in
    the chunk and is split off in step 4, which handles LF, CR LF and CR ends.
-2. Within one file split, chunks arrive in file order; a running sum over the
-   split (ordered by the scan's row id) gives each chunk's offset from the
-   first chunk of its split.
+2. Within one file split, chunks arrive in file order inside one task; a
+   running byte sum computed where the rows are (an Arrow pass over each
+   partition, vectorized, without any shuffle of the text) gives each chunk's
+   offset from the first chunk of its split.
 3. The splits of a file hold consecutive runs of its lines, so the first chunk
    of a split starts where the chunks of all earlier splits end: a small table
    with one row per split (its block start and byte total) gives that base.
@@ -25,12 +26,55 @@ first line keeps offset 0 and its text comes back without the mark.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from popweave.session import broadcast_if_small
 
 
+def _offsets_within_splits():
+    """The per-partition pass adding ``_before``: the bytes of the earlier
+    chunks of the same split in this partition. Chunks of a split are
+    contiguous and in file order, and a split never spans two partitions, so
+    one running sum per partition, restarted at every change of split and
+    carried across Arrow batches, is enough. (Built by a function so that it
+    travels to the Python workers with the task.)"""
+
+    def add_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key = None
+        carried = 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            files = batch.column("_file")
+            blocks = batch.column("_block")
+            sizes = pc.add(pc.binary_length(batch.column("_chunk")), 1).to_numpy(zero_copy_only=False).astype(np.int64)
+            starts = np.zeros(n, dtype=bool)
+            starts[0] = True
+            if n > 1:
+                changed = pc.or_(
+                    pc.not_equal(files.slice(1), files.slice(0, n - 1)),
+                    pc.not_equal(blocks.slice(1), blocks.slice(0, n - 1)),
+                )
+                starts[1:] = changed.to_numpy(zero_copy_only=False)
+            exclusive = np.cumsum(sizes) - sizes
+            run = np.cumsum(starts) - 1
+            before = exclusive - exclusive[np.flatnonzero(starts)][run]
+            if (files[0].as_py(), blocks[0].as_py()) == last_key:
+                before[run == 0] += carried
+            last_key = (files[n - 1].as_py(), blocks[n - 1].as_py())
+            carried = int(before[-1] + sizes[-1])
+            yield batch.append_column("_before", pa.array(before, pa.int64()))
+
+    return add_offsets
+
+
 def read_text_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """All lines of the text files under ``path`` (recursively), blank lines
     included, as ``file, byte_offset, value``. ``file`` is the file's URI, or
@@ -40,21 +84,19 @@ def read_text_lines(spark: SparkSession, path: str, relative_to: str | None = No
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_size").alias("_file_size"),
-        F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("_chunk"),
-    ).withColumn("_bytes", F.octet_length("_chunk") + 1)
-
-    earlier_in_split = Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(
-        Window.unboundedPreceding, -1
     )
-    placed = chunks.withColumn("_before", F.coalesce(F.sum("_bytes").over(earlier_in_split), F.lit(0)))
+    placed = chunks.mapInArrow(
+        _offsets_within_splits(),
+        "_file string, _block bigint, _file_size bigint, _chunk string, _before bigint",
+    )
 
     earlier_splits = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     whole_file = Window.partitionBy("_file")
     missing = F.max("_file_size").over(whole_file) - F.sum("_size").over(whole_file)
     bases = (
         chunks.groupBy("_file", "_block")
-        .agg(F.sum("_bytes").alias("_size"), F.max("_file_size").alias("_file_size"))
+        .agg(F.sum(F.octet_length("_chunk") + 1).alias("_size"), F.max("_file_size").alias("_file_size"))
         .select(
             "_file",
             "_block",

@@ -42,18 +42,20 @@ FILES = {
 }
 
 
-@pytest.mark.parametrize("split_bytes", [64, 4096, 134217728])
-def test_text_lines_have_exact_offsets(spark, scratch, split_bytes):
+@pytest.mark.parametrize("split_bytes, batch_rows", [(64, 3), (4096, 2), (4096, 10000), (134217728, 7)])
+def test_text_lines_have_exact_offsets(spark, scratch, split_bytes, batch_rows):
     root = _local(scratch)
     for name, data in FILES.items():
         os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
         with open(os.path.join(root, name), "wb") as f:
             f.write(data)
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     try:
         got = sorted(tuple(r) for r in read_text_lines(spark, root, relative_to=root).collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want = []
     for name, data in FILES.items():
         for offset, text in _expected_lines(data):
