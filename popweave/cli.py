@@ -43,6 +43,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
     p_report.add_argument("-o", "--output", required=True)
     p_report.add_argument("--bound", type=int, default=999_999)
     p_report.add_argument("-k", type=int, default=2)
+    p_report.add_argument("-f", "--files", type=int, default=1, help="CSV files, ordered across files")
 
     p_sort = sub.add_parser("sort", help="top N per state as text, secondary-sort layout")
     p_sort.add_argument("-i", "--input", required=True)
@@ -60,7 +61,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
     elif args.command == "report":
         lines = _lines(spark, args.input)
         reports.build_threshold_preview(lines, args.bound).show(truncate=False)
-        reports.write_top_ranks_report(lines, args.output, args.k)
+        reports.write_top_ranks_report(lines, args.output, args.k, args.files)
     elif args.command == "sort":
         reports.write_top_n_report(_lines(spark, args.input), args.output, args.top, args.partitions)
     return 0

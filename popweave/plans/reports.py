@@ -66,11 +66,12 @@ def build_top_ranks(lines: DataFrame, k: int = 2) -> DataFrame:
     return R.top_ranks_per_group(records, k)
 
 
-def write_top_ranks_report(lines: DataFrame, output_path: str, k: int = 2) -> DataFrame:
-    """Write the top-ranks report as one headerless CSV file, rows ordered by
-    state, population descending and locality; returns the rows written."""
+def write_top_ranks_report(lines: DataFrame, output_path: str, k: int = 2, files: int = 1) -> DataFrame:
+    """Write the top-ranks report as headerless CSV, rows ordered by state,
+    population descending and locality: one file by default, or ``files``
+    range-partitioned files for large reports; returns the rows written."""
     rows = materialize(build_top_ranks(lines, k))
-    sinks.write_single_csv(rows, output_path, top_ranks_order())
+    sinks.write_sorted_csv(rows, output_path, top_ranks_order(), files)
     return rows
 
 

@@ -29,6 +29,20 @@ def write_single_csv(df: DataFrame, path: str, order: Sequence[Column] | None =
     out.write.csv(path)
 
 
+def write_sorted_csv(df: DataFrame, path: str, order: Sequence[Column], files: int = 1) -> None:
+    """Write ``df`` as headerless CSV in ``order``. With one file the rows are
+    gathered into one partition and sorted there. With more files the rows
+    are range-partitioned by ``order`` and each part file holds one
+    consecutive slice of the order (part files in name order give the rows in
+    order), so no single task writes or sorts everything."""
+    if not isinstance(files, int) or files < 1:
+        raise ValueError(f"file count must be a positive integer, got {files!r}")
+    if files == 1:
+        write_single_csv(df, path, order)
+        return
+    df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str = RECORD_CSV_SCHEMA) -> DataFrame:
     """Read headerless CSV files with the writer's default options."""
     return spark.read.schema(schema).csv(path)

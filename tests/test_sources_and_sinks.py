@@ -152,3 +152,20 @@ def test_quarantine_and_records_split_every_line(spark, scratch):
     assert ingest.read_accepted(spark, scratch).count() == 2
     assert glob.glob(os.path.join(_local(scratch), "kind=quarantine"))
     assert glob.glob(os.path.join(_local(scratch), "kind=records"))
+
+
+def test_sorted_csv_over_several_files_keeps_the_order(spark, scratch):
+    rows = [(f"S{i % 9}", f"L{i:03d}", (i * 7919) % 1000) for i in range(400)]
+    df = spark.createDataFrame(rows, "state string, locality string, population long").repartition(5)
+    order = [F.col("state"), F.col("population").desc(), F.col("locality")]
+    sinks.write_sorted_csv(df, scratch, order, files=4)
+    parts = sorted(glob.glob(os.path.join(_local(scratch), "part-*")))
+    assert len(parts) == 4
+    got = []
+    for part in parts:
+        with open(part, encoding="utf-8") as f:
+            got += [tuple(line.split(",")) for line in f.read().splitlines()]
+    want = sorted(rows, key=lambda r: (r[0], -r[2], r[1]))
+    assert got == [(s, l, str(p)) for s, l, p in want]
+    with pytest.raises(ValueError):
+        sinks.write_sorted_csv(df, scratch + "-2", order, files=0)

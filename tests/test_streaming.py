@@ -144,3 +144,20 @@ def test_refresh_resumes_and_never_merges_a_day_twice(spark):
 
     stored = read_latest_version(spark, store, refresh.STORE_SCHEMA)
     assert _sorted(stored) == _sorted(reports.build_top_n(lines, 5))
+
+
+def test_lines_per_batch_day_closes_dates_and_drops_late_files(spark, dirs):
+    landing, out, ckpt = dirs
+    # Made-up landed files: two files per batch date over five dates, then a
+    # late file for the first date after the allowance has passed.
+    def day_rows(day, count, tag):
+        path = f"landing/census/dt=2025-05-0{day}/src=feed/{tag}.csv"
+        return [(path, i * 10, f"S,L{i},{i}", DAY) for i in range(count)]
+
+    for day in range(1, 6):
+        _land(spark, day_rows(day, 3 + day, "a") + day_rows(day, 2, "b"), landing, f"day-{day}")
+    _land(spark, day_rows(1, 4, "late"), landing, "late-1")
+    S.stream_lines_per_batch_day(S.landed_lines(spark, landing, 1), out, ckpt, allowance="2 days")
+    got = dict(spark.read.schema(S.DAY_COUNTS_SCHEMA).parquet(out).collect())
+    closed = {dt.date(2025, 5, d): 5 + d for d in (1, 2)}
+    assert got == closed
