@@ -38,6 +38,11 @@ def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> Dat
     gives its starting position (a table with one row per partition), and every
     row adds its index inside its partition. The result keeps the sorted
     partition layout, so collecting it yields rows in ``pos`` order.
+
+    The materialization is what makes the counts and the numbering agree:
+    two evaluations of a range sort may sample different range boundaries
+    (and column pruning stops Spark from sharing the exchange), so both must
+    read the same stored parts.
     """
     ordered = materialize(df.orderBy(*order))
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
