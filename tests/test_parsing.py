@@ -2,7 +2,6 @@
 hand-made lines covering every kind of dirt the feeds carry."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from popweave.functions import java_trim, parse_long, split_dropping_trailing
 from popweave.operators import parsing as P
@@ -157,4 +156,3 @@ def test_clean_lines_drops_blank_and_keeps_repeats(spark):
 def test_parsing_stays_in_the_jvm(edge_lines):
     plan = P.parse_policy_diff(edge_lines)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    assert F is not None
