@@ -149,9 +149,10 @@ def parse_policy_diff(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def metric_columns(status: str = "strict_status") -> list[Column]:
-    """Aggregates over classified lines, with the counter meanings of the
-    original ingest: a line with three fields counts as "successful" even when
-    its number is bad, so it is also counted as a number error."""
+    """Aggregates over classified lines. A line with three fields counts as
+    "successful" even when its number is bad (so it is also counted as a
+    number error), which keeps the counters comparable with earlier ingest
+    runs; ``emitted_records`` counts the records actually kept."""
     s = F.col(status)
     return [
         F.count_if(s == NUMBER).alias("number_format_errors"),

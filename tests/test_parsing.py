@@ -69,7 +69,7 @@ def test_counts_per_policy(edge_lines):
     assert P.parse_gated(edge_lines).count() == 13
 
 
-def test_metrics_keep_the_original_counter_meanings(edge_lines):
+def test_metrics_count_bad_numbers_as_successful(edge_lines):
     row = P.parse_metrics(edge_lines).collect()[0].asDict()
     assert row == {
         "number_format_errors": 8,
