@@ -9,7 +9,7 @@ hot key is pre-reduced in every task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from popweave.operators.parsing import OK, strict_columns
@@ -154,3 +154,21 @@ def latest_records(records: DataFrame) -> DataFrame:
     return keyed.groupBy(*RECORD_IDENTITY).agg(best).select(
         *[F.col(f"_row.{c}").alias(c) if c in others else F.col(c) for c in records.columns]
     )
+
+
+def population_change(latest: DataFrame) -> DataFrame:
+    """Per locality and census year, the latest known population and its
+    change since the locality's previous census year with a known population.
+
+    The window is partitioned by (state, locality), so each group holds one
+    row per census year and a hot state is spread over its localities."""
+    known = latest.where(F.col("population").isNotNull())
+    w = Window.partitionBy("state", "locality").orderBy("census_year")
+    return known.select(
+        "state",
+        "locality",
+        "census_year",
+        "population",
+        F.lag("census_year").over(w).alias("previous_year"),
+        (F.col("population") - F.lag("population").over(w)).alias("change"),
+    )

@@ -139,3 +139,9 @@ def population_by_jurisdiction(spark: SparkSession, tables_dir: str) -> DataFram
     year, from the latest version of each loaded record."""
     latest = D.latest_records(locality_records(spark, tables_dir))
     return J.population_by_jurisdiction(latest, jurisdictions(spark, tables_dir))
+
+
+def population_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each locality's latest population per census year and its change
+    since the previous census year it was reported for."""
+    return D.population_change(D.latest_records(locality_records(spark, tables_dir)))
