@@ -14,9 +14,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a derived lookup table may have and still be
-# broadcast to every task; above it the join shuffles both sides instead.
+# Largest derived lookup table that is broadcast to every task: at most this
+# many rows and about this many bytes; above either, the join shuffles.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+# Bytes counted per value on top of its text length when sizing a table.
+VALUE_OVERHEAD_BYTES = 8
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,15 +53,29 @@ def materialize(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a derived lookup table for broadcast only when its row count is
-    proven to be at most ``max_rows``; otherwise joins with it shuffle.
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Row count and an upper estimate of the bytes of ``df`` (the text length
+    of every value plus a fixed cost per value), from one aggregate."""
+    per_row = F.lit(0)
+    for name in df.columns:
+        per_row = per_row + F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + VALUE_OVERHEAD_BYTES
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(per_row), F.lit(0))).first()
+    return int(rows), int(size)
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Mark a derived lookup table for broadcast only when it is proven to
+    hold at most ``max_rows`` rows and about ``max_bytes`` bytes; otherwise
+    joins with it shuffle.
 
-    The table is persisted while it is counted so the count and the join use
-    the same computed rows; a table too large to broadcast is released
-    again and recomputed where it is used."""
+    The table is persisted while it is measured so the measurement and the
+    join use the same computed rows; a table too large to broadcast is
+    released again and recomputed where it is used."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
+    rows, size = table_size(kept)
+    if rows <= max_rows and size <= max_bytes:
         return F.broadcast(kept)
     kept.unpersist()
     return df

@@ -58,3 +58,23 @@ def test_numbering_does_not_gather_rows_in_one_partition(spark):
     assert len(gathered) == 1
     assert "HashAggregate(keys=[_part" in gathered[0].split("Exchange")[0] + gathered[0].split("\n")[1]
     assert "BroadcastHashJoin" in plan
+
+
+def test_broadcast_needs_a_proven_size(spark):
+    from popweave.session import broadcast_if_small, table_size
+
+    # Made-up wide rows: few rows, but long text.
+    wide = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "k long, text string")
+    rows, size = table_size(wide)
+    assert rows == 50 and size >= 50 * 1000
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    # Only the explicit hint may broadcast here, not Spark's own size guess.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = big.join(broadcast_if_small(wide, max_bytes=10_000), "k")
+        assert "BroadcastHashJoin" not in _plan(joined)
+        joined = big.join(broadcast_if_small(wide), "k")
+        assert "BroadcastHashJoin" in _plan(joined)
+        assert joined.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
