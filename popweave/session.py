@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest derived lookup table that is broadcast to every task: at most this
-# many rows and about this many bytes; above either, the join shuffles.
+# many rows and about this many bytes; above either, the join shuffles. The
+# session settings popweave.broadcast.maxRows and popweave.broadcast.maxBytes
+# override them.
 BROADCAST_ROW_LIMIT = 1_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+ROW_LIMIT_SETTING = "popweave.broadcast.maxRows"
+BYTE_LIMIT_SETTING = "popweave.broadcast.maxBytes"
 
 # Bytes counted per value on top of its text length when sizing a table.
 VALUE_OVERHEAD_BYTES = 8
@@ -63,16 +67,20 @@ def table_size(df: DataFrame) -> tuple[int, int]:
     return int(rows), int(size)
 
 
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
-) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """Mark a derived lookup table for broadcast only when it is proven to
-    hold at most ``max_rows`` rows and about ``max_bytes`` bytes; otherwise
-    joins with it shuffle.
+    hold at most ``max_rows`` rows and about ``max_bytes`` bytes (by default
+    the session settings, else the module limits); otherwise joins with it
+    shuffle.
 
     The table is persisted while it is measured so the measurement and the
     join use the same computed rows; a table too large to broadcast is
     released again and recomputed where it is used."""
+    conf = df.sparkSession.conf
+    if max_rows is None:
+        max_rows = int(conf.get(ROW_LIMIT_SETTING, str(BROADCAST_ROW_LIMIT)))
+    if max_bytes is None:
+        max_bytes = int(conf.get(BYTE_LIMIT_SETTING, str(BROADCAST_BYTE_LIMIT)))
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows, size = table_size(kept)
     if rows <= max_rows and size <= max_bytes:

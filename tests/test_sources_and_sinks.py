@@ -42,8 +42,11 @@ FILES = {
 }
 
 
-@pytest.mark.parametrize("split_bytes, batch_rows", [(64, 3), (4096, 2), (4096, 10000), (134217728, 7)])
-def test_text_lines_have_exact_offsets(spark, scratch, split_bytes, batch_rows):
+@pytest.mark.parametrize(
+    "split_bytes, batch_rows, broadcast",
+    [(64, 3, True), (4096, 2, True), (4096, 10000, True), (134217728, 7, True), (64, 5, False)],
+)
+def test_text_lines_have_exact_offsets(spark, scratch, split_bytes, batch_rows, broadcast):
     root = _local(scratch)
     for name, data in FILES.items():
         os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
@@ -51,11 +54,19 @@ def test_text_lines_have_exact_offsets(spark, scratch, split_bytes, batch_rows):
             f.write(data)
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    if not broadcast:
+        spark.conf.set("popweave.broadcast.maxRows", "0")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         got = sorted(tuple(r) for r in read_text_lines(spark, root, relative_to=root).collect())
     finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        for key in (
+            "spark.sql.files.maxPartitionBytes",
+            "spark.sql.execution.arrow.maxRecordsPerBatch",
+            "popweave.broadcast.maxRows",
+            "spark.sql.autoBroadcastJoinThreshold",
+        ):
+            spark.conf.unset(key)
     want = []
     for name, data in FILES.items():
         for offset, text in _expected_lines(data):
