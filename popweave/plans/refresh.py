@@ -18,7 +18,7 @@ already stored day are not merged.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popweave.operators import parsing as P
@@ -98,7 +98,7 @@ def refresh_top_n(lines: DataFrame, store_dir: str, n: int = 5) -> list[str]:
     return days
 
 
-def incremental_top_n_refresh(spark, tables_dir: str, store_dir: str | None = None, n: int = 5) -> DataFrame:
+def incremental_top_n_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None, n: int = 5) -> DataFrame:
     """Refresh a per-state top-N store from the landed lines and return it."""
     store_dir = store_dir or fresh_work_dir(spark, "top-n-store")
     refresh_top_n(census_lines(spark, tables_dir), store_dir, n)

@@ -161,3 +161,24 @@ def test_lines_per_batch_day_closes_dates_and_drops_late_files(spark, dirs):
     got = dict(spark.read.schema(S.DAY_COUNTS_SCHEMA).parquet(out).collect())
     closed = {dt.date(2025, 5, d): 5 + d for d in (1, 2)}
     assert got == closed
+
+
+def test_a_batch_replayed_after_a_crash_is_merged_once(spark, dirs):
+    landing, out, ckpt = dirs
+    rows = _made_up_lines()
+    third = len(rows) // 3
+    for i, part in enumerate((rows[:third], rows[third : 2 * third], rows[2 * third :])):
+        _land(spark, part, landing, f"part-{i}")
+    merge = S._merge_into_store(out, S.TOP_N_SCHEMA, S._top_n_merge(5))
+
+    def crash_after_writing_batch_one(batch, batch_id):
+        merge(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("simulated crash before the batch is committed")
+
+    writer = S.landed_lines(spark, landing, 1).writeStream.foreachBatch(crash_after_writing_batch_one)
+    with pytest.raises(Exception):
+        S.run_until_caught_up(writer, ckpt)
+    S.stream_top_n_per_state(S.landed_lines(spark, landing, 1), out, ckpt)
+    batch = reports.build_top_n(spark.createDataFrame(rows, CENSUS_LINES_SCHEMA), 5)
+    assert _sorted(S.read_store(spark, out, S.TOP_N_SCHEMA)) == _sorted(batch)
