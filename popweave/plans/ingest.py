@@ -159,6 +159,25 @@ def ingest_audit(spark: SparkSession, tables_dir: str, output_path: str | None =
     return spark.read.schema(AUDIT_SCHEMA).parquet(output_path)
 
 
+COUNTERS_SCHEMA = (
+    "number_format_errors bigint, format_errors bigint, successful_records bigint, "
+    "emitted_records bigint, blank_lines bigint"
+)
+
+
+def read_ingest_counters(spark: SparkSession, output_path: str) -> DataFrame:
+    """The counters an ingest run stored beside its records."""
+    return spark.read.schema(COUNTERS_SCHEMA).json(f"{output_path}/_counters")
+
+
+def ingest_audit_counters(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Run the strict ingest over the landed lines and return the counters
+    observed while its records were written, as stored with the run."""
+    output_path = output_path or fresh_work_dir(spark, "ingest-audit")
+    ingest_audit(spark, tables_dir, output_path)
+    return read_ingest_counters(spark, output_path)
+
+
 def reject_quarantine(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Quarantine the rejected landed lines (and store the accepted records
     beside them in the same pass); returns the quarantined lines."""
