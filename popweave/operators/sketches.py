@@ -6,10 +6,8 @@ a group, however skewed the keys are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,13 @@ THETA_LG_ENTRIES = 14
 # Accuracy of percentile_approx: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
-# Counters kept per task by the heavy-hitter summary; the count error is at
-# most n / (counters + 1).
-HEAVY_HITTER_COUNTERS = 1_000
+# Items tracked by the frequent-items sketch behind approx_top_k; the error of
+# an estimated count is a small multiple of n / tracked.
+FREQUENT_ITEMS_TRACKED = 10_000
+
+# Margin below the support at which a value is still reported: values at or
+# above the support are always kept, values below (support - margin) never.
+FREQUENT_MARGIN = 0.005
 
 
 def rows_per_group(df: DataFrame, group: str = "state") -> DataFrame:
@@ -56,61 +58,33 @@ def approx_quantiles_per_group(df: DataFrame, group: str = "state", measure: str
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition heavy-hitter summary (Misra-Gries, weighted form).
-
-    Batches are first reduced to value counts in Arrow; whenever more than
-    ``counters`` keys are held, the (counters+1)-th largest count is subtracted
-    from every key and non-positive keys are dropped. Every kept count
-    under-estimates the truth by at most (rows seen) / (counters + 1). The
-    partition emits its counters plus one row with its total row count.
-    """
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict = {}
-        total = 0
-        for batch in batches:
-            column = batch.column(0)
-            total += len(column)
-            if len(column) == 0:
-                continue
-            counted = pc.value_counts(column)
-            for key, n in zip(counted.field("values").to_pylist(), counted.field("counts").to_pylist()):
-                held[key] = held.get(key, 0) + n
-            if len(held) > counters:
-                cut = sorted(held.values(), reverse=True)[counters]
-                held = {k: c - cut for k, c in held.items() if c > cut}
-        keys = list(held.keys()) + [None]
-        counts = list(held.values()) + [total]
-        is_total = [False] * len(held) + [True]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.string()), pa.array(counts, pa.int64()), pa.array(is_total, pa.bool_())],
-            names=["key", "count", "is_total"],
-        )
-
-    return summarize
-
-
-def frequent_values(df: DataFrame, column: str = "state", support: float = 0.05, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def frequent_values(
+    df: DataFrame,
+    column: str = "state",
+    support: float = 0.05,
+    margin: float = FREQUENT_MARGIN,
+    tracked: int = FREQUENT_ITEMS_TRACKED,
+) -> DataFrame:
     """Values holding at least ``support`` of all rows, with estimated counts.
 
-    Each task keeps at most ``counters`` counters; merged counts are lower
-    bounds within n / (counters + 1) of the truth. A value is reported when its
-    estimate reaches ``(support - 1/(counters+1)) * n``, which keeps every value
-    at or above the support and leaves out every value below
-    ``support - 1/(counters+1)`` of the rows.
-    """
-    if not 0 < support <= 1:
-        raise ValueError("support must be in (0, 1]")
-    summaries = df.select(F.col(column).cast("string").alias("key")).mapInArrow(
-        _misra_gries(counters), "key string, count long, is_total boolean"
+    One aggregate builds a mergeable frequent-items sketch per task
+    (``approx_top_k``, at most ``tracked`` items each) and counts the rows;
+    the merged sketch's estimates are within a small multiple of
+    n / ``tracked`` of the truth. A value is reported when its estimate
+    reaches ``(support - margin) * n``, so every value at or above the support
+    is kept and none below ``support - margin`` is. At most
+    ``1 / (support - margin)`` values can pass, so asking the sketch for that
+    many (plus one) loses none."""
+    if not 0 < margin < support <= 1:
+        raise ValueError("need 0 < margin < support <= 1")
+    k = math.ceil(1 / (support - margin)) + 1
+    summary = df.agg(
+        F.expr(f"approx_top_k(`{column}`, {k}, {int(tracked)})").alias("_top"),
+        F.count(F.lit(1)).alias("_n"),
     )
-    merged = summaries.groupBy("key", "is_total").agg(F.sum("count").alias("count"))
-    total = merged.where("is_total").select(F.sum("count")).scalar()
-    slack = 1.0 / (counters + 1)
-    candidates = merged.where(~F.col("is_total"))
-    return candidates.where(F.col("count") >= F.lit(support - slack) * total).select(
-        F.col("key").alias(column), F.col("count").cast("double").alias("est_rows")
+    items = summary.select(F.inline("_top"), "_n")
+    return items.where(F.col("count") >= F.lit(support - margin) * F.col("_n")).select(
+        F.col("item").cast("string").alias(column), F.col("count").cast("double").alias("est_rows")
     )
 
 
