@@ -11,11 +11,12 @@ same operator:
 Scale notes. A window partitioned only by the group key sends a whole group to
 one task, which is a problem when one key holds a third of the rows. The
 operators therefore reduce before they shuffle: the ``row_number() <= N``
-filter is planned as a ``WindowGroupLimit`` on both sides of the exchange, so
-each task ships at most N rows per key; and the dense-rank filter first
-reduces the rows to their distinct (group, value) pairs with a partial
-aggregate, ranks only those, and then filters the rows with a join against the
-small table of kept values.
+and ``dense_rank() <= K`` filters are planned as a ``WindowGroupLimit`` on
+both sides of the exchange, so each task ships at most N rows (or the rows of
+its K largest values) per key. The dense-rank filter finds the kept values on
+the (group, value) projection and then filters the rows with a semi-join
+against that small table, so the rows themselves are never shuffled. Full
+dense ranks rank the distinct (group, value) pairs and join the ranks back.
 """
 
 from __future__ import annotations
@@ -70,11 +71,17 @@ def dense_rank_per_group(df: DataFrame, group: str = "state", measure: str = "po
 
 def top_values_per_group(df: DataFrame, k: int, group: str = "state", measure: str = "population") -> DataFrame:
     """The K largest distinct values of each group (null counts as the
-    smallest value), one row per (group, value)."""
+    smallest value), one row per (group, value).
+
+    The dense-rank filter is planned as a ``WindowGroupLimit`` in every task
+    before the shuffle: each task sorts its own (group, value) pairs and ships
+    only those holding one of its K largest values per group, so the shuffle
+    carries at most K values per group per task (plus rows tied with them),
+    however many rows a group has."""
     _check_n(k, "K")
-    values = df.select(group, measure).distinct()
     w = Window.partitionBy(group).orderBy(F.col(measure).desc_nulls_last())
-    return values.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+    ranked = df.select(group, measure).withColumn("_rank", F.dense_rank().over(w))
+    return ranked.where(F.col("_rank") <= k).select(group, measure).distinct()
 
 
 def top_ranks_per_group(df: DataFrame, k: int = 2, group: str = "state", measure: str = "population") -> DataFrame:
