@@ -126,10 +126,11 @@ def test_top_n_limits_rows_before_the_shuffle(ties):
     assert "Python" not in plan
 
 
-def test_top_ranks_reduce_to_values_before_ranking(ties):
+def test_top_ranks_limit_values_in_every_task_before_the_shuffle(ties):
     plan = _plan(R.top_values_per_group(ties, 2))
-    assert "WindowGroupLimit" in plan
-    assert "HashAggregate" in plan
+    partial = plan.split("Exchange hashpartitioning")[1]
+    assert "dense_rank" in partial and "Partial" in partial.split("WindowGroupLimit")[1].split("\n")[0]
+    assert "Python" not in plan
 
 
 def test_numbering_matches_a_sort(spark):
@@ -165,7 +166,7 @@ def test_cluster_by_key_keeps_each_key_in_one_partition(spark):
 
 
 def test_row_count(spark):
-    two = spark.createDataFrame([("bar1.1", "bar2.1"), ("bar1.2", "bar2.2")], "foe1 string not null, foe2 string not null")
+    two = spark.createDataFrame([("p", "q"), ("r", "s")], "left string not null, right string not null")
     assert Q.row_count(two).collect()[0][0] == 2
     assert Q.row_count(two.limit(0)).collect()[0][0] == 0
     assert Q.row_count(two.repartition(3)).collect()[0][0] == 2
