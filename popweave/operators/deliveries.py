@@ -172,3 +172,37 @@ def population_change(latest: DataFrame) -> DataFrame:
         F.lag("census_year").over(w).alias("previous_year"),
         (F.col("population") - F.lag("population").over(w)).alias("change"),
     )
+
+
+MISSING = "missing"
+
+
+def quarantine_resolution(lines: DataFrame) -> DataFrame:
+    """For every line the strict parse rejects (in any delivery), what the
+    file's latest delivery holds at the same offset: its strict outcome
+    (``ok`` when a re-delivery fixed the line), or ``missing`` when the
+    latest delivery has no line there. One row per rejected (file, offset,
+    delivery); copies count once.
+
+    The rejected lines and the latest delivery's lines are joined on
+    (file, offset), so a hot file is spread over its offsets."""
+    status = strict_columns("value")["strict_status"]
+    outcomes = lines.select("source_file", "byte_offset", "ingested_at", status.alias("status")).distinct()
+    rejected = outcomes.where(F.col("status").isin("format", "number")).withColumnRenamed("status", "reason")
+    latest = broadcast_if_small(lines.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at")))
+    now = outcomes.join(latest, ["source_file", "ingested_at"], "left_semi").select(
+        "source_file",
+        "byte_offset",
+        F.col("ingested_at").alias("latest_ingested_at"),
+        F.col("status").alias("latest_status"),
+    )
+    resolved = rejected.join(now, ["source_file", "byte_offset"], "left")
+    latest_at = latest.select("source_file", F.col("ingested_at").alias("_file_latest"))
+    return resolved.join(latest_at, "source_file").select(
+        "source_file",
+        "byte_offset",
+        "ingested_at",
+        "reason",
+        F.coalesce(F.col("latest_ingested_at"), F.col("_file_latest")).alias("latest_ingested_at"),
+        F.coalesce(F.col("latest_status"), F.lit(MISSING)).alias("latest_status"),
+    )

@@ -196,3 +196,9 @@ def load_records_table(spark: SparkSession, tables_dir: str, table_dir: str | No
     table_dir = table_dir or fresh_work_dir(spark, "records-table")
     store_records_table(census_lines(spark, tables_dir), table_dir)
     return sinks.read_latest_version(spark, table_dir, RECORDS_TABLE_SCHEMA)
+
+
+def quarantine_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rejected landed line with what its file's latest delivery now
+    holds at the same offset, so fixed lines can leave the quarantine."""
+    return D.quarantine_resolution(census_lines(spark, tables_dir))

@@ -43,3 +43,28 @@ def test_report_parameters(spark):
         reports.build_top_n_distinct(lines, -1)
     with pytest.raises(ValueError):
         records.global_top_k(spark, data_dir("sf0.001"), 0)
+
+
+def test_quarantine_resolution_follows_the_latest_delivery(spark):
+    import datetime as dt
+
+    from popweave.operators.deliveries import quarantine_resolution
+
+    first, second = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 9)
+    # Made-up landed lines: a re-delivery fixes one bad line, drops another
+    # and keeps a third bad; a file delivered once keeps its bad line.
+    rows = [
+        ("f", 0, "A,a,(X)", first), ("f", 8, "A,b", first), ("f", 12, "A,c,x", first), ("f", 18, "A,d,1", first),
+        ("f", 0, "A,a,12", second), ("f", 12, "A,c,y", second), ("f", 18, "A,d,1", second),
+        ("g", 0, "B,e", first), ("g", 0, "B,e", first),
+    ]
+    lines = spark.createDataFrame(rows, "source_file string, byte_offset long, value string, ingested_at timestamp")
+    got = {(r["source_file"], r["byte_offset"], r["ingested_at"]): (r["reason"], r["latest_status"], r["latest_ingested_at"])
+           for r in quarantine_resolution(lines).collect()}
+    assert got == {
+        ("f", 0, first): ("number", "ok", second),
+        ("f", 8, first): ("format", "missing", second),
+        ("f", 12, first): ("number", "number", second),
+        ("f", 12, second): ("number", "number", second),
+        ("g", 0, first): ("format", "format", first),
+    }
