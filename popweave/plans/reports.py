@@ -7,7 +7,7 @@ once per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popweave.operators import parsing as P
@@ -107,16 +107,14 @@ def build_top_n_distinct(lines: DataFrame, n: int = 5) -> DataFrame:
     """Each state's N most populous distinct gated records, so repeated and
     re-delivered lines cannot fill the list.
 
-    A dense rank over (population descending, locality) gives every distinct
-    record of a state its own rank and copies the same one, so the records
-    ranked 1..N are the answer and the rank is the position. The rank filter
-    is limited in every task before the shuffle, which then carries at most N
-    distinct records per state per task (with their copies)."""
-    R._check_n(n)
-    records = P.parse_gated(lines).select(*P.RECORD_COLUMNS)
-    w = Window.partitionBy("state").orderBy(*R.line_order())
-    ranked = records.withColumn("pos", F.dense_rank().over(w))
-    top = ranked.where(F.col("pos") <= n).select("state", "pos", "locality", "population").distinct()
+    Copies are removed first, with a partial aggregate in every task and a
+    shuffle keyed by the whole record, so even a record stored millions of
+    times reaches the shuffle once per task and no task receives a hot
+    group. The top N per state is then limited in every task before the
+    shuffle by state. (Ranking first would ship every copy of a top record
+    to one task.)"""
+    records = P.parse_gated(lines).select(*P.RECORD_COLUMNS).distinct()
+    top = R.top_n_rows(records, n, "state", R.line_order())
     return top.select("state", F.col("pos").cast("int").alias("pos"), "locality", "population")
 
 
