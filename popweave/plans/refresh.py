@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from popweave.operators import parsing as P
 from popweave.operators import ranking as R
-from popweave.session import fresh_work_dir, materialize
+from popweave.session import fresh_work_dir, materialize, release_lookup_tables
 from popweave.sources.sinks import VERSION_COLUMN, latest_version, read_latest_version
 from popweave.sources.tables import census_lines
 
@@ -95,6 +95,8 @@ def refresh_top_n(lines: DataFrame, store_dir: str, n: int = 5) -> list[str]:
         _running_top_n(days, n), f"{VERSION_COLUMN} string, {STORE_SCHEMA}"
     )
     versions.write.mode("append").partitionBy(VERSION_COLUMN).parquet(store_dir)
+    pending.unpersist()
+    release_lookup_tables()
     return days
 
 

@@ -57,6 +57,18 @@ def materialize(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
+# Lookup tables persisted for broadcast, released by release_lookup_tables().
+_HELD: list[DataFrame] = []
+
+
+def release_lookup_tables() -> None:
+    """Unpersist every lookup table ``broadcast_if_small`` has kept so far.
+    Jobs that run many batches in one session (streams, refreshes) call it
+    once a batch's output is written, so cached tables do not pile up."""
+    while _HELD:
+        _HELD.pop().unpersist()
+
+
 def table_size(df: DataFrame) -> tuple[int, int]:
     """Row count and an upper estimate of the bytes of ``df`` (the text length
     of every value plus a fixed cost per value), from one aggregate."""
@@ -84,6 +96,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: in
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows, size = table_size(kept)
     if rows <= max_rows and size <= max_bytes:
+        _HELD.append(kept)
         return F.broadcast(kept)
     kept.unpersist()
     return df

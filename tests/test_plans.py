@@ -78,3 +78,14 @@ def test_broadcast_needs_a_proven_size(spark):
         assert joined.count() == 50
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lookup_tables_can_be_released(spark):
+    from popweave.session import broadcast_if_small, release_lookup_tables
+
+    table = spark.range(10).withColumnRenamed("id", "k")
+    kept = broadcast_if_small(table)
+    assert spark.range(20).withColumnRenamed("id", "k").join(kept, "k").count() == 10
+    assert table.storageLevel.useMemory or table.is_cached
+    release_lookup_tables()
+    assert not table.is_cached
