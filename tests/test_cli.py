@@ -39,3 +39,21 @@ def test_sort_and_report_and_ingest(spark, scratch, capsys):
     assert counters["number_format_errors"] == 1
     assert counters["format_errors"] == 1
     assert counters["blank_lines"] == 1
+
+
+def test_report_over_several_ordered_files(spark, scratch):
+    root = _local(scratch)
+    os.makedirs(root + "/in")
+    # Made-up landed lines for twelve states.
+    with open(root + "/in/a.csv", "w", encoding="utf-8") as f:
+        for i in range(120):
+            f.write(f"S{i % 12:02d},L{i},{(i * 37) % 100}\n")
+    assert run(["report", "-i", root + "/in", "-o", root + "/report", "-f", "3"], spark) == 0
+    parts = sorted(glob.glob(root + "/report/part-*"))
+    assert 1 < len(parts) <= 3
+    lines = []
+    for part in parts:
+        lines += open(part, encoding="utf-8").read().splitlines()
+    keys = [(line.split(",")[0], -int(line.split(",")[2]), line.split(",")[1]) for line in lines]
+    assert keys == sorted(keys)
+    assert len({k[0] for k in keys}) == 12
