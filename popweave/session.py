@@ -57,16 +57,14 @@ def materialize(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
-# Lookup tables persisted for broadcast, released by release_lookup_tables().
-_HELD: list[DataFrame] = []
-
-
-def release_lookup_tables() -> None:
-    """Unpersist every lookup table ``broadcast_if_small`` has kept so far.
-    Jobs that run many batches in one session (streams, refreshes) call it
-    once a batch's output is written, so cached tables do not pile up."""
-    while _HELD:
-        _HELD.pop().unpersist()
+def store_rows(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back:
+    later steps share the stored rows, which survive the loss of an executor.
+    Every call writes a folder of its own, so no run sees an earlier run's
+    rows."""
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_size(df: DataFrame) -> tuple[int, int]:
@@ -85,18 +83,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: in
     the session settings, else the module limits); otherwise joins with it
     shuffle.
 
-    The table is persisted while it is measured so the measurement and the
-    join use the same computed rows; a table too large to broadcast is
-    released again and recomputed where it is used."""
+    The table is computed once, into a folder of its own under the checkpoint
+    root; the measurement and the join both read that copy. Nothing stays
+    cached, so a later run in the same session computes its own table from
+    the input as it is then."""
     conf = df.sparkSession.conf
     if max_rows is None:
         max_rows = int(conf.get(ROW_LIMIT_SETTING, str(BROADCAST_ROW_LIMIT)))
     if max_bytes is None:
         max_bytes = int(conf.get(BYTE_LIMIT_SETTING, str(BROADCAST_BYTE_LIMIT)))
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows, size = table_size(kept)
-    if rows <= max_rows and size <= max_bytes:
-        _HELD.append(kept)
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+    stored = store_rows(df, "lookup")
+    rows, size = table_size(stored)
+    return F.broadcast(stored) if rows <= max_rows and size <= max_bytes else stored

@@ -31,7 +31,6 @@ from popweave.operators import parsing as P
 from popweave.operators import ranking as R
 from popweave.operators import relational as Q
 from popweave.operators.deliveries import batch_date
-from popweave.session import release_lookup_tables
 from popweave.sources.tables import CENSUS_LINES_SCHEMA
 
 INGEST_SCHEMA = "source_file string, byte_offset bigint, line string"
@@ -103,7 +102,6 @@ def _merge_into_store(store_dir: str, schema: str, merge: Callable[[DataFrame, D
             previous = spark.createDataFrame([], schema)
         merged = merge(previous, batch)
         merged.write.mode("overwrite").parquet(_version_path(store_dir, batch_id))
-        release_lookup_tables()
 
     return apply
 
@@ -252,7 +250,6 @@ def _upsert_log(log_dir: str):
         batch.select("source_file", "ingested_at").distinct().write.mode("overwrite").parquet(
             f"{log_dir.rstrip('/')}/deliveries/{BATCH}={batch_id:012d}"
         )
-        release_lookup_tables()
 
     return apply
 

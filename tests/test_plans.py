@@ -80,12 +80,39 @@ def test_broadcast_needs_a_proven_size(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_lookup_tables_can_be_released(spark):
-    from popweave.session import broadcast_if_small, release_lookup_tables
-
-    table = spark.range(10).withColumnRenamed("id", "k")
-    kept = broadcast_if_small(table)
-    assert spark.range(20).withColumnRenamed("id", "k").join(kept, "k").count() == 10
-    assert table.storageLevel.useMemory or table.is_cached
-    release_lookup_tables()
-    assert not table.is_cached
+def _land(folder, name, rows):
+    """Write made-up lines as one Parquet file with pyarrow, as another
+    program would, so the session cannot know about it."""
+    import datetime as dt
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    os.makedirs(folder, exist_ok=True)
+    stamp = lambda day: dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc)
+    table = pa.table(
+        {
+            "source_file": [r[0] for r in rows],
+            "byte_offset": pa.array([r[1] for r in rows], pa.int64()),
+            "value": [r[2] for r in rows],
+            "ingested_at": pa.array([stamp(r[3]) for r in rows], pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(table, os.path.join(folder, name))
+
+
+def test_second_run_sees_files_added_since_the_first(spark, scratch):
+    from popweave.plans import audits, ingest, reports
+    from popweave.sources.tables import census_lines
+
+    folder = f"{scratch.removeprefix('file:')}/census_lines.parquet"
+    _land(folder, "a.parquet", [("f1", 0, "Ohio,Akron,5", 1), ("f1", 13, "Ohio,Kent,3", 1)])
+    tables = folder.rsplit("/", 1)[0]
+    latest = lambda: sorted(r["population"] for r in ingest.ingest_latest_deliveries(spark, tables).collect())
+    top = lambda: {r["population"] for r in reports.build_top_ranks(census_lines(spark, tables), 2).collect()}
+    again = lambda: audits.redelivered_files(spark, tables).count()
+    assert (latest(), top(), again()) == ([3, 5], {3, 5}, 0)
+    _land(folder, "b.parquet", [("f1", 0, "Ohio,Akron,7", 2), ("f1", 13, "Ohio,Kent,9", 2)])
+    assert (latest(), top(), again()) == ([7, 9], {7, 9}, 1)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
