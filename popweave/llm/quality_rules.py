@@ -16,14 +16,13 @@ base rule rejects; labels that are null or of unknown texts are ignored.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popweave.llm import tables
+from popweave.llm.stats import binomial_tail
 from popweave.llm.words import (
     NOT_SPACE,
     hash_spans,
@@ -112,13 +111,6 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
     return {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
 
 
-def binomial_tail(k: int, n: int, p: float) -> float:
-    """P(X <= k) for X successes out of n with probability p, summed exactly."""
-    i = np.arange(k + 1)
-    logs = np.array([math.lgamma(n + 1) - math.lgamma(j + 1) - math.lgamma(n - j + 1) for j in i])
-    return float(min(1.0, np.exp(logs + i * math.log(p) + (n - i) * math.log1p(-p)).sum()))
-
-
 def measure(docs: DataFrame) -> DataFrame:
     """``doc_id``, the counts and the shares of every document; one pass over
     the texts, and no text in the result."""
