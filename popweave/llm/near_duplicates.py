@@ -60,7 +60,8 @@ def run_sets(column: pa.Array) -> Iterator[np.ndarray]:
         runs = window_hashes(hashes, RUN)
         for a, b in zip(words.first.tolist(), words.first[1:].tolist()):
             if b - a >= RUN:
-                yield np.unique(runs[a : b - RUN + 1])
+                own = np.sort(runs[a : b - RUN + 1])
+                yield own[np.r_[True, own[1:] != own[:-1]]]
             else:
                 yield window_hashes(hashes[a:b], b - a) if b > a else np.zeros(0, np.uint64)
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +71,8 @@ def safe_cuts(texts: Texts, whole: np.ndarray) -> np.ndarray:
     cut |= (shift(data, -1) == 10) & shift(ends, -2) & starts[here]
     for i in np.flatnonzero(whole):
         cut[texts.offsets[i] : texts.offsets[i + 1]] = False
-    return np.union1d(np.flatnonzero(cut), texts.offsets)
+    cut[texts.offsets[texts.offsets < len(cut)]] = True
+    return np.r_[np.flatnonzero(cut), len(cut)] if len(cut) else np.zeros(1, np.int64)
 
 
 def encode_texts(column: pa.Array, tokenizer) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -88,7 +90,7 @@ def encode_texts(column: pa.Array, tokenizer) -> Iterator[tuple[np.ndarray, np.n
             strings = distinct.slice(at, 1 << 14).cast(pa.large_string()).to_pylist()
             found = [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             sizes += map(len, found)
-            ids.append(np.fromiter((i for own in found for i in own), np.uint32, sum(sizes[at:])))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, sum(sizes[at:])))
         flat, begins = gather_runs(np.concatenate([*ids, np.zeros(0, np.uint32)]), np.r_[0, np.cumsum(sizes, dtype=np.int64)], code)
         yield flat, begins[np.searchsorted(parts, texts.offsets)]
 
@@ -104,6 +106,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = END_ID)
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(shared.value)
+        tokenizer.post_processor = None  # it only places offsets and special tokens
         for batch in batches:
             row = 0
             for ids, offsets in encode_texts(batch["text"], tokenizer):
