@@ -31,12 +31,13 @@ from pyspark.sql import functions as F
 
 from popweave.llm import tables
 from popweave.llm.range_coder import Frequencies, decode, encode, frequencies
-from popweave.llm.words import Texts, distinct_strings, gather_runs, map_batches, text_slices
+from popweave.llm.words import Texts, distinct_strings, gather_runs, map_batches, sub_slices, text_slices
 from popweave.session import fresh_work_dir, store_rows
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 20
+DISTINCT_BYTES = 32 << 20
 BLOCKS = "blocks"
 FREQUENCIES = "frequencies"
 # One partition of the files holds about this many bytes of ids.
@@ -78,28 +79,37 @@ def safe_cuts(texts: Texts, whole: np.ndarray) -> np.ndarray:
 def encode_texts(column: pa.Array, tokenizer) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The token ids of the texts, in slices: all ids, and each text's offsets."""
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    for texts in text_slices(column, 32 << 20):
+    for texts in text_slices(column, DISTINCT_BYTES):
+        # Distinct parts are found over many texts; all else is done a few texts
+        # at a time, to keep the temporary arrays small.
         own = column.slice(texts.first_row, len(texts.offsets) - 1)
         whole = np.zeros(len(own), bool)
         for token in special:
             whole |= np.asarray(pc.fill_null(pc.match_substring(own, token), False))
-        parts = safe_cuts(texts, whole)
+        few = list(sub_slices(texts._replace(first_row=0)))
+        cuts = [safe_cuts(t, whole[t.first_row : t.first_row + len(t.offsets) - 1]) for t in few]
+        parts = np.r_[np.concatenate([c[:-1] + texts.offsets[t.first_row] for t, c in zip(few, cuts)]), len(texts.data)]
         code, distinct = distinct_strings(texts.data, parts)
-        ids, sizes = [], []
+        ids, sizes = [np.zeros(0, np.uint32)], []
         for at in range(0, len(distinct), 1 << 14):
             strings = distinct.slice(at, 1 << 14).cast(pa.large_string()).to_pylist()
             found = [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             sizes += map(len, found)
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32, sum(sizes[at:])))
-        flat, begins = gather_runs(np.concatenate([*ids, np.zeros(0, np.uint32)]), np.r_[0, np.cumsum(sizes, dtype=np.int64)], code)
-        yield flat, begins[np.searchsorted(parts, texts.offsets)]
+        ids, borders = np.concatenate(ids), np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+        before = 0
+        for t, c in zip(few, cuts):
+            flat, begins = gather_runs(ids, borders, code[before : before + len(c) - 1])
+            before += len(c) - 1
+            yield flat, begins[np.searchsorted(c, t.offsets)]
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids`` of every document, as little-endian 32-bit numbers."""
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = END_ID, kind: str = "uint16") -> DataFrame:
+    """``doc_id`` and ``ids`` of every document, as little-endian numbers. Two
+    bytes do for vocabularies of up to 65,536 ids; ``kind`` "uint32" takes any."""
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([] if end_id is None else [end_id], np.uint32).tobytes()
+    end = np.array([] if end_id is None else [end_id], kind).tobytes()
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
@@ -107,9 +117,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = END_ID)
 
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.post_processor = None  # it only places offsets and special tokens
+        if max(tokenizer.get_vocab().values(), default=0) > np.iinfo(kind).max:
+            raise ValueError(f"the vocabulary needs more than {kind}")
         for batch in batches:
             row = 0
             for ids, offsets in encode_texts(batch["text"], tokenizer):
+                ids = ids.astype(kind)
                 own = [ids[a:b].tobytes() + end for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
                 yield pa.record_batch({"doc_id": batch["doc_id"].slice(row, len(own)), "ids": pa.array(own, pa.binary())})
                 row += len(own)
@@ -117,15 +130,17 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = END_ID)
     return docs.select("doc_id", "text").mapInArrow(tokenized, "doc_id bigint, ids binary")
 
 
-def _count_ids(batch: pa.RecordBatch) -> pa.RecordBatch:
-    counts = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), np.uint32))
-    return pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
+def write_token_files(tokens: DataFrame, folder: str, kind: str = "uint16") -> None:
+    """Write ``doc_id, ids``, with ids of the given kind, as token files in the
+    new folder ``folder``."""
+    spark = tokens.sparkSession
+    size_of = np.dtype(kind).itemsize
 
+    def count_ids(batch: pa.RecordBatch) -> pa.RecordBatch:
+        counts = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind))
+        return pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-def write_token_files(tokens: DataFrame, folder: str) -> None:
-    """Write ``doc_id, ids`` as token files in the new folder ``folder``."""
-    spark = tokens.sparkSession
-    counted = tokens.select("ids").mapInArrow(map_batches(_count_ids), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = tokens.select("ids").mapInArrow(map_batches(count_ids), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     counted.coalesce(1).write.parquet(f"{folder}/{FREQUENCIES}")
     shared = spark.sparkContext.broadcast(_read_frequencies(spark, folder))
     size = tokens.agg(F.coalesce(F.sum(F.octet_length("ids")), F.lit(0))).first()[0]
@@ -135,7 +150,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
         doc_ids, held, n_held = [], [], 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), np.uint32)
+            ids = np.frombuffer(b"".join(held), kind).astype(np.uint32)
             words, states, marks = encode(ids, shared.value)
             row = {
                 "part": part,
@@ -143,7 +158,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
                 "start": start,
                 "n_ids": len(ids),
                 "doc_ids": doc_ids,
-                "sizes": [len(h) // 4 for h in held],
+                "sizes": [len(h) // size_of for h in held],
                 "words": words.tobytes(),
                 "states": states.tobytes(),
                 "marks": marks.tolist(),
@@ -159,7 +174,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
                 doc_ids.append(doc_id)
                 held.append(ids)
-                n_held += len(ids) // 4
+                n_held += len(ids) // size_of
                 if n_held >= BLOCK_IDS:
                     yield block()
                     number, start = number + 1, start + n_held
@@ -182,7 +197,8 @@ def _read_frequencies(spark: SparkSession, folder: str) -> Frequencies:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, ids`` of every document in the files: ``start`` counts
-    the ids of all documents before it. Fails on a block whose checksum is
+    the ids of all documents before it, ``ids`` are little-endian 32-bit numbers.
+    Fails on a block whose checksum is
     wrong."""
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/{BLOCKS}")
     sizes = dict(blocks.groupBy("part").agg(F.sum("n_ids")).collect())

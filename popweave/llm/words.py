@@ -69,11 +69,17 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + n + 1]
     buffer = column.buffers()[2]
     data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
-    row = 0
+    yield from sub_slices(Texts(data, offsets, 0), limit)
+
+
+def sub_slices(texts: Texts, limit: int = SLICE_BYTES) -> Iterator[Texts]:
+    """Some texts in slices of about ``limit`` bytes."""
+    data, offsets, first_row = texts
+    row, n = 0, len(offsets) - 1
     while row < n:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         end = min(end, n)
-        yield Texts(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], row)
+        yield Texts(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], first_row + row)
         row = end
 
 
