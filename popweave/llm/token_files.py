@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -47,10 +48,13 @@ BLOCK_SCHEMA = (
     "words binary, states binary, marks array<bigint>, checksum bigint"
 )
 
-_BYTE = np.arange(256)
-_ASCII_LETTER = ((_BYTE | 32) >= 97) & ((_BYTE | 32) <= 122) & (_BYTE < 128)
-_ASCII_INK = (_BYTE > 32) & (_BYTE < 127)
-_LATIN = 0xC3  # first byte of the letters from À to ÿ
+# Kinds of bytes: letters, other visible ASCII, space, line end, the first byte of
+# the letters from À to ÿ, and the two signs among these letters.
+_LETTER, _INK, _SPACE, _LINE_END, _LATIN, _SIGN = range(1, 7)
+_KINDS = bytearray(256)
+for _b in range(33, 127):
+    _KINDS[_b] = _LETTER if chr(_b).isalpha() else _INK
+_KINDS[32], _KINDS[10], _KINDS[0xC3], _KINDS[0x97], _KINDS[0xB7] = _SPACE, _LINE_END, _LATIN, _SIGN, _SIGN
 
 
 def safe_cuts(texts: Texts, whole: np.ndarray) -> np.ndarray:
@@ -58,25 +62,47 @@ def safe_cuts(texts: Texts, whole: np.ndarray) -> np.ndarray:
     cuts apart in any case: before a single space or line end between visible
     characters, after such a line end, and where a word's letters end. The texts
     marked as ``whole`` are not cut."""
-    data = np.concatenate([np.zeros(2, np.uint8), texts.data, np.zeros(2, np.uint8)])
-    # Whether each byte ends a visible character, ends a letter, starts a visible one.
-    latin = data[:-1] == _LATIN
-    ink, letter = _ASCII_INK[data], _ASCII_LETTER[data]
-    ends, starts = ink.copy(), ink | (data == _LATIN)
-    ends[1:] |= latin
-    letter[1:] |= latin & (data[1:] != 0x97) & (data[1:] != 0xB7)
-    here = slice(2, len(data) - 2)
-    shift = lambda x, k: x[2 + k : len(data) - 2 + k]
-    alone = shift(ends, -1) & shift(starts, 1)
-    cut = (alone & ((data[here] == 32) | (data[here] == 10))) | (shift(letter, -1) & ink[here] & ~_ASCII_LETTER[data[here]])
-    cut |= (shift(data, -1) == 10) & shift(ends, -2) & starts[here]
+    kind = np.frombuffer(bytes(2) + texts.data.tobytes().translate(_KINDS) + bytes(1), np.uint8)
+    # Whether each byte ends a letter, ends a visible character, starts one.
+    latin = np.zeros(len(kind), bool)
+    latin[1:] = kind[:-1] == _LATIN
+    letter = (kind == _LETTER) | (latin & (kind != _SIGN))
+    ends, starts = letter | latin | (kind == _INK), (kind == _LETTER) | (kind == _INK) | (kind == _LATIN)
+    gap = (kind == _SPACE) | (kind == _LINE_END)
+    cut = gap[2:-1] & ends[1:-2] & starts[3:]
+    cut |= letter[1:-2] & (kind[2:-1] == _INK)
+    cut |= (kind[1:-2] == _LINE_END) & ends[:-3] & starts[2:-1]
     for i in np.flatnonzero(whole):
         cut[texts.offsets[i] : texts.offsets[i + 1]] = False
     cut[texts.offsets[texts.offsets < len(cut)]] = True
     return np.r_[np.flatnonzero(cut), len(cut)] if len(cut) else np.zeros(1, np.int64)
 
 
-def encode_texts(column: pa.Array, tokenizer) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+@cache
+def load_tokenizers(definition: str):
+    """A tokenizer, and the same without its word pattern for strings that are one
+    word. Loaded once in each worker."""
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    whole, one_word = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+    one_word.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    for tokenizer in (whole, one_word):
+        tokenizer.post_processor = None  # it only places offsets and special tokens
+    return whole, one_word
+
+
+def _encode_strings(strings: list[str], tokenizer, one_word) -> list[list[int]]:
+    """The ids of each string. A run of letters after at most one space is one
+    word, so the word pattern need not be tried on it."""
+    words = [(s[1:] if s[0] == " " else s).isalpha() for s in strings]
+    found = {}
+    for kind, own in ((True, one_word), (False, tokenizer)):
+        encoded = own.encode_batch_fast([s for s, w in zip(strings, words) if w == kind], add_special_tokens=False)
+        found[kind] = iter([e.ids for e in encoded])
+    return [next(found[w]) for w in words]
+
+
+def encode_texts(column: pa.Array, tokenizer, one_word) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The token ids of the texts, in slices: all ids, and each text's offsets."""
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     for texts in text_slices(column, DISTINCT_BYTES):
@@ -93,7 +119,7 @@ def encode_texts(column: pa.Array, tokenizer) -> Iterator[tuple[np.ndarray, np.n
         ids, sizes = [np.zeros(0, np.uint32)], []
         for at in range(0, len(distinct), 1 << 14):
             strings = distinct.slice(at, 1 << 14).cast(pa.large_string()).to_pylist()
-            found = [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            found = _encode_strings(strings, tokenizer, one_word)
             sizes += map(len, found)
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32, sum(sizes[at:])))
         ids, borders = np.concatenate(ids), np.r_[0, np.cumsum(sizes, dtype=np.int64)]
@@ -113,15 +139,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = END_ID,
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.post_processor = None  # it only places offsets and special tokens
+        tokenizer, one_word = load_tokenizers(shared.value)
         if max(tokenizer.get_vocab().values(), default=0) > np.iinfo(kind).max:
             raise ValueError(f"the vocabulary needs more than {kind}")
         for batch in batches:
             row = 0
-            for ids, offsets in encode_texts(batch["text"], tokenizer):
+            for ids, offsets in encode_texts(batch["text"], tokenizer, one_word):
                 ids = ids.astype(kind)
                 own = [ids[a:b].tobytes() + end for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
                 yield pa.record_batch({"doc_id": batch["doc_id"].slice(row, len(own)), "ids": pa.array(own, pa.binary())})
