@@ -24,7 +24,7 @@ from popweave.llm.pieces import Pieces, best_pieces, load_pieces
 from popweave.llm.words import distinct_strings, gather_runs, map_batches, text_slices
 
 PIECE_MODEL = "piece_bpe_32k.model"
-_SLICE = 16 << 20
+_SLICE = 4 << 20
 
 
 def default_model() -> str:

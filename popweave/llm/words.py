@@ -170,11 +170,13 @@ def distinct_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def map_batches(work):
-    """A ``mapInArrow`` function: ``work`` turns each record batch into another."""
+    """A ``mapInArrow`` function: ``work`` turns each record batch into another.
+    Workers live on between stages, so each batch's memory is handed back."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 yield work(batch)
+                pa.default_memory_pool().release_unused()
 
     return run
