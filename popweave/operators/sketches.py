@@ -40,8 +40,9 @@ def approx_distinct_per_group(
     lg_entries: int = THETA_LG_ENTRIES,
 ) -> DataFrame:
     """Estimated number of distinct ``value`` strings per group, from a merged
-    theta sketch per group (exact while the group is below the sketch size)."""
-    sketch = F.theta_sketch_agg(F.col(value), lg_entries)
+    theta sketch per group (exact while the group is below the sketch size).
+    The sketch skips empty strings, so every value gets a character in front."""
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), F.col(value)), lg_entries)
     return df.groupBy(group).agg(F.theta_sketch_estimate(sketch).cast("double").alias(alias))
 
 

@@ -77,7 +77,7 @@ def _offsets_within_splits():
 
 def read_text_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """All lines of the text files under ``path`` (recursively), blank lines
-    included, as ``file, byte_offset, value``. ``file`` is the file's URI, or
+    included, as ``file, byte_offset, value``. ``file`` is the file's full path, or
     its path below ``relative_to`` when that folder is given."""
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
     chunks = raw.select(
@@ -122,7 +122,8 @@ def read_text_lines(spark: SparkSession, path: str, relative_to: str | None = No
         F.lit(0).cast("long"),
         lambda acc, p: acc + F.octet_length(p) + 1,
     )
-    file_col = F.col("_file")
+    # Spark gives paths in URL form, where only a space may be written as a plus.
+    file_col = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
     if relative_to is not None:
         root = relative_to.rstrip("/")
         file_col = F.regexp_replace(file_col, "^.*?\\Q" + root + "\\E/", "")

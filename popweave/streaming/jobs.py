@@ -56,11 +56,16 @@ BATCH = "batch"
 VERSION = "version"
 
 
-def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landed_lines(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, max_file_age: str = "3650d"
+) -> DataFrame:
     """Landed line files (Parquet, the census-lines schema) anywhere below
     ``landing_dir``, as a stream, oldest files first. ``max_files_per_trigger``
-    bounds each micro-batch."""
+    bounds each micro-batch. Files whose modification time is more than
+    ``max_file_age`` before the newest one's are skipped; the source remembers
+    the names of all younger files."""
     reader = spark.readStream.schema(CENSUS_LINES_SCHEMA).option("recursiveFileLookup", "true")
+    reader = reader.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(landing_dir)

@@ -48,3 +48,10 @@ def test_quantiles_are_values_of_the_group(spark):
     assert abs(row["p50"] - 5000) <= 0.01 * 1000 * 10 + 10
     assert abs(row["p90"] - 9000) <= 0.01 * 1000 * 10 + 10
     assert row["p50"] % 10 == 0 and row["p90"] % 10 == 0
+
+
+def test_an_empty_value_counts_as_one(spark):
+    from popweave.operators.sketches import approx_distinct_per_group
+
+    df = spark.createDataFrame([("s", ""), ("s", "a"), ("s", "")], "state string, locality string")
+    assert approx_distinct_per_group(df).first()["distinct_localities"] == 2

@@ -180,3 +180,17 @@ def test_sorted_csv_over_several_files_keeps_the_order(spark, scratch):
     assert got == [(s, l, str(p)) for s, l, p in want]
     with pytest.raises(ValueError):
         sinks.write_sorted_csv(df, scratch + "-2", order, files=0)
+
+
+def test_file_names_come_back_unchanged(spark, scratch):
+    import os
+
+    from popweave.sources.text import read_text_lines
+
+    folder = scratch.removeprefix("file:")
+    os.makedirs(folder)
+    names = {"b c.csv", "a+b.csv", "50%.csv", "é.csv"}
+    for name in names:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+            file.write("x\n")
+    assert {r["file"] for r in read_text_lines(spark, folder, relative_to=folder).collect()} == names
