@@ -24,7 +24,7 @@ from popweave.llm.pieces import Pieces, best_pieces, load_pieces
 from popweave.llm.words import distinct_strings, gather_runs, map_batches, text_slices
 
 PIECE_MODEL = "piece_bpe_32k.model"
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 
 
 def default_model() -> str:
@@ -34,10 +34,11 @@ def default_model() -> str:
 
 def encode_column(column: pa.Array, pieces: Pieces) -> pa.Array:
     """The piece ids of each text. A text starts with a space, like any word."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    led = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), column, pa.scalar("", pa.large_string()))
-    ids, sizes = [np.zeros(0, np.int32)], []
-    for texts in text_slices(pc.if_else(pc.equal(column, ""), pa.scalar("", pa.large_string()), led), _SLICE):
+    ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for texts in text_slices(column, _SLICE):
+        filled = texts.offsets[1:] > texts.offsets[:-1]
+        data = np.insert(texts.data, texts.offsets[:-1][filled], 32)
+        texts = texts._replace(data=data, offsets=texts.offsets + np.r_[0, np.cumsum(filled)])
         space = texts.data == 32
         starts = space.copy()
         starts[1:] &= ~space[:-1]

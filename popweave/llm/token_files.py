@@ -19,9 +19,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,9 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 20
 DISTINCT_BYTES = 32 << 20
+# Each worker remembers the ids of this many short strings of up to so many letters.
+KNOWN_STRINGS = 1 << 18
+KNOWN_LENGTH = 32
 BLOCKS = "blocks"
 FREQUENCIES = "frequencies"
 # One partition of the files holds about this many bytes of ids.
@@ -80,29 +83,35 @@ def safe_cuts(texts: Texts, whole: np.ndarray) -> np.ndarray:
 
 @cache
 def load_tokenizers(definition: str):
-    """A tokenizer, and the same without its word pattern for strings that are one
-    word. Loaded once in each worker."""
+    """A tokenizer, the same without its word pattern for strings that are one
+    word, and a place for the ids of strings seen. Loaded once in each worker."""
     from tokenizers import Tokenizer, pre_tokenizers
 
     whole, one_word = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
     one_word.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     for tokenizer in (whole, one_word):
         tokenizer.post_processor = None  # it only places offsets and special tokens
-    return whole, one_word
-
-
-def _encode_strings(strings: list[str], tokenizer, one_word) -> list[list[int]]:
-    """The ids of each string. A run of letters after at most one space is one
-    word, so the word pattern need not be tried on it."""
-    words = [(s[1:] if s[0] == " " else s).isalpha() for s in strings]
-    found = {}
+    return whole, one_word, {}
+
+
+def _encode_strings(strings: list[str], tokenizer, one_word, known: dict[str, bytes]) -> list[bytes]:
+    """The ids of each string, as 32-bit numbers. A run of letters after at most
+    one space is one word, so the word pattern need not be tried on it. Strings in
+    ``known`` are not encoded again."""
+    if len(known) > KNOWN_STRINGS:
+        known.clear()
+    found = {s: known.get(s) for s in strings}
+    new = [s for s, ids in found.items() if ids is None]
+    words = [(s[1:] if s[0] == " " else s).isalpha() for s in new]
     for kind, own in ((True, one_word), (False, tokenizer)):
-        encoded = own.encode_batch_fast([s for s, w in zip(strings, words) if w == kind], add_special_tokens=False)
-        found[kind] = iter([e.ids for e in encoded])
-    return [next(found[w]) for w in words]
+        own_strings = [s for s, w in zip(new, words) if w == kind]
+        for s, encoded in zip(own_strings, own.encode_batch_fast(own_strings, add_special_tokens=False)):
+            found[s] = array("I", encoded.ids).tobytes()
+    known.update((s, found[s]) for s in new if len(s) <= KNOWN_LENGTH)
+    return [found[s] for s in strings]
 
 
-def encode_texts(column: pa.Array, tokenizer, one_word) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def encode_texts(column: pa.Array, tokenizer, one_word, known: dict[str, bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The token ids of the texts, in slices: all ids, and each text's offsets."""
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     for texts in text_slices(column, DISTINCT_BYTES):
@@ -119,9 +128,9 @@ def encode_texts(column: pa.Array, tokenizer, one_word) -> Iterator[tuple[np.nda
         ids, sizes = [np.zeros(0, np.uint32)], []
         for at in range(0, len(distinct), 1 << 14):
             strings = distinct.slice(at, 1 << 14).cast(pa.large_string()).to_pylist()
-            found = _encode_strings(strings, tokenizer, one_word)
-            sizes += map(len, found)
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, sum(sizes[at:])))
+            found = _encode_strings(strings, tokenizer, one_word, known)
+            sizes += [len(f) // 4 for f in found]
+            ids.append(np.frombuffer(b"".join(found), np.uint32))
         ids, borders = np.concatenate(ids), np.r_[0, np.cumsum(sizes, dtype=np.int64)]
         before = 0
         for t, c in zip(few, cuts):
@@ -139,12 +148,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = END_ID,
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        tokenizer, one_word = load_tokenizers(shared.value)
+        tokenizer, one_word, known = load_tokenizers(shared.value)
         if max(tokenizer.get_vocab().values(), default=0) > np.iinfo(kind).max:
             raise ValueError(f"the vocabulary needs more than {kind}")
         for batch in batches:
             row = 0
-            for ids, offsets in encode_texts(batch["text"], tokenizer, one_word):
+            for ids, offsets in encode_texts(batch["text"], tokenizer, one_word, known):
                 ids = ids.astype(kind)
                 own = [ids[a:b].tobytes() + end for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
                 yield pa.record_batch({"doc_id": batch["doc_id"].slice(row, len(own)), "ids": pa.array(own, pa.binary())})

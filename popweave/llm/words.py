@@ -7,6 +7,7 @@ instead of one Python call per text or word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -169,14 +170,22 @@ def distinct_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return coded.indices.to_numpy(), coded.dictionary
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the system. Workers live on between stages, and both
+    Arrow and the C library would otherwise keep what a large batch took."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(work):
-    """A ``mapInArrow`` function: ``work`` turns each record batch into another.
-    Workers live on between stages, so each batch's memory is handed back."""
+    """A ``mapInArrow`` function: ``work`` turns each record batch into another,
+    and its memory is handed back after each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 yield work(batch)
-                pa.default_memory_pool().release_unused()
+                hand_back_memory()
 
     return run
