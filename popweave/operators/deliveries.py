@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from popweave.operators.parsing import OK, strict_columns
-from popweave.session import broadcast_if_small
+from popweave.session import broadcast_if_small, store_rows
 
 DELIVERY = ["source_file", "ingested_at"]
 LINE_IDENTITY = ["source_file", "byte_offset", "ingested_at"]
@@ -24,10 +24,15 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Sets of two or more rows equal in all four columns, with their size."""
-    cols = ["source_file", "byte_offset", "ingested_at", "value"]
+    """Sets of two or more rows equal in all four columns, with their size.
+    Lines are counted by their place first; only the text of places that occur
+    again is compared."""
+    again = broadcast_if_small(
+        lines.groupBy(*LINE_IDENTITY).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).drop("_rows")
+    )
     return (
-        lines.groupBy(*cols)
+        lines.join(again, LINE_IDENTITY, "left_semi")
+        .groupBy(*LINE_IDENTITY, "value")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
@@ -184,13 +189,17 @@ def quarantine_resolution(lines: DataFrame) -> DataFrame:
     latest delivery has no line there. One row per rejected (file, offset,
     delivery); copies count once.
 
-    The rejected lines and the latest delivery's lines are joined on
-    (file, offset), so a hot file is spread over its offsets."""
+    Only places with a rejected line are looked up in the latest deliveries, and
+    they are joined on (file, offset), so a hot file is spread over its offsets."""
     status = strict_columns("value")["strict_status"]
-    outcomes = lines.select("source_file", "byte_offset", "ingested_at", status.alias("status")).distinct()
-    rejected = outcomes.where(F.col("status").isin("format", "number")).withColumnRenamed("status", "reason")
+    outcomes = lines.select("source_file", "byte_offset", "ingested_at", status.alias("status"))
+    rejected = store_rows(
+        outcomes.where(F.col("status").isin("format", "number")).distinct().withColumnRenamed("status", "reason"), "rejected"
+    )
+    places = broadcast_if_small(rejected.select("source_file", "byte_offset").distinct())
     latest = broadcast_if_small(lines.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at")))
-    now = outcomes.join(latest, ["source_file", "ingested_at"], "left_semi").select(
+    current = outcomes.join(latest, ["source_file", "ingested_at"], "left_semi")
+    now = current.join(places, ["source_file", "byte_offset"], "left_semi").distinct().select(
         "source_file",
         "byte_offset",
         F.col("ingested_at").alias("latest_ingested_at"),

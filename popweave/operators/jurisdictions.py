@@ -106,6 +106,16 @@ def resolve_states(records: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     )
 
 
+def with_listed_states(records: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """The records whose state names a jurisdiction in any way that
+    ``resolve_states`` knows, with the listed name as their state."""
+    resolved = resolve_states(records, jurisdictions).where(F.col("jurisdiction").isNotNull())
+    names = broadcast_if_small(resolved.select("state", "jurisdiction"))
+    return records.join(names, "state").select(
+        *[F.col("jurisdiction").alias(c) if c == "state" else F.col(c) for c in records.columns]
+    )
+
+
 def population_by_jurisdiction(latest: DataFrame, jurisdictions: DataFrame) -> DataFrame:
     """Per listed jurisdiction and census year: the number of localities with
     a known population and their total population, from the latest version

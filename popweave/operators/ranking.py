@@ -12,11 +12,9 @@ Scale notes. A window partitioned only by the group key sends a whole group to
 one task, which is a problem when one key holds a third of the rows. The
 operators therefore reduce before they shuffle: the ``row_number() <= N``
 filter is planned as a ``WindowGroupLimit`` on both sides of the exchange, so
-each task ships at most N rows per key. The dense-rank filter finds the kept
-values with one partial aggregate per rank (the largest value below the
-previous rank's), which ships one row per key per task however many rows or
-ties the key has, and then filters the rows with a semi-join against that
-small table, so the rows themselves are never shuffled. Full dense ranks
+each task ships at most N rows per key. The dense-rank filter does the same over
+the distinct (group, value) pairs and then filters the rows with a semi-join
+against the kept pairs, so the rows themselves are never shuffled. Full dense ranks
 rank the distinct (group, value) pairs and join the ranks back.
 """
 
@@ -70,51 +68,16 @@ def dense_rank_per_group(df: DataFrame, group: str = "state", measure: str = "po
     return df.join(ranked, cond, "inner").select(df["*"], ranked[rank])
 
 
-# Up to this many ranks, the kept values are found with one aggregate per
-# rank; above it, with a dense-rank filter limited in every task.
-MAX_VALUE_PASSES = 4
-
-
 def top_values_per_group(df: DataFrame, k: int, group: str = "state", measure: str = "population") -> DataFrame:
     """The K largest distinct values of each group (null counts as the
     smallest value), one row per (group, value).
 
-    For small K each rank is one aggregate: the largest value per group below
-    the previous rank's value. Every pass is a partial aggregate that ships
-    one row per group per task, whatever the number of rows, distinct values
-    or ties in a group, at the cost of reading the input once per rank. For
-    large K a dense-rank filter is limited in every task before the shuffle,
-    which ships each task's K largest values per group with their ties."""
+    Rows are reduced to distinct pairs first, so ties never meet in one task;
+    of these, every task then ships at most K per group."""
     _check_n(k, "K")
-    pairs = df.select(group, measure)
-    if k > MAX_VALUE_PASSES:
-        w = Window.partitionBy(group).orderBy(F.col(measure).desc_nulls_last())
-        ranked = pairs.withColumn("_rank", F.dense_rank().over(w))
-        return ranked.where(F.col("_rank") <= k).select(group, measure).distinct()
-    present = pairs.where(F.col(measure).isNotNull())
-    found = None
-    below = present
-    for _ in range(k):
-        level = broadcast_if_small(
-            below.groupBy(group).agg(F.max(measure).alias("_bound")).withColumnRenamed(group, "_group")
-        )
-        values = level.select(F.col("_group").alias(group), F.col("_bound").alias(measure))
-        found = values if found is None else found.unionByName(values)
-        below = (
-            present.join(level, F.col(group).eqNullSafe(F.col("_group")), "inner")
-            .where(F.col(measure) < F.col("_bound"))
-            .select(group, measure)
-        )
-    # Null ranks after every value, so a group keeps it when it has fewer
-    # than K values.
-    counts = found.groupBy(group).agg(F.count(F.lit(1)).alias("_values")).withColumnRenamed(group, "_group")
-    with_null = pairs.where(F.col(measure).isNull()).select(group).distinct()
-    nulls = (
-        with_null.join(counts, F.col(group).eqNullSafe(F.col("_group")), "left")
-        .where(F.col("_values").isNull() | (F.col("_values") < k))
-        .select(group, F.lit(None).cast(df.schema[measure].dataType).alias(measure))
-    )
-    return found.unionByName(nulls)
+    w = Window.partitionBy(group).orderBy(F.col(measure).desc_nulls_last())
+    numbered = df.select(group, measure).distinct().withColumn("_nth", F.row_number().over(w))
+    return numbered.where(F.col("_nth") <= k).drop("_nth")
 
 
 def top_ranks_per_group(df: DataFrame, k: int = 2, group: str = "state", measure: str = "population") -> DataFrame:

@@ -136,9 +136,11 @@ def write_text(spark: SparkSession, tables_dir: str, output_path: str | None = N
 
 def population_by_jurisdiction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Localities and total population per listed jurisdiction and census
-    year, from the latest version of each loaded record."""
-    latest = D.latest_records(locality_records(spark, tables_dir))
-    return J.population_by_jurisdiction(latest, jurisdictions(spark, tables_dir))
+    year, from the latest version of each loaded record, however its state is
+    spelled."""
+    listed = jurisdictions(spark, tables_dir)
+    latest = D.latest_records(J.with_listed_states(locality_records(spark, tables_dir), listed))
+    return J.population_by_jurisdiction(latest, listed)
 
 
 def population_change(spark: SparkSession, tables_dir: str) -> DataFrame:

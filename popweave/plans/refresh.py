@@ -1,18 +1,16 @@
-"""Keeping a stored per-state top-N table current, one day of deliveries at a time.
-
-The stored table is written as one version per calendar day (UTC) of
-``ingested_at``: ``<store>/version=YYYY-MM-DD``. A refresh finds the newest
-stored day and takes the lines of the days after it. Each pending day is
-reduced to its own top N per state in one job (a window limited to N rows per
-(day, state), so only N rows per key leave each task). Then, per state, the
-stored top N and the day lists are merged in day order, giving the table as it
-stands after each day; every day's version is written by one job. The group of
-a state holds at most N rows per pending day, however many lines the state
-has. A refresh that fails commits no version and is redone whole by the next
-run; a day that has a version is never merged again.
-
-Days must be complete when they are refreshed: lines that land later for an
-already stored day are not merged.
+"""Keeping a stored per-state top-N table current by merging new deliveries.
+
+The store remembers every delivery it has merged, a (``source_file``,
+``ingested_at``) pair. A refresh takes all others, however late they landed, in
+batches of one calendar day (UTC) of ``ingested_at``. Each batch is reduced to its
+own top N per state in one job (a window limited to N rows per (day, state), so
+only N rows per key leave each task). Then, per state, the stored top N and the day
+lists are merged in day order, giving the table as it stands after each day. The
+group of a state holds at most N rows per day, however many lines the state has.
+
+The versions after each day and the merged deliveries count once they are
+committed, together and last, so a refresh that fails changes nothing and no
+delivery is merged twice.
 """
 
 from __future__ import annotations
@@ -23,11 +21,23 @@ from pyspark.sql import functions as F
 
 from popweave.operators import parsing as P
 from popweave.operators import ranking as R
-from popweave.session import fresh_work_dir, materialize
-from popweave.sources.sinks import VERSION_COLUMN, latest_version, read_latest_version
+from popweave.operators.deliveries import DELIVERY
+from popweave.session import broadcast_if_small, fresh_work_dir
+from popweave.sources.sinks import (
+    COMMITS,
+    VERSION_COLUMN,
+    commit_versions,
+    new_version_name,
+    read_if_exists,
+    read_latest_version,
+)
 from popweave.sources.tables import census_lines
 
 STORE_SCHEMA = "state string, pos int, locality string, population bigint"
+# Folder of the store that lists the merged deliveries, with the version that
+# commits them.
+MERGED = "merged"
+MERGED_SCHEMA = f"source_file string, ingested_at timestamp, {VERSION_COLUMN} string"
 
 
 def ingest_day(ts: str = "ingested_at"):
@@ -35,12 +45,10 @@ def ingest_day(ts: str = "ingested_at"):
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
-def daily_top_n(lines: DataFrame, n: int, after_day: str | None = None) -> DataFrame:
-    """Per pending day and state, the day's own top N gated records."""
+def daily_top_n(lines: DataFrame, n: int) -> DataFrame:
+    """Per day and state, the day's own top N gated records."""
     cols = P.gated_columns()
     dated = lines.select(ingest_day().alias("_day"), *[c.alias(k) for k, c in cols.items()]).where("gated_kept")
-    if after_day is not None:
-        dated = dated.where(F.col("_day") > F.lit(after_day).cast("date"))
     return R.top_n_rows(dated.drop("gated_kept"), n, ["_day", "state"], R.line_order())
 
 
@@ -77,25 +85,47 @@ def _running_top_n(days: list[str], n: int):
     return per_state
 
 
+def new_deliveries(lines: DataFrame, store_dir: str) -> DataFrame:
+    """The deliveries that no committed refresh has merged. Reads two columns."""
+    landed = lines.select(*DELIVERY).where(F.col("ingested_at").isNotNull()).distinct()
+    merged = read_if_exists(lines.sparkSession, f"{store_dir}/{MERGED}", MERGED_SCHEMA)
+    commits = read_if_exists(lines.sparkSession, f"{store_dir}/{COMMITS}", f"{VERSION_COLUMN} string")
+    if merged is None or commits is None:
+        return landed
+    return landed.join(merged.join(commits, VERSION_COLUMN, "left_semi"), DELIVERY, "left_anti")
+
+
+def lines_of(lines: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The lines of some deliveries. The span of their load times reaches the
+    scan, so files of other times are skipped."""
+    first, last = fresh.agg(F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))).first()
+    loaded = F.col("ingested_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    return lines.where(loaded).join(fresh, DELIVERY, "left_semi")
+
+
 def refresh_top_n(lines: DataFrame, store_dir: str, n: int = 5) -> list[str]:
-    """Merge every day newer than the store's newest version into the store;
-    returns the days merged, in order."""
+    """Merge every delivery that the store has not merged yet; returns the days
+    of these deliveries, in order."""
     spark = lines.sparkSession
     store_dir = store_dir.rstrip("/")
-    committed = latest_version(spark, store_dir)
-    pending = materialize(daily_top_n(lines, n, committed))
-    days = [str(r[0]) for r in pending.select("_day").distinct().orderBy("_day").collect()]
+    fresh = broadcast_if_small(new_deliveries(lines, store_dir))
+    days = [str(r[0]) for r in fresh.select(ingest_day().alias("_day")).distinct().orderBy("_day").collect()]
     if not days:
         return []
+    pending = daily_top_n(lines_of(lines, fresh), n).select(F.col("_day").cast("string").alias("_day"), *P.RECORD_COLUMNS)
     stored = read_latest_version(spark, store_dir, STORE_SCHEMA).select(
         F.lit(None).cast("string").alias("_day"), *P.RECORD_COLUMNS
     )
-    fresh = pending.select(F.col("_day").cast("string").alias("_day"), *P.RECORD_COLUMNS)
-    versions = stored.unionByName(fresh).groupBy("state").applyInPandas(
+    running = stored.unionByName(pending).groupBy("state").applyInPandas(
         _running_top_n(days, n), f"{VERSION_COLUMN} string, {STORE_SCHEMA}"
     )
-    versions.write.mode("append").partitionBy(VERSION_COLUMN).parquet(store_dir)
-    pending.unpersist()
+    run = new_version_name()
+    versions = [f"{run}-{day}" for day in days]
+    running.withColumn(VERSION_COLUMN, F.concat(F.lit(f"{run}-"), VERSION_COLUMN)).write.mode("append").partitionBy(
+        VERSION_COLUMN
+    ).parquet(store_dir)
+    fresh.withColumn(VERSION_COLUMN, F.lit(versions[-1])).write.mode("append").parquet(f"{store_dir}/{MERGED}")
+    commit_versions(spark, store_dir, versions)
     return days
 
 

@@ -10,11 +10,14 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_CSV_SCHEMA = "state string, locality string, population bigint"
 VERSION_COLUMN = "version"
+# Folder beside the versions that names the complete ones.
+COMMITS = "commits"
 
 
 def write_single_csv(df: DataFrame, path: str, order: Sequence[Column] | None = None) -> None:
@@ -78,29 +81,42 @@ def new_version_name() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where there is no such folder. Any
+    other failure to read is raised, so it is never taken for an empty table."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def commit_versions(spark: SparkSession, table_dir: str, versions: Sequence[str]) -> None:
+    """Mark versions as complete, all at once, with one small file."""
+    names = F.explode(F.array(*[F.lit(v) for v in versions])).alias(VERSION_COLUMN)
+    spark.range(0, 1, numPartitions=1).select(names).write.mode("append").parquet(f"{table_dir.rstrip('/')}/{COMMITS}")
+
+
 def write_version(df: DataFrame, table_dir: str, version: str | None = None) -> str:
-    """Publish ``df`` as a new version of the table at ``table_dir``. Older
-    versions stay untouched; readers pick the newest complete version, so a
-    rerun replaces the table's contents without deleting anything."""
+    """Publish ``df`` as a new version of the table at ``table_dir``. It counts
+    once it is committed, after all of its files are written; readers pick the
+    newest committed version, so a rerun replaces the table's contents without
+    deleting anything."""
     version = version or new_version_name()
     df.write.parquet(f"{table_dir.rstrip('/')}/{VERSION_COLUMN}={version}")
+    commit_versions(df.sparkSession, table_dir, [version])
     return version
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Name of the newest version folder that holds committed data files."""
-    try:
-        files = spark.read.parquet(table_dir).inputFiles()
-    except Exception:
-        return None
-    marker = f"/{VERSION_COLUMN}="
-    versions = {f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f}
-    return max(versions) if versions else None
+    """Name of the newest committed version, or None before the first one."""
+    commits = read_if_exists(spark, f"{table_dir.rstrip('/')}/{COMMITS}", f"{VERSION_COLUMN} string")
+    return None if commits is None else commits.agg(F.max(VERSION_COLUMN)).first()[0]
 
 
 def read_latest_version(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The rows of the newest version of a versioned table."""
     version = latest_version(spark, table_dir)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/{VERSION_COLUMN}={version}")
+    rows = None if version is None else read_if_exists(spark, f"{table_dir.rstrip('/')}/{VERSION_COLUMN}={version}", schema)
+    return spark.createDataFrame([], schema) if rows is None else rows

@@ -6,32 +6,33 @@ losing or repeating output:
 
 * stateless jobs (ingest, threshold rows) append to Spark's file sink, whose
   commit log makes each micro-batch's files visible exactly once;
-* streaming aggregates (counters, per-file outcomes, de-duplication, lines per
-  batch date) keep their state in the checkpoint's state store;
-* stores that are merged batch by batch (top N per state, top ranks per
-  state) are written as one version per micro-batch id from ``foreachBatch``:
-  batch k reads version k-1 and writes version k, so replaying a batch after a
-  failure rewrites the same version and never merges a batch twice; the state
-  held is bounded by the store itself (N rows per state for the top N).
-
-``run_until_caught_up`` processes everything that has landed and stops, which
-is how a scheduled job or a backfill uses these streams; the same queries run
-continuously with any other trigger.
+* running counters and lines per batch date keep their state in the checkpoint's
+  state store;
+* distinct lines are compared with the lines already written for the same
+  deliveries, however late a delivery arrives;
+* per-state and per-file tables are merged batch by batch into buckets
+  (``stores``), of which a batch rewrites only those it has rows for.
+
+Each job takes a ``trigger``, the arguments of Spark's own, such as
+``{"processingTime": "1 minute"}``, and returns the running query. Without one it
+processes everything that has landed and stops, as a scheduled job or a backfill
+does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from popweave.operators import parsing as P
 from popweave.operators import ranking as R
 from popweave.operators import relational as Q
-from popweave.operators.deliveries import batch_date
+from popweave.operators.deliveries import LINE_IDENTITY, batch_date
+from popweave.session import broadcast_if_small, store_rows
+from popweave.sources.sinks import read_if_exists
 from popweave.sources.tables import CENSUS_LINES_SCHEMA
+from popweave.streaming.stores import merge_into_store, read_store
 
 INGEST_SCHEMA = "source_file string, byte_offset bigint, line string"
 THRESHOLD_SCHEMA = "source_file string, byte_offset bigint, state string, locality string, population bigint"
@@ -52,8 +53,10 @@ UPSERT_SCHEMA = (
 )
 DAY_COUNTS_SCHEMA = "batch_date date, lines bigint"
 
+TOP_RANKS_STORE_SCHEMA = f"{TOP_RANKS_SCHEMA}, copies bigint"
 BATCH = "batch"
-VERSION = "version"
+# Copies that one step writes out when counted rows are repeated.
+COPIES_AT_ONCE = 1_000_000
 
 
 def landed_lines(
@@ -71,76 +74,66 @@ def landed_lines(
     return reader.parquet(landing_dir)
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint_dir: str, path: str | None = None) -> None:
-    """Start the query, process everything available, and wait for it to end."""
-    writer = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
+def run_stream(
+    writer: DataStreamWriter, checkpoint_dir: str, path: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start the query. Without a trigger, process everything available and wait
+    for it to end."""
+    writer = writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or {"availableNow": True}))
     query = writer.start(path) if path else writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
-
-
-def _version_path(store_dir: str, batch_id: int) -> str:
-    return f"{store_dir.rstrip('/')}/{VERSION}={batch_id:012d}"
-
-
-def read_store(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:
-    """The newest version of a store written batch by batch."""
-    from popweave.sources.sinks import latest_version
-
-    newest = latest_version(spark, store_dir)
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{store_dir.rstrip('/')}/{VERSION}={newest}")
-
-
-def _merge_into_store(store_dir: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]):
-    """A ``foreachBatch`` function: version ``batch_id`` of the store is
-    ``merge(version batch_id - 1, batch)``. The new version is written under
-    its own batch id, so a replayed batch rewrites that version only."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id > 0:
-            previous = spark.read.schema(schema).parquet(_version_path(store_dir, batch_id - 1))
-        else:
-            previous = spark.createDataFrame([], schema)
-        merged = merge(previous, batch)
-        merged.write.mode("overwrite").parquet(_version_path(store_dir, batch_id))
-
-    return apply
+    if trigger is None:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return query
 
 
 # --- stateless jobs ----------------------------------------------------------
 
 
-def stream_ingest_audit(lines: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+def stream_ingest_audit(lines: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Strict ingest as lines land: each valid record is appended once to
     ``output_dir`` as ``source_file, byte_offset, line``."""
     classified = P.classify_strict(lines, keep=["source_file", "byte_offset"])
     records = classified.where(F.col("strict_status") == P.OK).select(
         "source_file", "byte_offset", P.format_plain().alias("line")
     )
-    run_until_caught_up(records.writeStream.format("parquet").outputMode("append"), checkpoint_dir, output_dir)
+    return run_stream(records.writeStream.format("parquet").outputMode("append"), checkpoint_dir, output_dir, trigger)
 
 
-def stream_threshold_rows(lines: DataFrame, output_dir: str, checkpoint_dir: str, bound: int = Q.DEFAULT_BOUND) -> None:
+def stream_threshold_rows(lines: DataFrame, output_dir: str, checkpoint_dir: str, bound: int = Q.DEFAULT_BOUND, trigger: dict | None = None) -> StreamingQuery:
     """Lenient records above ``bound``, appended once in the batch that brings them."""
     records = Q.filter_threshold(P.parse_lenient(lines), bound)
-    run_until_caught_up(records.writeStream.format("parquet").outputMode("append"), checkpoint_dir, output_dir)
+    return run_stream(records.writeStream.format("parquet").outputMode("append"), checkpoint_dir, output_dir, trigger)
 
 
 # --- streaming aggregates ----------------------------------------------------
 
 
-def stream_distinct_lines(lines: DataFrame, output_dir: str, checkpoint_dir: str, delay: str = "1 day") -> None:
+def _write_unseen_lines(output_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = store_rows(batch.select(*LINE_IDENTITY, "value").distinct(), "batch")
+        written = read_if_exists(batch.sparkSession, output_dir, f"{DISTINCT_SCHEMA}, {BATCH} bigint")
+        if written is not None:
+            first, last = lines.agg(F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))).first()
+            span = [F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last)]
+            seen = written.where((F.col(BATCH) < batch_id) & F.col("ingested_at").between(*span))
+            lines = lines.join(seen.select(*LINE_IDENTITY), LINE_IDENTITY, "left_anti")
+        _write_batch(output_dir)(lines, batch_id)
+
+    return write
+
+
+def stream_distinct_lines(lines: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Pass each landed line once, dropping copies written twice within one
-    delivery. Copies share ``ingested_at``, so a watermark on it lets the
-    state of a delivery be dropped once later deliveries have moved past it
-    by ``delay``."""
-    keys = ["source_file", "byte_offset", "ingested_at"]
-    distinct = lines.withWatermark("ingested_at", delay).dropDuplicates(keys).select(*keys, "value")
-    run_until_caught_up(distinct.writeStream.format("parquet").outputMode("append"), checkpoint_dir, output_dir)
+    delivery. Copies share their load time, so a batch is compared only with
+    written lines of the load times that it holds."""
+    return run_stream(lines.writeStream.foreachBatch(_write_unseen_lines(output_dir)), checkpoint_dir, trigger=trigger)
+
+
+def read_distinct_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines passed so far."""
+    return spark.read.schema(f"{DISTINCT_SCHEMA}, {BATCH} bigint").parquet(output_dir).drop(BATCH)
 
 
 def _write_batch(output_dir: str):
@@ -150,12 +143,12 @@ def _write_batch(output_dir: str):
     return write
 
 
-def stream_parse_metrics(lines: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+def stream_parse_metrics(lines: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Running strict-parse counters; each batch writes the current counters
     under its batch id (the counters live in the checkpoint's state store)."""
     counters = lines.select(P.strict_columns()["strict_status"].alias("strict_status")).agg(*P.metric_columns())
     writer = counters.writeStream.outputMode("complete").foreachBatch(_write_batch(output_dir))
-    run_until_caught_up(writer, checkpoint_dir)
+    return run_stream(writer, checkpoint_dir, trigger=trigger)
 
 
 def read_parse_metrics(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -165,120 +158,117 @@ def read_parse_metrics(spark: SparkSession, output_dir: str) -> DataFrame:
     return stored.where(F.col(BATCH) == newest).drop(BATCH)
 
 
-def stream_rejects_by_file(lines: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
-    """Running strict-parse outcome counts per file; each batch writes only
-    the files whose counts changed, under its batch id."""
-    counts = P.rejects_by_file(lines)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_write_batch(output_dir))
-    run_until_caught_up(writer, checkpoint_dir)
-
-
-def read_rejects_by_file(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current counts per file: each file's row from the newest batch that
-    updated it."""
-    stored = spark.read.schema(f"{FILE_COUNTS_SCHEMA}, {BATCH} string").parquet(output_dir)
-    value_cols = [c for c in stored.columns if c not in ("source_file", BATCH)]
-    latest = stored.groupBy("source_file").agg(F.max_by(F.struct(*value_cols), F.col(BATCH)).alias("_row"))
-    return latest.select("source_file", *[F.col(f"_row.{c}").alias(c) for c in value_cols])
-
-
-def stream_lines_per_batch_day(lines: DataFrame, output_dir: str, checkpoint_dir: str, allowance: str = "3 days") -> None:
+def stream_lines_per_batch_day(lines: DataFrame, output_dir: str, checkpoint_dir: str, allowance: str = "3 days", trigger: dict | None = None) -> StreamingQuery:
     """Lines per batch date named in the file path. A date is closed, and its
     count appended once, when the newest batch date seen is more than
     ``allowance`` past it; lines of a closed date that arrive later are
     dropped."""
-    dated = lines.select(batch_date().cast("timestamp").alias("_date_ts")).where(F.col("_date_ts").isNotNull())
+    # Midnight UTC, as windows of a day start there in every session time zone.
+    midnight = F.timestamp_seconds(F.unix_date(batch_date()) * F.lit(86400).cast("bigint"))
+    dated = lines.select(midnight.alias("_date_ts")).where(F.col("_date_ts").isNotNull())
     counts = (
         dated.withWatermark("_date_ts", allowance)
         .groupBy(F.window("_date_ts", "1 day"))
         .agg(F.count(F.lit(1)).alias("lines"))
-        .select(F.to_date(F.col("window.start")).alias("batch_date"), "lines")
+        .select(F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86400).cast("int")).alias("batch_date"), "lines")
     )
-    run_until_caught_up(counts.writeStream.format("parquet").outputMode("append"), checkpoint_dir, output_dir)
+    return run_stream(counts.writeStream.format("parquet").outputMode("append"), checkpoint_dir, output_dir, trigger)
 
 
 # --- stores merged batch by batch ---------------------------------------------
 
 
-def _top_n_merge(n: int):
+def stream_rejects_by_file(lines: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep strict-parse outcome counts per file current: each batch adds its
+    counts to the stored ones."""
+
+    def add(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        counts = [c for c in batch.columns if c != "source_file"]
+        return stored.unionByName(batch).groupBy("source_file").agg(*[F.sum(c).alias(c) for c in counts])
+
+    merge = merge_into_store(store_dir, FILE_COUNTS_SCHEMA, "source_file", P.rejects_by_file, add)
+    return run_stream(lines.writeStream.foreachBatch(merge), checkpoint_dir, trigger=trigger)
+
+
+def read_rejects_by_file(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Current counts per file."""
+    return read_store(spark, store_dir, FILE_COUNTS_SCHEMA)
+
+
+def top_n_merge(store_dir: str, n: int):
+    """The ``foreachBatch`` function of ``stream_top_n_per_state``."""
+
+    def fresh(batch: DataFrame) -> DataFrame:
+        return R.top_n_rows(P.parse_gated(batch).select(*P.RECORD_COLUMNS), n, "state", R.line_order())
+
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        records = P.parse_gated(batch).select(*P.RECORD_COLUMNS)
-        fresh = R.top_n_rows(records, n, "state", R.line_order())
-        merged = R.merge_top_n_rows(stored, fresh.drop("pos"), n, "state", R.line_order())
+        merged = R.merge_top_n_rows(stored, batch, n, "state", R.line_order())
         return merged.select("state", F.col("pos").cast("int").alias("pos"), "locality", "population")
 
-    return merge
+    return merge_into_store(store_dir, TOP_N_SCHEMA, "state", fresh, merge)
 
 
-def stream_top_n_per_state(lines: DataFrame, store_dir: str, checkpoint_dir: str, n: int = 5) -> None:
+def stream_top_n_per_state(lines: DataFrame, store_dir: str, checkpoint_dir: str, n: int = 5, trigger: dict | None = None) -> StreamingQuery:
     """Keep each state's N most populous gated records current: every batch
     is reduced to its own top N per state and merged with the stored top N.
     The store never holds more than N rows per state."""
     if not isinstance(n, int) or n < 1:
         raise ValueError(f"N must be a positive integer, got {n!r}")
-    writer = lines.writeStream.foreachBatch(_merge_into_store(store_dir, TOP_N_SCHEMA, _top_n_merge(n)))
-    run_until_caught_up(writer, checkpoint_dir)
+    return run_stream(lines.writeStream.foreachBatch(top_n_merge(store_dir, n)), checkpoint_dir, trigger=trigger)
+
+
+def stream_top_ranks_per_group(lines: DataFrame, store_dir: str, checkpoint_dir: str, k: int = 2, trigger: dict | None = None) -> StreamingQuery:
+    """Keep, per state, every row holding one of the K largest distinct
+    populations seen so far. Equal rows are stored once with their number. A row
+    that falls out can never come back, so the store only needs the rows kept so
+    far."""
 
+    def fresh(batch: DataFrame) -> DataFrame:
+        return P.parse_lenient(batch).groupBy(*P.RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
-def _top_ranks_merge(k: int):
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        records = P.parse_lenient(batch).select(*P.RECORD_COLUMNS)
-        return R.top_ranks_per_group(stored.unionByName(records), k)
+        counted = stored.unionByName(batch).groupBy(*P.RECORD_COLUMNS).agg(F.sum("copies").alias("copies"))
+        return R.top_ranks_per_group(counted, k)
 
-    return merge
+    merge_batch = merge_into_store(store_dir, TOP_RANKS_STORE_SCHEMA, "state", fresh, merge)
+    return run_stream(lines.writeStream.foreachBatch(merge_batch), checkpoint_dir, trigger=trigger)
 
 
-def stream_top_ranks_per_group(lines: DataFrame, store_dir: str, checkpoint_dir: str, k: int = 2) -> None:
-    """Keep, per state, every row holding one of the K largest distinct
-    populations seen so far; each batch replaces the rows of the states whose
-    ranks it changes. A row that falls out can never come back, so the store
-    only needs the rows kept so far."""
-    writer = lines.writeStream.foreachBatch(_merge_into_store(store_dir, TOP_RANKS_SCHEMA, _top_ranks_merge(k)))
-    run_until_caught_up(writer, checkpoint_dir)
-
-
-def _upsert_log(log_dir: str):
-    """Per batch: the strict records of every delivery in the batch (copies
-    once) and the list of deliveries, both written under the batch id."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        cols = P.strict_columns()
-        parsed = batch.select(
-            "source_file", "byte_offset", "ingested_at", *[c.alias(n) for n, c in cols.items()]
-        )
-        records = (
-            parsed.where(F.col("strict_status") == P.OK)
-            .select("source_file", "byte_offset", "state", "locality", "population", "ingested_at")
-            .distinct()
-        )
-        records.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/records/{BATCH}={batch_id:012d}")
-        batch.select("source_file", "ingested_at").distinct().write.mode("overwrite").parquet(
-            f"{log_dir.rstrip('/')}/deliveries/{BATCH}={batch_id:012d}"
-        )
-
-    return apply
-
-
-def stream_latest_delivery_upsert(lines: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
-    """Upsert strict records keyed by (source_file, byte_offset), merge on
-    read: each batch appends its deliveries and their records under its batch
-    id, and ``read_upsert_table`` resolves every file to its newest delivery.
-    A delivery older than the stored one never wins, a newer one replaces all
-    of the file's earlier records (offsets it lacks or rejects disappear), and
-    replaying a batch rewrites only that batch's part of the log."""
-    writer = lines.writeStream.foreachBatch(_upsert_log(table_dir))
-    run_until_caught_up(writer, checkpoint_dir)
+def read_top_ranks(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The rows kept, each as often as it was landed."""
+    stored = read_store(spark, store_dir, TOP_RANKS_STORE_SCHEMA)
+    steps = F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1, F.lit(COPIES_AT_ONCE).cast("bigint"))
+    some = stored.withColumn("_first", F.explode(steps))
+    here = F.least(F.col("copies") - F.col("_first"), F.lit(COPIES_AT_ONCE)).cast("int")
+    return some.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), here))).select(*P.RECORD_COLUMNS)
+
+
+def _upsert_rows(batch: DataFrame) -> DataFrame:
+    """Each strict record once. The other lines of a delivery leave one row
+    without an offset, so a delivery is known even if it has no record."""
+    cols = P.strict_columns()
+    parsed = batch.select("source_file", "byte_offset", "ingested_at", *[c.alias(n) for n, c in cols.items()])
+    of_record = lambda c: F.when(F.col("strict_status") == P.OK, F.col(c)).alias(c)
+    return parsed.select(
+        "source_file", *[of_record(c) for c in ("byte_offset", "state", "locality", "population")], "ingested_at"
+    ).distinct()
+
+
+def _newest_deliveries(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    rows = stored.unionByName(batch)
+    newest = broadcast_if_small(rows.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at")))
+    return rows.join(newest, ["source_file", "ingested_at"], "left_semi").distinct()
+
+
+def stream_latest_delivery_upsert(lines: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Upsert strict records keyed by (source_file, byte_offset). A newer
+    delivery replaces all of the file's earlier records (offsets it lacks or
+    rejects disappear), an older one changes nothing, and a batch rewrites only
+    the buckets of its own files."""
+    merge = merge_into_store(table_dir, UPSERT_SCHEMA, "source_file", _upsert_rows, _newest_deliveries)
+    return run_stream(lines.writeStream.foreachBatch(merge), checkpoint_dir, trigger=trigger)
 
 
 def read_upsert_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The upserted table: the records of each file's newest delivery."""
-    from popweave.session import broadcast_if_small
-
-    root = table_dir.rstrip("/")
-    deliveries = spark.read.schema(f"source_file string, ingested_at timestamp, {BATCH} string").parquet(
-        f"{root}/deliveries"
-    )
-    newest = broadcast_if_small(deliveries.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at")))
-    records = spark.read.schema(f"{UPSERT_SCHEMA}, {BATCH} string").parquet(f"{root}/records")
-    current = records.join(newest, ["source_file", "ingested_at"], "left_semi")
-    return current.select("source_file", "byte_offset", "state", "locality", "population", "ingested_at").distinct()
+    return read_store(spark, table_dir, UPSERT_SCHEMA).where(F.col("byte_offset").isNotNull())

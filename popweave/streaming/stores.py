@@ -1,0 +1,79 @@
+"""Tables that a stream merges into, kept in buckets.
+
+Rows are dealt to buckets by a hash of their key. A micro-batch rewrites only the
+buckets that it has rows for, each in a new folder, and then commits them with one
+small file that says which folder holds each of them. So a batch that fails leaves
+the table as it was, one that is replayed after its commit changes nothing, and
+readers never see half a batch. A store belongs to one checkpoint, whose batch
+numbers it follows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from popweave.session import store_rows
+from popweave.sources.sinks import COMMITS, VERSION_COLUMN, new_version_name, read_if_exists, write_partitioned
+
+BUCKETS = 16
+BUCKET = "bucket"
+COMMIT_SCHEMA = f"batch_id bigint, {BUCKET} int, {VERSION_COLUMN} string"
+
+
+def _newest_buckets(spark: SparkSession, store_dir: str) -> tuple[int, dict[int, str]]:
+    """The last batch merged (-1 for none), and the folder of each bucket."""
+    commits = read_if_exists(spark, f"{store_dir}/{COMMITS}", COMMIT_SCHEMA)
+    if commits is None:
+        return -1, {}
+    rows = commits.groupBy(BUCKET).agg(F.max("batch_id"), F.max_by(VERSION_COLUMN, "batch_id")).collect()
+    return max((r[1] for r in rows), default=-1), {r[0]: r[2] for r in rows}
+
+
+def _read_buckets(spark: SparkSession, store_dir: str, schema: str, versions: dict[int, str]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], schema)
+    folders = [f"{store_dir}/{VERSION_COLUMN}={v}" for v in sorted(set(versions.values()))]
+    rows = spark.read.schema(f"{schema}, {VERSION_COLUMN} string, {BUCKET} int").option("basePath", store_dir).parquet(*folders)
+    newest = F.create_map(*[F.lit(x) for pair in versions.items() for x in pair])
+    return rows.where(F.col(VERSION_COLUMN) == newest[F.col(BUCKET)]).drop(VERSION_COLUMN, BUCKET)
+
+
+def read_store(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:
+    """The rows of a store as of its last committed batch."""
+    store_dir = store_dir.rstrip("/")
+    return _read_buckets(spark, store_dir, schema, _newest_buckets(spark, store_dir)[1])
+
+
+def merge_into_store(
+    store_dir: str,
+    schema: str,
+    key: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    buckets: int = BUCKETS,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function. ``prepare`` turns a batch into rows of the
+    store; ``merge(stored, prepared)`` gives the new rows of the buckets that the
+    batch touches."""
+    store_dir = store_dir.rstrip("/")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        merged, versions = _newest_buckets(spark, store_dir)
+        if batch_id <= merged:
+            return
+        fresh = store_rows(prepare(batch), "batch")
+        bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        touched = [r[0] for r in fresh.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        stored = _read_buckets(spark, store_dir, schema, {b: v for b, v in versions.items() if b in touched})
+        version = new_version_name()
+        write_partitioned(merge(stored, fresh).withColumn(BUCKET, bucket), f"{store_dir}/{VERSION_COLUMN}={version}", BUCKET)
+        commit = spark.createDataFrame([(batch_id, b, version) for b in touched], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(f"{store_dir}/{COMMITS}")
+
+    return apply

@@ -126,20 +126,13 @@ def test_top_n_limits_rows_before_the_shuffle(ties):
     assert "Python" not in plan
 
 
-def test_top_ranks_find_values_with_partial_aggregates(ties):
-    plan = _plan(R.top_values_per_group(ties, 2))
-    assert "Window" not in plan
-    assert "partial_max" in plan
-    assert "Python" not in plan
-
-
-def test_many_ranks_limit_values_in_every_task_before_the_shuffle(spark):
+@pytest.mark.parametrize("k", [2, 10])
+def test_ranks_limit_distinct_values_in_every_task_before_the_shuffle(spark, k):
     rows = _random_records(12)
     df = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    k = R.MAX_VALUE_PASSES + 1
     plan = _plan(R.top_values_per_group(df, k))
-    partial = plan.split("Exchange hashpartitioning")[1]
-    assert "dense_rank" in partial and "Partial" in partial.split("WindowGroupLimit")[1].split("\n")[0]
+    assert plan.count("WindowGroupLimit") == 2 and plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("HashAggregate") == 2 and "Python" not in plan
     by_state = {}
     for r in rows:
         by_state.setdefault(r[1], set()).add(r[3])
@@ -148,11 +141,7 @@ def test_many_ranks_limit_values_in_every_task_before_the_shuffle(spark):
         for v in sorted(values, key=lambda v: (v is None, -(v or 0)))[:k]:
             want.add((state, v))
     got = {(r["state"], r["population"]) for r in R.top_values_per_group(df, k).collect()}
-    small = {(r["state"], r["population"]) for r in R.top_values_per_group(df, 2).collect()}
     assert got == want
-    assert small == {
-        (state, v) for state, values in by_state.items() for v in sorted(values, key=lambda v: (v is None, -(v or 0)))[:2]
-    }
 
 
 def test_numbering_matches_a_sort(spark):

@@ -194,3 +194,11 @@ def test_file_names_come_back_unchanged(spark, scratch):
         with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
             file.write("x\n")
     assert {r["file"] for r in read_text_lines(spark, folder, relative_to=folder).collect()} == names
+
+
+def test_only_committed_versions_are_read(spark, scratch):
+    assert sinks.latest_version(spark, scratch) is None
+    sinks.write_version(spark.range(3), scratch, "a")
+    # A version whose writer stopped before the commit.
+    spark.range(1).write.parquet(f"{scratch}/version=b")
+    assert sinks.read_latest_version(spark, scratch, "id bigint").count() == 3

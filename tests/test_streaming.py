@@ -96,7 +96,7 @@ def test_stream_top_ranks_matches_batch(spark, dirs):
     rows = _made_up_lines()
     _stream_in_two_runs(spark, rows, S.stream_top_ranks_per_group, landing, out, ckpt)
     batch = reports.build_top_ranks(spark.createDataFrame(rows, CENSUS_LINES_SCHEMA), 2)
-    assert _sorted(S.read_store(spark, out, S.TOP_RANKS_SCHEMA)) == _sorted(batch)
+    assert _sorted(S.read_top_ranks(spark, out)) == _sorted(batch)
 
 
 def test_stream_upsert_keeps_each_files_newest_delivery(spark, dirs):
@@ -122,7 +122,7 @@ def test_stream_distinct_lines_and_threshold_rows(spark, dirs):
     rows = _made_up_lines()
     _stream_in_two_runs(spark, rows, S.stream_distinct_lines, landing, out, ckpt)
     lines = spark.createDataFrame(rows, CENSUS_LINES_SCHEMA)
-    got = spark.read.schema(S.DISTINCT_SCHEMA).parquet(out)
+    got = S.read_distinct_lines(spark, out)
     assert _sorted(got) == _sorted(lines.select("source_file", "byte_offset", "ingested_at", "value").distinct())
     out2, ckpt2 = fresh_work_dir(spark, "out"), fresh_work_dir(spark, "checkpoint")
     S.stream_threshold_rows(S.landed_lines(spark, landing, 1), out2, ckpt2, bound=300)
@@ -140,13 +140,41 @@ def test_refresh_resumes_and_never_merges_a_day_twice(spark):
     second = refresh.refresh_top_n(lines, store, 5)
     assert second == ["2025-03-03", "2025-03-04", "2025-03-11"]
     assert refresh.refresh_top_n(lines, store, 5) == []
+    # A second load on a day that is already merged.
+    again = spark.createDataFrame([("landing/late.csv", 0, "Hot,Late,9999", DAY + dt.timedelta(hours=3))], CENSUS_LINES_SCHEMA)
+    lines = lines.unionByName(again)
+    assert refresh.refresh_top_n(lines, store, 5) == ["2025-03-01"]
     from popweave.sources.sinks import read_latest_version
 
     stored = read_latest_version(spark, store, refresh.STORE_SCHEMA)
     assert _sorted(stored) == _sorted(reports.build_top_n(lines, 5))
 
 
-def test_lines_per_batch_day_closes_dates_and_drops_late_files(spark, dirs):
+def test_distinct_lines_keep_deliveries_that_arrive_late(spark, dirs):
+    landing, out, ckpt = dirs
+    for i, days in enumerate((40, 0, 40)):
+        _land(spark, [(f"f{days}", 0, "a,b,1", DAY + dt.timedelta(days=days))], landing, f"part-{i}")
+        S.stream_distinct_lines(S.landed_lines(spark, landing, 1), out, ckpt)
+    assert [r[0] for r in S.read_distinct_lines(spark, out).orderBy("source_file").collect()] == ["f0", "f40"]
+
+
+def test_a_batch_rewrites_only_its_own_buckets(spark, dirs):
+    from popweave.streaming import stores
+
+    landing, out, ckpt = dirs
+    _land(spark, [(f"f{i}", 0, f"S,L{i},1", DAY) for i in range(40)], landing, "part-0")
+    S.stream_latest_delivery_upsert(S.landed_lines(spark, landing, 1), out, ckpt)
+    before = stores._newest_buckets(spark, out)[1]
+    _land(spark, [("f7", 0, "S,New,2", DAY + dt.timedelta(days=1))], landing, "part-1")
+    S.stream_latest_delivery_upsert(S.landed_lines(spark, landing, 1), out, ckpt)
+    after = stores._newest_buckets(spark, out)[1]
+    assert len(before) > 1 and sum(before[b] != after[b] for b in before) == 1
+    table = {r["source_file"]: r["locality"] for r in S.read_upsert_table(spark, out).collect()}
+    assert table == {f"f{i}": "New" if i == 7 else f"L{i}" for i in range(40)}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_lines_per_batch_day_closes_dates_and_drops_late_files(spark, dirs, zone):
     landing, out, ckpt = dirs
     # Made-up landed files: two files per batch date over five dates, then a
     # late file for the first date after the allowance has passed.
@@ -157,7 +185,11 @@ def test_lines_per_batch_day_closes_dates_and_drops_late_files(spark, dirs):
     for day in range(1, 6):
         _land(spark, day_rows(day, 3 + day, "a") + day_rows(day, 2, "b"), landing, f"day-{day}")
     _land(spark, day_rows(1, 4, "late"), landing, "late-1")
-    S.stream_lines_per_batch_day(S.landed_lines(spark, landing, 1), out, ckpt, allowance="2 days")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        S.stream_lines_per_batch_day(S.landed_lines(spark, landing, 1), out, ckpt, allowance="2 days")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = dict(spark.read.schema(S.DAY_COUNTS_SCHEMA).parquet(out).collect())
     closed = {dt.date(2025, 5, d): 5 + d for d in (1, 2)}
     assert got == closed
@@ -169,7 +201,7 @@ def test_a_batch_replayed_after_a_crash_is_merged_once(spark, dirs):
     third = len(rows) // 3
     for i, part in enumerate((rows[:third], rows[third : 2 * third], rows[2 * third :])):
         _land(spark, part, landing, f"part-{i}")
-    merge = S._merge_into_store(out, S.TOP_N_SCHEMA, S._top_n_merge(5))
+    merge = S.top_n_merge(out, 5)
 
     def crash_after_writing_batch_one(batch, batch_id):
         merge(batch, batch_id)
@@ -178,7 +210,7 @@ def test_a_batch_replayed_after_a_crash_is_merged_once(spark, dirs):
 
     writer = S.landed_lines(spark, landing, 1).writeStream.foreachBatch(crash_after_writing_batch_one)
     with pytest.raises(Exception):
-        S.run_until_caught_up(writer, ckpt)
+        S.run_stream(writer, ckpt)
     S.stream_top_n_per_state(S.landed_lines(spark, landing, 1), out, ckpt)
     batch = reports.build_top_n(spark.createDataFrame(rows, CENSUS_LINES_SCHEMA), 5)
     assert _sorted(S.read_store(spark, out, S.TOP_N_SCHEMA)) == _sorted(batch)
