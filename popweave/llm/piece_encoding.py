@@ -76,7 +76,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         return batch.select(kept).append_column("pieces", encode_column(batch["text"], shared.value))
 
     schema = docs.select(*kept).schema.add("pieces", ArrayType(IntegerType()))
-    return docs.select(*kept, "text").mapInArrow(map_batches(encoded), schema)
+    return docs.select(*kept, "text").mapInArrow(map_batches(encoded, by="text"), schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -88,7 +88,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
         return batch.select(kept).append_column("text", decode_column(batch["pieces"], shared.value))
 
     schema = encoded.select(*kept).schema.add("text", StringType())
-    return encoded.select(*kept, "pieces").mapInArrow(map_batches(decoded), schema)
+    return encoded.select(*kept, "pieces").mapInArrow(map_batches(decoded, by="pieces"), schema)
 
 
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:

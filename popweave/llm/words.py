@@ -178,14 +178,29 @@ def hand_back_memory() -> None:
         trim(0)
 
 
-def map_batches(work):
+def small_batches(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A batch in parts that hold about ``limit`` bytes, or list items, of one
+    column. A longer value is a part of its own."""
+    values = batch[column]
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    ends = np.cumsum(np.asarray(pc.fill_null(lengths, 0)), dtype=np.int64)
+    row, done = 0, 0
+    while row < len(ends):
+        end = max(row + 1, int(np.searchsorted(ends, done + limit, "right")))
+        yield batch.slice(row, end - row)
+        row, done = end, int(ends[end - 1])
+
+
+def map_batches(work, by: str | None = None):
     """A ``mapInArrow`` function: ``work`` turns each record batch into another,
-    and its memory is handed back after each."""
+    and its memory is handed back after each. With ``by``, batches are first cut
+    small by the size of that column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield work(batch)
+                for part in small_batches(batch, by) if by else (batch,):
+                    yield work(part)
                 hand_back_memory()
 
     return run

@@ -135,6 +135,15 @@ def test_pieces_decode_to_the_same_text(docs):
     assert {r["doc_id"]: r["text"] for r in back.collect()} == {r["doc_id"]: r["text"] or "" for r in docs.collect()}
 
 
+def test_small_batches_hold_every_row_once():
+    texts = pa.array(["ab", None, "", "é" * 9, "abc", ""], pa.string())
+    for values in (texts, pa.array([[1, 2], None, [], [3] * 18, [4] * 3, []], pa.list_(pa.int32()))):
+        batch = pa.record_batch({"x": values})
+        parts = list(words.small_batches(batch, "x", 5))
+        assert [v for part in parts for v in part["x"].to_pylist()] == values.to_pylist()
+        assert [part.num_rows for part in parts] == [3, 1, 2]
+
+
 def test_best_and_total_scores_are_those_of_all_segmentations():
     vocabulary = pieces.load_pieces(piece_encoding.default_model())
     ids = {vocabulary.spelled[i]: i for _, own in vocabulary.keys.values() for i in own.tolist()}
