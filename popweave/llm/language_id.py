@@ -90,11 +90,16 @@ def _count_strings(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def training_texts(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
-    """At most ``per_language`` whole texts of each language. They are chosen
-    by key alone, so no text is shuffled."""
-    keys = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = keys.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= per_language)
+    """At most ``per_language`` whole texts of each language: those whose keys
+    have the lowest hashes. No text is shuffled, and hashes that are far too high
+    for their language's size are left out before the ranking, so one task never
+    ranks a whole language."""
+    keys = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", F.xxhash64("doc_id").alias("_hash"))
+    sizes = broadcast_if_small(keys.groupBy("lang").agg(F.count("*").alias("_size")))
+    # The expected number below this bound is twice what is needed, and 50 more.
+    low = (F.col("_hash") / 2.0**64 + 0.5) * F.col("_size") <= 2 * per_language + 50
+    order = Window.partitionBy("lang").orderBy("_hash", "doc_id")
+    chosen = keys.join(sizes, "lang").where(low).withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= per_language)
     return docs.select("doc_id", "text", "lang").join(broadcast_if_small(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
 
 

@@ -66,6 +66,13 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.predict_languages(frame, empty).collect()} == {"und"}
 
 
+def test_training_texts_are_those_with_the_lowest_hashes(spark):
+    frame = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"), F.when(F.col("id") < 4900, "aa").otherwise("bb").alias("lang"))
+    found = {(r["lang"], r["doc_id"]) for r in language_id.training_texts(frame, 20).collect()}
+    ordered = frame.select("lang", "doc_id").orderBy(F.xxhash64("doc_id")).collect()
+    assert found == {(lang, r["doc_id"]) for lang in ("aa", "bb") for r in [r for r in ordered if r["lang"] == lang][:20]}
+
+
 def test_links_are_those_of_all_pairs(docs):
     sets = {}
     for r in docs.collect():
