@@ -68,6 +68,31 @@ def late_deliveries(lines: DataFrame, allowed_days: int = 1) -> DataFrame:
     )
 
 
+def delivery_completeness(lines: DataFrame, announcements: DataFrame) -> DataFrame:
+    """Per batch date and feed (the ``src=`` folder): files announced, landed,
+    missing and unexpected, with the first and last load time. Landed lines are
+    reduced to one row per file in every task before the shuffle."""
+    landed = lines.select("source_file", "ingested_at", F.lit(True).alias("_landed"), F.lit(False).alias("_announced"))
+    announced = announcements.select(
+        "source_file", F.lit(None).cast("timestamp").alias("ingested_at"), F.lit(False).alias("_landed"), F.lit(True).alias("_announced")
+    )
+    files = landed.unionByName(announced).groupBy("source_file").agg(
+        F.max("_landed").alias("_landed"),
+        F.max("_announced").alias("_announced"),
+        F.min("ingested_at").alias("_first"),
+        F.max("ingested_at").alias("_last"),
+    )
+    feed = F.regexp_extract("source_file", r"/src=([^/]+)/", 1)
+    return files.groupBy(batch_date().alias("batch_date"), F.when(feed != "", feed).alias("feed")).agg(
+        F.count_if("_announced").alias("expected_files"),
+        F.count_if("_landed").alias("landed_files"),
+        F.count_if(F.col("_announced") & ~F.col("_landed")).alias("missing_files"),
+        F.count_if(F.col("_landed") & ~F.col("_announced")).alias("unexpected_files"),
+        F.min("_first").alias("first_ingested_at"),
+        F.max("_last").alias("last_ingested_at"),
+    )
+
+
 def redelivered_files(lines: DataFrame) -> DataFrame:
     """Files delivered more than once, with how many of their line offsets
     differ between deliveries. An offset counts as changed when the deliveries

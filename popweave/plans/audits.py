@@ -11,7 +11,7 @@ from popweave.operators import relational as Q
 from popweave.operators import sketches as S
 from popweave.session import fresh_work_dir
 from popweave.sources import sinks
-from popweave.sources.tables import census_lines, jurisdictions
+from popweave.sources.tables import census_lines, expected_files, jurisdictions
 
 RECORDS_SCHEMA = "source_file string, byte_offset bigint, population bigint, locality string, state string"
 
@@ -36,6 +36,11 @@ def late_deliveries(spark: SparkSession, tables_dir: str, allowed_days: int = 1)
     return D.late_deliveries(census_lines(spark, tables_dir), allowed_days)
 
 
+def delivery_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files landed against files announced, per batch date and feed."""
+    return D.delivery_completeness(census_lines(spark, tables_dir), expected_files(spark, tables_dir))
+
+
 def rows_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lenient parsed lines per exact state string."""
     return S.rows_per_group(P.parse_lenient(census_lines(spark, tables_dir)))

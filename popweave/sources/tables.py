@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 CENSUS_LINES = "census_lines"
 LOCALITY_RECORDS = "locality_records"
 JURISDICTIONS = "jurisdictions"
+EXPECTED_FILES = "expected_files"
 
 # Declared schemas: reads never infer types from data.
 CENSUS_LINES_SCHEMA = "source_file string, byte_offset bigint, value string, ingested_at timestamp"
@@ -15,6 +16,7 @@ LOCALITY_RECORDS_SCHEMA = (
     "census_year int, kind string, loaded_at timestamp"
 )
 JURISDICTIONS_SCHEMA = "jurisdiction string, code string, area string, admitted_year int"
+EXPECTED_FILES_SCHEMA = "announcement_id bigint, source_file string, announced_at timestamp"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -38,3 +40,8 @@ def locality_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def jurisdictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fixed list of jurisdictions."""
     return read_table(spark, tables_dir, JURISDICTIONS, JURISDICTIONS_SCHEMA)
+
+
+def expected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Announcements of the files that feeds are to deliver."""
+    return read_table(spark, tables_dir, EXPECTED_FILES, EXPECTED_FILES_SCHEMA)

@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import Row
 
-TABLES = ["census_lines", "locality_records", "jurisdictions"]
+TABLES = ["census_lines", "locality_records", "jurisdictions", "expected_files"]
 
 
 def canonical(value):
