@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from popweave.llm import tables
 from popweave.llm.words import LETTER_OR_DIGIT, LOWER, Texts, hash_spans, map_batches, split_words, text_slices
+from popweave.session import store_rows
 
 # Usual notices, by SPDX identifier.
 TEMPLATES = [
@@ -156,7 +157,9 @@ def inherit_licenses(files: DataFrame) -> DataFrame:
 
 
 def page_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The licence of every web page, with its site's sections as folders."""
+    """The licence of every web page, with its site's sections as folders. The
+    notices are stored, as folders and pages both need them."""
     pages = tables.pages(spark, tables_dir)
     path = F.regexp_extract("url", r"(?s)://([^?#]*)", 1)
-    return inherit_licenses(find_notices(pages.select("page_id", path.alias("path"), F.col("html").alias("text"))))
+    notices = find_notices(pages.select("page_id", path.alias("path"), F.col("html").alias("text")))
+    return inherit_licenses(store_rows(notices, "notices"))
