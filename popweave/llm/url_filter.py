@@ -5,7 +5,8 @@ judged by how the labelled pages of their host turned out. Most hosts have few
 labels, so each level borrows from the one above: all pages give the prior of a
 suffix (``net``), a suffix that of its registered domains (``example.net``), and a
 domain that of its hosts. How much is borrowed is estimated from the data: the less
-the hosts differ, the more. A page is blocked when its host's share of bad pages
+the hosts differ, the more. No host decides this alone, however many labels it has.
+A page is blocked when its host's share of bad pages
 is surely above a limit, by the lower bound of the posterior.
 
 Defined cases: a null URL, or one without ``://``, has an empty host and path, fits
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ RULES = [(BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/")
 # in standard deviations of the posterior.
 LIMIT = 0.5
 SURENESS = 2.0
+# Bounds of how alike the pages of a host may be taken to be.
+LEAST_ALIKE, MOST_ALIKE = 0.001, 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -51,6 +55,38 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
     return choice
 
 
+def host_spread(hosts: DataFrame) -> tuple[float, float]:
+    """The mean share of bad pages over hosts, and how alike two pages of a host
+    are beyond chance: the correlation of the beta-binomial, from ``n`` and
+    ``bad`` of each host. A host's weight grows with its labels only up to a
+    bound, so a hot host counts like any other with many labels."""
+    n, bad = F.col("n"), F.col("bad")
+    sizes = hosts.where("n > 0").groupBy(F.floor(F.log2("n")).alias("size")).agg(
+        F.count("*"), F.sum(n), F.sum(bad / n), F.coalesce(F.sum(F.when(n > 1, bad / n * (bad - 1) / (n - 1))), F.lit(0.0))
+    )
+    # Hosts of about the same size have one weight, so few rows come here.
+    found = np.array([row[1:] for row in sizes.collect()], float).reshape(-1, 4)
+    count, labels, shares, pairs = found.T
+    size = labels / np.maximum(count, 1)
+    several = size >= 2
+    share, alike = 0.5, MOST_ALIKE
+    for _ in range(20):
+        weight = independent(size, alike)
+        share = ((weight * shares).sum() + 1) / ((weight * count).sum() + 2)
+        if several.any():
+            # The inverse variance of what one host tells about the spread.
+            weight = several / (1 / np.maximum(size * (size - 1), 1) + alike**2)
+            spread = (weight * (pairs - 2 * share * shares + share**2 * count)).sum() / (weight * count).sum()
+            alike = min(max(spread / (share * (1 - share)), LEAST_ALIKE), MOST_ALIKE)
+    return float(share), float(alike)
+
+
+def independent(n, alike: float):
+    """How many independent labels tell as much as ``n`` labels of one group:
+    never more than ``1 / alike``."""
+    return n / (1 + (n - 1) * alike)
+
+
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """``host, mean, deviation`` of the posterior share of bad pages, from rows of
     ``host`` and ``bad`` (null where a page has no label). Pages are summed per
@@ -58,20 +94,15 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad"))
     names = F.split("host", r"\.")
     hosts = hosts.withColumn("suffix", F.element_at(names, -1)).withColumn("domain", F.concat_ws(".", F.slice(names, -F.least(F.size(names), F.lit(2)), 2)))
-    n, bad = hosts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
-    share = (bad + 1) / (n + 2)
-    # Moments of the beta-binomial: how far hosts differ beyond chance tells how
-    # many labels the prior is worth.
-    spread, pairs = hosts.where("n > 1").agg(
-        F.coalesce(F.sum(F.pow(F.col("bad") - F.col("n") * share, 2) - F.col("n") * share * (1 - share)), F.lit(0.0)),
-        F.coalesce(F.sum(F.col("n") * (F.col("n") - 1)), F.lit(0)),
-    ).first()
-    alike = min(max(spread / (pairs * share * (1 - share)), 0.001), 0.5) if pairs else 0.5
+    share, alike = host_spread(hosts)
     weight = 1 / alike - 1
     shrunk = lambda prior: (F.col("bad") + prior * weight) / (F.col("n") + weight)
-    level = lambda by, prior: hosts.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).withColumn("prior", prior)
-    suffixes = level(["suffix"], F.lit(share)).select("suffix", shrunk(F.col("prior")).alias("above"))
-    domains = level(["suffix", "domain"], F.lit(0.0)).join(suffixes, "suffix").select("domain", shrunk(F.col("above")).alias("above"))
+    # A group counts in the level above as its independent labels.
+    own = independent(F.col("n"), alike)
+    level = lambda below, *by: below.groupBy(*by).agg(F.sum(own).alias("n"), F.sum(F.when(F.col("n") > 0, own * F.col("bad") / F.col("n")).otherwise(0.0)).alias("bad"))
+    domains = level(hosts, "suffix", "domain")
+    suffixes = level(domains, "suffix").select("suffix", shrunk(F.lit(share)).alias("above"))
+    domains = domains.join(suffixes, "suffix").select("domain", shrunk(F.col("above")).alias("above"))
     mean = shrunk(F.col("above"))
     return hosts.join(domains, "domain").select("host", mean.alias("mean"), F.sqrt(mean * (1 - mean) / (F.col("n") + weight + 1)).alias("deviation"))
 

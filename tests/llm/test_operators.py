@@ -223,6 +223,20 @@ def test_url_rules_and_reputation(spark):
     assert found[7] == (None, "block") and found[100] == (None, "allow")
 
 
+def test_a_hot_host_does_not_hide_bad_ones(spark):
+    # Made-up outcomes: a tenth of 2000 hosts is bad throughout, the others hardly
+    # ever; one more host has a third of all labels and their average share.
+    hosts = [(f"h{i}.d{i}.com", 100, 100 if i % 10 == 0 else 5) for i in range(2000)]
+    average = sum(h[2] for h in hosts) / 200_000
+    judged = []
+    for more in ([], [("hot.com", 100_000, round(100_000 * average))]):
+        counts = spark.createDataFrame(hosts + more, "host string, n int, k int")
+        outcomes = counts.select("host", "k", F.explode(F.sequence(F.lit(1), "n")).alias("i")).select("host", (F.col("i") <= F.col("k")).alias("bad"))
+        found = url_filter.host_reputation(outcomes).where(F.col("mean") - url_filter.SURENESS * F.col("deviation") > url_filter.LIMIT)
+        judged.append({r["host"] for r in found.collect()})
+    assert judged == [{h for h, _, k in hosts if k == 100}] * 2
+
+
 def test_licenses_are_found_and_inherited(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),
