@@ -1,19 +1,25 @@
 """Finding the licence of each file, from its own notice or from its folder.
 
-Every line of a text is compared with the licence templates: the cosine of their
-TF-IDF vectors, where words that few texts have weigh most. A file without a notice
-takes the licence of the nearest folder above it that has one. A folder has the
-licence of its licence files (``LICENSE``, ``COPYING``); without such files, the one
-that all notices in the folder agree on.
-
-Defined cases: a null or empty text has no notice; of equally similar templates the
-first in order wins; a folder with different licences has none; a null path is in
-no folder.
+A file has a licence's notice if it holds its text or its usual header, or gives its
+full name or SPDX identifier. Texts and headers are compared with windows of the file
+as long as they are, over line ends or within a line: the cosine of TF-IDF vectors,
+where words that few files have weigh most. A window is laid wherever four words in a
+row are those of the licence. Names must be exact. Of several licences, the one that
+explains the most words wins, so a name inside another licence's text does not count.
+
+A file without a notice takes the licence of the nearest folder above it that has one.
+A folder has the licence of its licence files (``LICENSE``, ``COPYING``); without such
+files, the one that all notices in the folder agree on.
+
+Defined cases: a null or empty text has no notice; of equally good licences the first
+in order wins; a folder with different licences has none; a null path is in no folder.
 """
 
 from __future__ import annotations
 
-import math
+import re
+from importlib.resources import files as package_files
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,107 +28,204 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from popweave.llm import tables
-from popweave.llm.words import LETTER_OR_DIGIT, LOWER, Texts, hash_spans, map_batches, split_words, text_slices
+from popweave.llm.words import LETTER_OR_DIGIT, LOWER, hash_spans, map_batches, split_words, text_of_word, text_slices, window_hashes
 from popweave.session import store_rows
 
-# Usual notices, by SPDX identifier.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+# Licences whose whole text is in the folder license_texts.
+WHOLE_TEXTS = ["Apache-2.0", "BSD-3-Clause", "CC-BY-SA-4.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"]
+GNU = [("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3")]
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+HEADERS = [
+    (
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."
+        " You may obtain a copy of the License at",
+    ),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
-    ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+        " If a copy of the MPL was not distributed with this file, You can obtain one at",
+    ),
+]
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License"
+    " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+NAMES = [
+    ("Apache-2.0", ["Apache License", "Apache License 2.0", "Apache License Version 2.0"]),
+    ("Apache-1.1", ["Apache License 1.1", "Apache License Version 1.1", "Apache Software License Version 1.1"]),
+    ("BSD-2-Clause", ["BSD 2-Clause", "2-Clause BSD"]),
+    ("BSD-3-Clause", ["BSD 3-Clause", "3-Clause BSD", "New BSD License"]),
+    ("MIT", ["MIT License"]),
+    ("MPL-2.0", ["Mozilla Public License 2.0", "Mozilla Public License v. 2.0", "Mozilla Public License Version 2.0"]),
 ]
 SIMILARITY = 0.7
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying)"
+# Words that fewer than one in so many texts have weigh the same.
+RAREST = 1 << 12
+_SEED = 4
+# A window is compared if at least one in so many of its words starts a seed.
+_SEED_SHARE = 50
 
-_BYTE = np.arange(256)
-_IN_LINE = ~np.isin(_BYTE, list(b"\n\r<>"))
 
+class Reference(NamedTuple):
+    """A licence's text or header as hashes of its words in order; ``seeds`` are its
+    distinct runs of four words, which start at the words ``places``."""
+
+    license: str
+    words: np.ndarray
+    seeds: np.ndarray
+    places: np.ndarray
 
-def _vocabulary() -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the templates' words, and how often each template has
-    each of them."""
-    texts = next(text_slices(pa.array([text for _, text in TEMPLATES])))
-    data = LOWER[texts.data]
-    words = split_words(texts, LETTER_OR_DIGIT)
-    known, code = np.unique(hash_spans(data, words.starts, words.ends), return_inverse=True)
-    counts = np.zeros((len(TEMPLATES), len(known)))
-    np.add.at(counts, (np.repeat(np.arange(len(TEMPLATES)), np.diff(words.first)), code), 1)
-    return known, counts
 
+def license_texts() -> list[tuple[str, str]]:
+    """Whole licences and usual headers."""
+    folder = package_files("popweave.llm") / "license_texts"
+    texts = {name: (folder / f"{name}.txt").read_text("utf-8") for name in WHOLE_TEXTS}
+    # These differ from a text at hand by their name and a few sentences.
+    texts["AGPL-3.0"] = re.sub(r"(?i)GNU\s+General", "GNU Affero General", texts["GPL-3.0"])
+    texts["BSD-2-Clause"] = re.sub(r"(?s)\n3\. .*?(?=\n\s*\n?THIS SOFTWARE)", "\n", texts["BSD-3-Clause"])
+    for short, name in CREATIVE_COMMONS.items():
+        texts.setdefault(f"CC-{short}-4.0", texts["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", name).replace("BY-SA", short))
+    gnu = [(f"{short}-{version if '.' in version else version + '.0'}", GNU_HEADER.format(name, version)) for short, name, version in GNU]
+    return [*sorted(texts.items()), *HEADERS, *gnu]
 
-def _known_words(texts: Texts, known: np.ndarray):
-    """The words of the texts with their hashes, and the number of each in the
-    vocabulary or -1."""
+
+def license_names() -> list[tuple[str, str]]:
+    """Full names and SPDX lines."""
+    names = [(license, name) for license, some in NAMES for name in some]
+    for short, name, version in GNU:
+        license = f"{short}-{version if '.' in version else version + '.0'}"
+        for full in (f"GNU {name} Public License", f"GNU {short}", short):
+            names += [(license, f"{full} {before}{version}") for before in ("version ", "v", "v. ", "")]
+        names += [(license, f"{short}v{version}"), (license, f"version {version} of the GNU {name} Public License")]
+    for short, name in CREATIVE_COMMONS.items():
+        names += [(f"CC-{short}-4.0", f"CC {short} 4.0"), (f"CC-{short}-4.0", f"{name} 4.0 International")]
+    every = dict.fromkeys(license for license, _ in [*license_texts(), *names])
+    return names + [(license, f"SPDX-License-Identifier: {license}") for license in every]
+
+
+def _hashes(text: str) -> np.ndarray:
+    texts = next(text_slices(pa.array([text])))
     words = split_words(texts, LETTER_OR_DIGIT)
-    hashes = hash_spans(LOWER[texts.data], words.starts, words.ends)
-    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    return words, hashes, np.where(known[at] == hashes, at, -1)
+    return hash_spans(LOWER[texts.data], words.starts, words.ends)
+
+
+def _reference(license: str, text: str) -> Reference:
+    words = _hashes(text)
+    return Reference(license, words, *np.unique(window_hashes(words, _SEED), return_index=True))
 
 
-def word_weights(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, float]:
-    """The inverse document frequency of each template word over all texts, and
-    that of a word which only one text has."""
+def _among(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value is in a sorted table, and whether it is."""
+    if not len(table):
+        return np.zeros(len(values), int), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return at, table[at] == values
+
+
+class Weights(NamedTuple):
+    """The inverse document frequency of every word: that of the sorted ``words``,
+    and ``rarest`` for all others."""
+
+    words: np.ndarray
+    values: np.ndarray
+    rarest: float
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        at, found = _among(words, self.words)
+        return np.where(found, np.append(self.values, 0.0)[at], self.rarest)
+
+
+def word_weights(docs: DataFrame) -> Weights:
+    """Count in how many texts each word is."""
 
     def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = np.zeros(len(known) + 1, np.int64)
-        counts[-1] = batch.num_rows
+        found = []
         for texts in text_slices(batch["text"]):
-            words, _, number = _known_words(texts, known)
-            text = np.repeat(np.arange(len(texts.offsets) - 1), np.diff(words.first))[number >= 0]
-            counts[:-1] += np.bincount(np.unique(text * len(known) + number[number >= 0]) % len(known), minlength=len(known))
-        return pa.record_batch({"word": np.arange(len(counts)), "n": counts})
+            words = split_words(texts, LETTER_OR_DIGIT)
+            distinct, code = np.unique(hash_spans(LOWER[texts.data], words.starts, words.ends), return_inverse=True)
+            pairs = np.sort(text_of_word(words) * max(len(distinct), 1) + code)
+            pairs = pairs[np.r_[True, pairs[1:] != pairs[:-1]]] if len(pairs) else pairs
+            n = np.bincount(pairs % max(len(distinct), 1), minlength=len(distinct))
+            found.append(pa.record_batch({"word": distinct.view(np.int64), "n": n}))
+        return pa.Table.from_batches(found).combine_chunks().to_batches()[0] if sum(map(len, found)) else found[0]
+
+    texts = docs.count()
+    counts = docs.select("text").mapInArrow(map_batches(counted), "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    common = counts.where(F.col("n") * RAREST > texts).toPandas()
+    words = common["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    weight = lambda n: np.log((texts + 2) / (n + 1))
+    return Weights(words[order], weight(common["n"].to_numpy(float)[order]), float(weight(texts / RAREST)))
+
 
-    counts = np.zeros(len(known) + 1)
-    for word, n in docs.select("text").mapInArrow(map_batches(counted), "word bigint, n bigint").groupBy("word").agg(F.sum("n")).collect():
-        counts[word] = n
-    return np.log((counts[-1] + 2) / (counts[:-1] + 1)), math.log((counts[-1] + 2) / 2)
+def _compare(window: np.ndarray, reference: np.ndarray, weights: Weights) -> tuple[float, int]:
+    """The cosine of two runs of words, and how many words they share."""
+    (a, n), (b, m) = (np.unique(words, return_counts=True) for words in (window, reference))
+    at, both = _among(a, b)
+    v, w = n * weights.of(a), m * weights.of(b)
+    length = np.sqrt((v**2).sum() * (w**2).sum())
+    return float(v[both] @ w[at[both]] / length) if length else 0.0, int(np.minimum(n[both], m[at[both]]).sum())
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
     """The rows with ``license`` and ``similarity`` in place of ``text``; the
-    licence is null where no line is like a template."""
-    known, counts = _vocabulary()
-    weights, rare = word_weights(docs, known)
-    vectors = counts * weights
-    vectors /= np.sqrt((vectors**2).sum(1, keepdims=True))
+    licence is null where the text has no notice."""
+    references = [_reference(*r) for r in license_texts()]
+    names = [(license, _hashes(name)) for license, name in license_names()]
+    seeds = np.unique(np.concatenate([r.seeds for r in references]))
+    openings = np.unique([window_hashes(name, 2)[0] if len(name) > 1 else name[0] for _, name in names])
+    shared = docs.sparkSession.sparkContext.broadcast((references, names, seeds, openings, word_weights(docs)))
 
     def compared(batch: pa.RecordBatch) -> pa.RecordBatch:
-        best = np.zeros((batch.num_rows, len(TEMPLATES)))
+        references, names, seeds, openings, weights = shared.value
+        explained, similarity = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
+        license = np.full(batch.num_rows, None, object)
+
+        def offer(row: int, name: str, cosine: float, words: int) -> None:
+            if cosine * words > explained[row]:
+                explained[row], similarity[row], license[row] = cosine * words, cosine, name
+
         for texts in text_slices(batch["text"]):
-            words, hashes, number = _known_words(texts, known)
-            if not len(hashes):
-                continue
-            lines = split_words(texts, _IN_LINE)
-            line = np.searchsorted(lines.starts, words.starts, "right") - 1
-            weight = np.append(weights, rare)[number]
-            first = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
-            last = np.r_[first[1:], len(line)]
-            # Counting repeated words apart makes a line's vector too short, so
-            # this can only overrate a line; what passes is compared exactly.
-            length = np.sqrt(np.add.reduceat(weight**2, first))
-            terms = np.append(vectors.T, np.zeros((1, len(TEMPLATES))), axis=0)
-            likely = np.zeros(len(first))
-            for t in range(len(TEMPLATES)):
-                likely = np.maximum(likely, np.add.reduceat(terms[:, t][number] * weight, first) / np.maximum(length, 1e-9))
-            for k in np.flatnonzero(likely >= SIMILARITY):
-                own = slice(first[k], last[k])
-                _, at, n = np.unique(hashes[own], return_index=True, return_counts=True)
-                vector = n * weight[own][at]
-                cosine = vector @ terms[number[own][at]] / np.sqrt((vector**2).sum())
-                row = texts.first_row + np.searchsorted(texts.offsets, words.starts[first[k]], "right") - 1
-                best[row] = np.maximum(best[row], cosine)
-        names = pa.array([name for name, _ in TEMPLATES])
-        top = best.max(1)
-        found = names.take(pa.array(best.argmax(1), mask=top < SIMILARITY))
-        return batch.select(kept).append_column("license", found).append_column("similarity", pa.array(top))
+            words = split_words(texts, LETTER_OR_DIGIT)
+            hashes = hash_spans(LOWER[texts.data], words.starts, words.ends)
+            text_of = text_of_word(words)
+            begins = np.flatnonzero(_among(window_hashes(hashes, 2), openings)[1] | _among(hashes, openings)[1][: max(len(hashes) - 1, 0)])
+            begins = np.union1d(begins, np.arange(max(len(hashes) - 1, 0), len(hashes)))
+            for name, spelled in names:
+                at = begins[begins + len(spelled) <= len(hashes)]
+                for k, word in enumerate(spelled):
+                    at = at[hashes[at + k] == word]
+                for row in np.unique(text_of[at[text_of[at] == text_of[at + len(spelled) - 1]]]):
+                    offer(texts.first_row + row, name, 1.0, len(spelled))
+            runs = window_hashes(hashes, _SEED)
+            hits = np.flatnonzero(_among(runs, seeds)[1])
+            hits = hits[text_of[hits] == text_of[hits + _SEED - 1]]
+            for reference in references:
+                place, found = _among(runs[hits], reference.seeds)
+                own = hits[found]
+                start = own - reference.places[place[found]]
+                rows, first, n = np.unique(text_of[own], return_index=True, return_counts=True)
+                size = np.minimum(np.diff(words.first)[rows], len(reference.words))
+                for k in np.flatnonzero(n * _SEED_SHARE >= size):
+                    # The place that most seeds agree on.
+                    starts, votes = np.unique(start[first[k] : first[k] + n[k]], return_counts=True)
+                    begin = starts[votes.argmax()]
+                    window = hashes[max(begin, words.first[rows[k]]) : min(begin + len(reference.words), words.first[rows[k] + 1])]
+                    cosine, common = _compare(window, reference.words, weights)
+                    if cosine >= SIMILARITY:
+                        offer(texts.first_row + rows[k], reference.license, cosine, common)
+        return batch.select(kept).append_column("license", pa.array(license, pa.string())).append_column("similarity", pa.array(similarity))
 
     kept = [c for c in docs.columns if c not in ("text", "license", "similarity")]
     schema = docs.select(*kept).schema.add("license", StringType()).add("similarity", DoubleType())

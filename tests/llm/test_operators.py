@@ -256,3 +256,31 @@ def test_licenses_are_found_and_inherited(spark):
         "d/z.txt": (None, None),
         None: (None, None),
     }
+
+
+def test_usual_notices_are_found(spark):
+    gnu = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    mozilla = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    notices = [
+        ("GPL-3.0", gnu.format(3)),
+        ("GPL-2.0", gnu.format(2)),
+        ("MPL-2.0", mozilla),
+        ("MIT", "MIT License"),
+        ("Apache-2.0", "Apache License"),
+        ("MIT", "// SPDX-License-Identifier: MIT"),
+        ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-only"),
+        (None, "// SPDX-License-Identifier: Zlib"),
+        ("MIT", "Copyright 2020 by the authors of this page. Released under the MIT License."),
+        (None, "You can read the terms of the offer in the file of the program"),
+    ]
+    whole = [(name, text) for name, text in licenses.license_texts() if len(text) > 1000]
+    expected = notices + whole + [(name, f"Some page\n{text}\nand more words " * 2) for name, text in notices[:4]]
+    others = [(None, text) for text in made_up_texts(200)]
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(expected + others)], "id int, text string")
+    found = {r["id"]: r["license"] for r in licenses.find_notices(frame).collect()}
+    assert [(found[i], text[:60]) for i, (_, text) in enumerate(expected + others)] == [(name, text[:60]) for name, text in expected + others]
