@@ -1,18 +1,18 @@
 """Scoring texts by a language model that needs no fixed segmentation.
 
-A word's probability has two parts. Words of the training texts have their
-discounted share of all training words. The mass that the discount frees spells
-out any word, known or not, from the pieces of an existing subword vocabulary:
-its probability is the sum over all ways to cut it into pieces (``pieces``). The
-scores of the pieces are fitted to the training words.
+The pieces of an existing subword vocabulary have probabilities of their own. A
+word's probability is the sum over all ways to cut it into pieces (``pieces``), for
+known words as for unknown ones. How likely a text is to end after a word is learned
+from the training texts.
 
-Both parts depend on the word alone, so they are worked out once per distinct
+A word's probability depends on the word alone, so it is worked out once per distinct
 word of the corpus, not once per occurrence. Words above a fixed share of all
 words, of which there can only be so many, are shared with every task; all
 others are joined by word, so no key of the join is hot.
 
 Defined cases: a null or empty text is its end token alone; without training
-texts every word is spelled out; rows with the same key are scored one by one.
+texts a text ends after a word or goes on with equal chance; rows with the same key
+are scored one by one.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popweave.llm import tables
-from popweave.llm.pieces import Pieces, best_pieces, load_pieces, total_likelihood
+from popweave.llm.pieces import Pieces, load_pieces, total_likelihood
 from popweave.llm.words import (
     LOWER,
     NOT_SPACE,
@@ -39,7 +39,6 @@ from popweave.llm.words import (
 )
 from popweave.session import store_rows
 
-DISCOUNT = 0.75
 # Words that make up more than one in so many are shared with every task.
 COMMON_SHARE = 1 << 17
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -73,43 +72,16 @@ def _with_space(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def fit_pieces(words: DataFrame, pieces: Pieces) -> tuple[Pieces, float]:
-    """Fit the vocabulary's scores to the words of the training texts: each
-    distinct word is cut in its most probable way, and the pieces are counted,
-    apart for pieces that start a word and for others. The existing scores keep
-    a hundredth of the weight, so every piece stays possible. Also returns the
-    probability that a word goes on after a piece."""
-    shared = words.sparkSession.sparkContext.broadcast(pieces)
-
-    def used(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = np.bincount(best_pieces(*_with_space(batch["word"]), shared.value)[0], minlength=len(shared.value.scores))
-        return pa.record_batch({"piece": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    counted = words.where(F.col("n") > 0).select("word").mapInArrow(map_batches(used), "piece bigint, n bigint")
-    counts = np.zeros(len(pieces.scores))
-    for piece, n in counted.groupBy("piece").agg(F.sum("n")).collect():
-        counts[piece] = n
-    starts = np.array([spelled[:1] == b" " for spelled in pieces.spelled])
-    share = np.where(pieces.scores < 0, np.exp(pieces.scores), 0)
-    for kind in (starts, ~starts):
-        share[kind] = counts[kind] + max(counts[kind].sum(), 1) / 100 * share[kind] / share[kind].sum()
-        share[kind] /= share[kind].sum()
-    goes_on = (counts[~starts].sum() + 1) / (counts.sum() + 2)
-    return pieces._replace(scores=np.log(np.maximum(share, 1e-30))), float(goes_on)
-
-
 def word_table(docs: DataFrame, learns, pieces: Pieces) -> DataFrame:
     """Every distinct word of all documents: ``word``, ``n`` in training texts,
-    ``n_all`` in all, and ``spelled``, the natural logarithm of its probability
-    of being spelled from pieces."""
+    ``n_all`` in all, and ``spelled``, the natural logarithm of its probability,
+    summed over all ways to cut it into pieces."""
     counted = docs.select("text", learns.alias("learns")).mapInArrow(map_batches(_count_words), "word binary, n bigint, n_all bigint")
     words = store_rows(counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")), "word-counts")
-    shared = docs.sparkSession.sparkContext.broadcast(fit_pieces(words, pieces))
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def spelled(batch: pa.RecordBatch) -> pa.RecordBatch:
-        fitted, goes_on = shared.value
-        chance = total_likelihood(*_with_space(batch["word"]), fitted, math.log(goes_on)) + math.log((1 - goes_on) / goes_on)
-        return batch.append_column("spelled", pa.array(chance))
+        return batch.append_column("spelled", pa.array(total_likelihood(*_with_space(batch["word"]), shared.value)))
 
     return store_rows(words.mapInArrow(map_batches(spelled), "word binary, n bigint, n_all bigint, spelled double"), "word-chances")
 
@@ -117,8 +89,8 @@ def word_table(docs: DataFrame, learns, pieces: Pieces) -> DataFrame:
 def score_texts(docs: DataFrame, learns, pieces: Pieces) -> DataFrame:
     """Per document: ``doc_id, n_tokens, n_known, train_tokens, base_score`` and
     ``score``, the log10 probability of its words and end under the model.
-    ``learns`` tells which documents the model is learned from. ``base_score``
-    takes smoothed word shares instead, with no way to spell unknown words."""
+    ``learns`` tells the training texts. ``base_score`` takes the smoothed shares of
+    words in them instead, with no way to spell unknown words."""
     words = word_table(docs, learns, pieces)
     ends = docs.where(learns).count()
     tokens, kinds, everywhere = words.agg(
@@ -126,18 +98,14 @@ def score_texts(docs: DataFrame, learns, pieces: Pieces) -> DataFrame:
     ).first()
     tokens, kinds = tokens + ends, kinds + (ends > 0)
     base_of = lambda n: F.log10((n + 0.5) / F.lit(tokens + 0.5 * (kinds + 1)))
-    # Mass left to spelled words: the discounts, or everything without training.
-    spare = DISCOUNT * kinds / tokens if tokens else 1.0
-    own = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.lit(float(max(tokens, 1)))
+    stops = (ends + 0.5) / (tokens + 1)
     valued = words.select(
         "word",
         "n_all",
         (F.col("n") > 0).cast("long").alias("known"),
         base_of(F.col("n")).alias("base"),
         # In logarithms throughout, as a long word's probability is below any double.
-        F.when(own > 0, F.log10(own) + F.log1p(F.lit(spare) * F.exp("spelled") / own) / math.log(10))
-        .otherwise(F.lit(math.log10(spare)) + F.col("spelled") / math.log(10))
-        .alias("model"),
+        (F.col("spelled") / math.log(10) + math.log10(1 - stops)).alias("model"),
     )
     common = valued.where(F.col("n_all") * COMMON_SHARE > everywhere).select("word", "known", "base", "model").toPandas()
     spelled = common["word"].map(bytes).tolist()
@@ -145,7 +113,7 @@ def score_texts(docs: DataFrame, learns, pieces: Pieces) -> DataFrame:
     keys = hash_spans(np.frombuffer(b"".join(spelled), np.uint8), ends_at[:-1], ends_at[1:])
     order = np.argsort(keys)
     values = common[["known", "base", "model"]].to_numpy(np.float64)[order]
-    end = (float(ends > 0), math.log10((ends + 0.5) / (tokens + 0.5 * (kinds + 1))), math.log10(max(ends - DISCOUNT, 0.25) / max(tokens, 1)))
+    end = (float(ends > 0), math.log10((ends + 0.5) / (tokens + 0.5 * (kinds + 1))), math.log10(stops))
     shared = docs.sparkSession.sparkContext.broadcast((keys[order], values, end))
 
     def scored(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -208,8 +176,8 @@ def score_texts(docs: DataFrame, learns, pieces: Pieces) -> DataFrame:
 
 
 def lm_scores(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
-    """The likelihood of every document, learned from those outside the held-out
-    fifth. The vocabulary is read from ``model_file``, by default in the folder
+    """The likelihood of every document; training texts are those outside the
+    held-out fifth. The vocabulary is read from ``model_file``, by default in the folder
     that TOKENIZER_DIR names."""
     pieces = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     held_out = tables.in_fold("doc_id", 5, 1)

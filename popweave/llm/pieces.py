@@ -166,11 +166,10 @@ def best_pieces(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> tuple[
     return out, begins[words]
 
 
-def total_likelihood(data: np.ndarray, offsets: np.ndarray, pieces: Pieces, per_piece: float = 0.0) -> np.ndarray:
-    """The log probability of each word, summed over all ways to cut it;
-    ``per_piece`` is added for every piece."""
+def total_likelihood(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """The log probability of each word, summed over all ways to cut it."""
     parts, words = cut_long(data, offsets, pieces)
-    scores = np.append(pieces.scores + per_piece, -np.inf)
+    scores = np.append(pieces.scores, -np.inf)
     totals = np.zeros(len(parts) - 1)
     for group, rows in equal_lengths(data, parts):
         forward = np.zeros((rows.shape[1] + 1, len(rows)))

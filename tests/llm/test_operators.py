@@ -183,7 +183,10 @@ def test_likelihoods(docs):
     for i, own in tokens.items():
         assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (len(own), sum(w in counts for w in own), n)
         assert np.isclose(found[i]["base_score"], sum(np.log10((counts[w] + 0.5) / (n + 0.5 * (kinds + 1))) for w in own))
-        assert np.isfinite(found[i]["score"]) and found[i]["score"] < 0
+        spelled = [b" " + w.encode() for w in own[:-1]]
+        cuts = pieces.total_likelihood(np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)]), vocabulary) if spelled else 0
+        stops = (counts[None] + 0.5) / (n + 1)
+        assert np.isclose(found[i]["score"], (np.sum(cuts) + np.log(1 - stops) * len(spelled) + np.log(stops)) / np.log(10))
 
 
 def test_range_coder_round_trip():
