@@ -23,6 +23,13 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
+def match_rows(rows: DataFrame, others: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the rows that equal some row of
+    ``others`` in ``columns``, where a null equals a null."""
+    others = others.select(*[F.col(c).alias(f"_other_{c}") for c in columns])
+    return rows.join(others, [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in columns], how)
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Sets of two or more rows equal in all four columns, with their size.
     Lines are counted by their place first; only the text of places that occur
@@ -31,7 +38,7 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
         lines.groupBy(*LINE_IDENTITY).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).drop("_rows")
     )
     return (
-        lines.join(again, LINE_IDENTITY, "left_semi")
+        match_rows(lines, again, LINE_IDENTITY, "left_semi")
         .groupBy(*LINE_IDENTITY, "value")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)

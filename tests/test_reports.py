@@ -2,6 +2,7 @@
 
 import pytest
 
+from popweave.operators import deliveries
 from popweave.plans import records, reports
 from popweave.sources.tables import census_lines
 from tests.conftest import data_dir
@@ -68,3 +69,10 @@ def test_quarantine_resolution_follows_the_latest_delivery(spark):
         ("f", 12, second): ("number", "number", second),
         ("g", 0, first): ("format", "format", first),
     }
+
+
+def test_copies_without_a_place_are_reported(spark):
+    rows = [("a", None, None, None)] * 2 + [("b", "f", 0, None)] * 3 + [("c", None, 5, None), ("d", None, 5, None)]
+    lines = spark.createDataFrame(rows, "value string, source_file string, byte_offset bigint, ingested_at timestamp")
+    found = {(r["value"], r["copies"]) for r in deliveries.duplicate_lines(lines).collect()}
+    assert found == {("a", 2), ("b", 3)}
