@@ -28,7 +28,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from popweave.operators import parsing as P
 from popweave.operators import ranking as R
 from popweave.operators import relational as Q
-from popweave.operators.deliveries import LINE_IDENTITY, batch_date
+from popweave.operators.deliveries import LINE_IDENTITY, batch_date, match_rows
 from popweave.session import broadcast_if_small, store_rows
 from popweave.sources.sinks import read_if_exists
 from popweave.sources.tables import CENSUS_LINES_SCHEMA
@@ -117,8 +117,8 @@ def _write_unseen_lines(output_dir: str):
         if written is not None:
             first, last = lines.agg(F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))).first()
             span = [F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last)]
-            seen = written.where((F.col(BATCH) < batch_id) & F.col("ingested_at").between(*span))
-            lines = lines.join(seen.select(*LINE_IDENTITY), LINE_IDENTITY, "left_anti")
+            seen = written.where((F.col(BATCH) < batch_id) & (F.col("ingested_at").between(*span) | F.col("ingested_at").isNull()))
+            lines = match_rows(lines, seen, [*LINE_IDENTITY, "value"], "left_anti")
         _write_batch(output_dir)(lines, batch_id)
 
     return write

@@ -130,6 +130,15 @@ def test_stream_distinct_lines_and_threshold_rows(spark, dirs):
     assert _sorted(spark.read.schema(S.THRESHOLD_SCHEMA).parquet(out2)) == _sorted(want)
 
 
+def test_distinct_lines_differ_by_text_and_have_places_without_values(spark, dirs):
+    landing, out, ckpt = dirs
+    rows = [("f", 0, "a,b,1", DAY), ("f", 0, "a,b,2", DAY), (None, None, "c,d,3", None), (None, None, "c,d,3", None)]
+    for i, row in enumerate(rows):
+        _land(spark, [row], landing, f"part-{i}")
+        S.stream_distinct_lines(S.landed_lines(spark, landing, 1), out, ckpt)
+    assert sorted(r["value"] for r in S.read_distinct_lines(spark, out).collect()) == ["a,b,1", "a,b,2", "c,d,3"]
+
+
 def test_refresh_resumes_and_never_merges_a_day_twice(spark):
     rows = _made_up_lines()
     lines = spark.createDataFrame(rows, CENSUS_LINES_SCHEMA)
