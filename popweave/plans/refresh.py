@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from popweave.operators import parsing as P
 from popweave.operators import ranking as R
-from popweave.operators.deliveries import DELIVERY
+from popweave.operators.deliveries import DELIVERY, match_rows
 from popweave.session import broadcast_if_small, fresh_work_dir
 from popweave.sources.sinks import (
     COMMITS,
@@ -38,6 +38,8 @@ STORE_SCHEMA = "state string, pos int, locality string, population bigint"
 # commits them.
 MERGED = "merged"
 MERGED_SCHEMA = f"source_file string, ingested_at timestamp, {VERSION_COLUMN} string"
+# Stands for the day of lines without a load time; sorts after every date.
+UNDATED = "undated"
 
 
 def ingest_day(ts: str = "ingested_at"):
@@ -45,10 +47,15 @@ def ingest_day(ts: str = "ingested_at"):
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
+def day_name():
+    """The load day as text."""
+    return F.coalesce(ingest_day().cast("string"), F.lit(UNDATED))
+
+
 def daily_top_n(lines: DataFrame, n: int) -> DataFrame:
     """Per day and state, the day's own top N gated records."""
     cols = P.gated_columns()
-    dated = lines.select(ingest_day().alias("_day"), *[c.alias(k) for k, c in cols.items()]).where("gated_kept")
+    dated = lines.select(day_name().alias("_day"), *[c.alias(k) for k, c in cols.items()]).where("gated_kept")
     return R.top_n_rows(dated.drop("gated_kept"), n, ["_day", "state"], R.line_order())
 
 
@@ -87,20 +94,21 @@ def _running_top_n(days: list[str], n: int):
 
 def new_deliveries(lines: DataFrame, store_dir: str) -> DataFrame:
     """The deliveries that no committed refresh has merged. Reads two columns."""
-    landed = lines.select(*DELIVERY).where(F.col("ingested_at").isNotNull()).distinct()
+    landed = lines.select(*DELIVERY).distinct()
     merged = read_if_exists(lines.sparkSession, f"{store_dir}/{MERGED}", MERGED_SCHEMA)
     commits = read_if_exists(lines.sparkSession, f"{store_dir}/{COMMITS}", f"{VERSION_COLUMN} string")
     if merged is None or commits is None:
         return landed
-    return landed.join(merged.join(commits, VERSION_COLUMN, "left_semi"), DELIVERY, "left_anti")
+    return match_rows(landed, merged.join(commits, VERSION_COLUMN, "left_semi"), DELIVERY, "left_anti")
 
 
 def lines_of(lines: DataFrame, fresh: DataFrame) -> DataFrame:
     """The lines of some deliveries. The span of their load times reaches the
     scan, so files of other times are skipped."""
     first, last = fresh.agg(F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))).first()
-    loaded = F.col("ingested_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-    return lines.where(loaded).join(fresh, DELIVERY, "left_semi")
+    span = [F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last)]
+    loaded = F.col("ingested_at").between(*span) | F.col("ingested_at").isNull()
+    return match_rows(lines.where(loaded), fresh, DELIVERY, "left_semi")
 
 
 def refresh_top_n(lines: DataFrame, store_dir: str, n: int = 5) -> list[str]:
@@ -109,10 +117,10 @@ def refresh_top_n(lines: DataFrame, store_dir: str, n: int = 5) -> list[str]:
     spark = lines.sparkSession
     store_dir = store_dir.rstrip("/")
     fresh = broadcast_if_small(new_deliveries(lines, store_dir))
-    days = [str(r[0]) for r in fresh.select(ingest_day().alias("_day")).distinct().orderBy("_day").collect()]
+    days = [r[0] for r in fresh.select(day_name().alias("_day")).distinct().orderBy("_day").collect()]
     if not days:
         return []
-    pending = daily_top_n(lines_of(lines, fresh), n).select(F.col("_day").cast("string").alias("_day"), *P.RECORD_COLUMNS)
+    pending = daily_top_n(lines_of(lines, fresh), n).select("_day", *P.RECORD_COLUMNS)
     stored = read_latest_version(spark, store_dir, STORE_SCHEMA).select(
         F.lit(None).cast("string").alias("_day"), *P.RECORD_COLUMNS
     )

@@ -1,9 +1,13 @@
 """Report jobs: delivery order, registered views and parameters."""
 
+import datetime
+
 import pytest
 
 from popweave.operators import deliveries
-from popweave.plans import records, reports
+from popweave.plans import records, refresh, reports
+from popweave.session import fresh_work_dir
+from popweave.sources.sinks import read_latest_version
 from popweave.sources.tables import census_lines
 from tests.conftest import data_dir
 
@@ -76,3 +80,14 @@ def test_copies_without_a_place_are_reported(spark):
     lines = spark.createDataFrame(rows, "value string, source_file string, byte_offset bigint, ingested_at timestamp")
     found = {(r["value"], r["copies"]) for r in deliveries.duplicate_lines(lines).collect()}
     assert found == {("a", 2), ("b", 3)}
+
+
+def test_refresh_merges_lines_without_file_or_load_time(spark):
+    store = fresh_work_dir(spark, "store")
+    schema = "source_file string, byte_offset bigint, value string, ingested_at timestamp"
+    day = datetime.datetime(2025, 3, 1)
+    lines = spark.createDataFrame([("f", 0, "Aa,Bb,100", day), (None, 0, "Aa,Cc,200", day), ("f", 9, "Aa,Dd,300", None)], schema)
+    assert refresh.refresh_top_n(lines, store) == ["2025-03-01", "undated"]
+    assert refresh.refresh_top_n(lines, store) == []
+    want = [tuple(r) for r in reports.build_top_n(lines, 5).collect()]
+    assert len(want) == 3 and sorted(tuple(r) for r in read_latest_version(spark, store, refresh.STORE_SCHEMA).collect()) == sorted(want)
