@@ -30,6 +30,11 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pages", "page_id bigint, url string, html string")
 
 
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors that stand for texts."""
+    return read_table(spark, tables_dir, "embeddings", "vec_id bigint, embedding array<float>, label int")
+
+
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether a row falls into one of ``folds`` parts by the CRC-32 of its
     key, so the same row is held out wherever it appears. A null key is in
