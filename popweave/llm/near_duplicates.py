@@ -13,12 +13,15 @@ least a threshold. Links, and the groups they form, are found in these steps:
    a tolerance.
 4. The sets of the rest are compared exactly.
 
-Pairs never become rows. Candidates meet in units of bounded size: a crowded
-bucket is dealt into blocks, and each pair of blocks is a unit. A pair is handled
-only in the first band it shares, so the links that each unit counts add up.
-
-Defined cases: a text of fewer than five words is one run; a text without words
-(or null) links to nothing; rows with the same key and text are copies.
+Pairs are never stored. Classes meet in units of bounded size: a crowded bucket is
+dealt into blocks, and each pair of blocks is a unit. Units that hold candidates get
+the sets of these classes, and compare them where they are. A pair is handled only in
+the first band it shares, so the links that each unit counts add up.
+
+Rows are told apart by a number of their own, never by ``doc_id``. Defined cases: a text
+of fewer than five words is one run; a text without words (or null) links to nothing;
+equal rows are copies like any others; a group goes by its least ``doc_id``, and by null
+only if it has no other.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popweave.llm import tables
@@ -75,25 +78,19 @@ def signature(runs: np.ndarray) -> np.ndarray:
     return (mix(low.astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
 
 
-def _node(runs: np.ndarray) -> int | None:
-    """The number that a set goes by among the links."""
-    return int(runs.sum().view(np.int64)) if len(runs) else None
-
-
 def _sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
-    keys, nodes, sizes, signatures = [], [], [], []
-    for doc_id, runs in zip(batch["doc_id"].to_pylist(), run_sets(batch["text"])):
+    keys, sizes, signatures = [], [], []
+    for row, runs in zip(batch["row"].to_pylist(), run_sets(batch["text"])):
         # Equal sets have equal sums under two hashes; a text without words is
         # known by its row alone.
-        keys.append(np.array([runs.sum(), mix(runs).sum()], np.uint64).tobytes() if len(runs) else b"%d" % (doc_id or 0))
-        nodes.append(_node(runs))
+        keys.append(np.array([runs.sum(), mix(runs).sum()], np.uint64).tobytes() if len(runs) else b"%020d" % row)
         sizes.append(len(runs))
         signatures.append(signature(runs).tobytes() if len(runs) else None)
     return pa.record_batch(
         {
+            "row": batch["row"],
             "doc_id": batch["doc_id"],
             "set_key": pa.array(keys, pa.binary()),
-            "node": pa.array(nodes, pa.int64()),
             "runs": pa.array(sizes, pa.int64()),
             "signature": pa.array(signatures, pa.binary()),
         }
@@ -109,14 +106,15 @@ def least_matches(similarity: float = SIMILARITY, tolerance: float = TOLERANCE)
     return {n: next(m for m in range(n + 1) if binomial_tail(m, n + 1, similarity) >= tolerance) for n in steps}
 
 
-def _whole_units(batches: Iterator[pa.RecordBatch], limit: int = 4096) -> Iterator[pa.Table]:
-    """Rows sorted by ``unit``, in tables that never split a unit."""
+def _whole_units(batches: Iterator[pa.RecordBatch], limit: int = 4096, size: int = 64 << 20) -> Iterator[pa.Table]:
+    """Rows sorted by ``unit``, in tables that never split a unit and otherwise end
+    after ``limit`` rows or ``size`` bytes."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
         held.append(batch)
-        if sum(b.num_rows for b in held) < limit:
+        if sum(b.num_rows for b in held) < limit and sum(b.nbytes for b in held) < size:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
         unit = np.asarray(table["unit"])
@@ -136,54 +134,53 @@ def _by_unit(rows: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], schema
     return rows.repartition("unit").sortWithinPartitions("unit", "node").mapInArrow(run, schema)
 
 
-def _groups_of(partner_of: np.ndarray, partner: np.ndarray, n: int) -> pa.Array:
-    """One list of partners for each of n rows."""
-    order = np.argsort(partner_of, kind="stable")
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(partner_of[order], np.arange(n + 1)), pa.int32()), pa.array(partner[order], pa.int64()))
-
-
-def _find_candidates(least: dict[int, int]):
-    def candidates(table: pa.Table) -> pa.RecordBatch:
-        unit, ids, band, block = (np.asarray(table[c]) for c in ("unit", "node", "band", "block"))
-        across = np.asarray(table["across"])
-        values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, VALUES)
-        bands = values.view(np.uint64)
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        first = np.arange(len(unit) - 1)
-        for apart in range(1, len(unit)):
-            first = first[first + apart < len(unit)]
-            first = first[unit[first] == unit[first + apart]]
-            if not len(first):
-                break
-            a, b = first, first + apart
-            fits = (~across[a] | (block[a] != block[b])) & (ids[a] != ids[b])
-            a, b = a[fits], b[fits]
-            fits = (bands[a] == bands[b]).argmax(1) == band[a]
-            a, b = a[fits], b[fits]
-            matches = np.zeros(len(a), np.int64)
-            for n, enough in least.items():
-                part = slice(n - COMPARED_AT_ONCE, n)
-                matches += (values[a, part] == values[b, part]).sum(1)
-                alive = matches >= enough
-                a, b, matches = a[alive], b[alive], matches[alive]
-            left.append(a)
-            right.append(b)
-        a, b = np.concatenate(left), np.concatenate(right)
-        involved = np.union1d(a, b)
-        return pa.record_batch(
-            {"unit": unit[involved], "node": ids[involved], "partners": _groups_of(np.searchsorted(involved, a), ids[b], len(involved))}
-        )
-
-    return candidates
-
-
-def _verify(similarity: float):
+def _candidate_pairs(table: pa.Table, least: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that may reach the threshold, by their signatures."""
+    unit, ids, band, block, across = (np.asarray(table[c]) for c in ("unit", "node", "band", "block", "across"))
+    values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, VALUES)
+    bands = values.view(np.uint64)
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    first = np.arange(len(unit) - 1)
+    for apart in range(1, len(unit)):
+        first = first[first + apart < len(unit)]
+        first = first[unit[first] == unit[first + apart]]
+        if not len(first):
+            break
+        a, b = first, first + apart
+        fits = (~across[a] | (block[a] != block[b])) & (ids[a] != ids[b])
+        a, b = a[fits], b[fits]
+        fits = (bands[a] == bands[b]).argmax(1) == band[a]
+        a, b = a[fits], b[fits]
+        matches = np.zeros(len(a), np.int64)
+        for n, enough in least.items():
+            part = slice(n - COMPARED_AT_ONCE, n)
+            matches += (values[a, part] == values[b, part]).sum(1)
+            alive = matches >= enough
+            a, b, matches = a[alive], b[alive], matches[alive]
+        left.append(a)
+        right.append(b)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _with_candidates(least: dict[int, int]):
+    """Keeps the rows of a unit that have a partner in it."""
+
+    def work(table: pa.Table) -> pa.RecordBatch:
+        kept = table.take(pa.array(np.union1d(*_candidate_pairs(table, least)))).combine_chunks()
+        return kept.to_batches()[0] if kept.num_rows else pa.RecordBatch.from_pylist([], kept.schema)
+
+    return work
+
+
+def _verify(similarity: float, least: dict[int, int]):
     def verified(table: pa.Table) -> pa.RecordBatch:
         """The exact links of each class in its unit: how many documents they
         lead to, and the least class that they connect it with."""
-        unit, ids, copies = (np.asarray(table[c]) for c in ("unit", "node", "copies"))
+        ids, copies = np.asarray(table["node"]), np.asarray(table["copies"])
         sets = [np.frombuffer(s, np.uint64) for s in table["runs"].to_pylist()]
-        partners = table["partners"].to_pylist()
+        left, right = _candidate_pairs(table, least)
+        order = np.argsort(left, kind="stable")
+        left, right = left[order], right[order]
         links, root = np.zeros(len(ids), np.int64), list(range(len(ids)))
 
         def find(i: int) -> int:
@@ -192,24 +189,19 @@ def _verify(similarity: float):
                 i = root[i]
             return i
 
-        edges = np.r_[np.flatnonzero(np.r_[True, unit[1:] != unit[:-1]]), len(unit)]
-        for start, end in zip(edges.tolist(), edges[1:].tolist()):
-            for i in range(start, end):
-                if not partners[i]:
-                    continue
-                own = sets[i]
-                others = start + np.searchsorted(ids[start:end], partners[i])
-                for at in range(0, len(others), 64):
-                    group = others[at : at + 64]
-                    sizes = np.array([len(sets[j]) for j in group])
-                    runs = np.concatenate([sets[j] for j in group])
-                    hit = own[np.minimum(np.searchsorted(own, runs), len(own) - 1)] == runs
-                    shared = np.add.reduceat(hit, np.cumsum(sizes) - sizes, dtype=np.int64)
-                    for j in group[shared >= similarity * (len(own) + sizes - shared) - 1e-9].tolist():
-                        links[i] += copies[j]
-                        links[j] += copies[i]
-                        a, b = sorted((find(i), find(j)))
-                        root[b] = a
+        for i in np.unique(left).tolist():
+            own, others = sets[i], right[np.searchsorted(left, i) : np.searchsorted(left, i, "right")]
+            for at in range(0, len(others), 64):
+                group = others[at : at + 64]
+                sizes = np.array([len(sets[j]) for j in group])
+                runs = np.concatenate([sets[j] for j in group])
+                hit = own[np.minimum(np.searchsorted(own, runs), len(own) - 1)] == runs
+                shared = np.add.reduceat(hit, np.cumsum(sizes) - sizes, dtype=np.int64)
+                for j in group[shared >= similarity * (len(own) + sizes - shared) - 1e-9].tolist():
+                    links[i] += copies[j]
+                    links[j] += copies[i]
+                    a, b = sorted((find(i), find(j)))
+                    root[b] = a
         linked = np.flatnonzero(links)
         return pa.record_batch({"node": ids[linked], "links": links[linked], "root": ids[[find(i) for i in linked.tolist()]].astype(np.int64)})
 
@@ -238,21 +230,27 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def link_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, class_id, text_id, n_links`` of every document: the least key
-    in its group, the least key with an equal set of word runs, and to how many
-    other documents it is linked."""
+def _numbered(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Some columns of ``docs`` with a number for each row, stored so that every later
+    step sees the same numbers."""
+    return store_rows(docs.select(F.monotonically_increasing_id().alias("row"), *columns), "numbered-texts")
+
+
+def link_rows(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id, class_id, text_id, n_links, kept`` and ``row`` of every row of ``texts``
+    (``row, doc_id, text``): the key of its group, the key of those with an equal set of
+    word runs, to how many other rows it is linked, and whether it is the one of its
+    group that stays."""
+    least = least_matches(similarity)
     shared = store_rows(
-        docs.select("doc_id", "text").mapInArrow(map_batches(_sketch), "doc_id bigint, set_key binary, node bigint, runs bigint, signature binary"), "sketches"
+        texts.mapInArrow(map_batches(_sketch), "row bigint, doc_id bigint, set_key binary, runs bigint, signature binary"), "sketches"
     )
-    classes = store_rows(
-        shared.groupBy("set_key").agg(
-            F.min("doc_id").alias("text_id"),
-            F.count("*").alias("copies"),
-            *[F.first(c).alias(c) for c in ("node", "runs", "signature")],
-        ),
-        "text-classes",
+    # A null key comes last. A class goes by the row of its first member.
+    member = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    classes = shared.groupBy("set_key").agg(
+        F.min(member).alias("first"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("runs", "signature")]
     )
+    classes = store_rows(classes.withColumn("node", F.col("first.row")), "text-classes")
     signed = classes.where(F.col("signature").isNotNull())
     # A band's bytes are eight of the signature's, so equal bands are equal keys.
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
@@ -274,43 +272,50 @@ def link_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         "block",
         (F.col("block") != F.col("other")).alias("across"),
     )
-    candidates = store_rows(
-        _by_unit(
-            units.join(signed.select("node", "signature"), "node"), _find_candidates(least_matches(similarity)), "unit bigint, node bigint, partners array<bigint>"
-        ),
-        "candidates",
-    )
+    unit_schema = "unit bigint, node bigint, band int, block int, across boolean, signature binary"
+    signed_units = units.join(signed.select("node", "signature"), "node").select("unit", "node", "band", "block", "across", "signature")
+    candidates = store_rows(_by_unit(signed_units, _with_candidates(least), unit_schema), "candidates")
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = list(run_sets(batch["text"]))
-        return pa.record_batch({"node": pa.array([_node(s) for s in found], pa.int64()), "runs": pa.array([s.tobytes() for s in found], pa.binary())})
-
-    wanted = broadcast_if_small(signed.join(candidates.select("node"), "node", "left_semi").select(F.col("text_id").alias("doc_id")).distinct())
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    found = texts.mapInArrow(map_batches(sets), "node bigint, runs binary").dropDuplicates(["node"])
-    members = candidates.join(found, "node").join(
-        signed.select("node", "copies"), "node"
-    )
-    links = store_rows(_by_unit(members, _verify(similarity), "node bigint, links bigint, root bigint"), "verified-links")
+        return pa.record_batch({"node": batch["row"], "runs": pa.array([s.tobytes() for s in run_sets(batch["text"])], pa.binary())})
+
+    wanted = broadcast_if_small(candidates.select(F.col("node").alias("row")).distinct())
+    found = texts.select("row", "text").join(wanted, "row", "left_semi").mapInArrow(map_batches(sets), "node bigint, runs binary")
+    members = candidates.join(found, "node").join(signed.select("node", "copies"), "node")
+    links = store_rows(_by_unit(members, _verify(similarity, least), "node bigint, links bigint, root bigint"), "verified-links")
     groups = connected(links.select("node", "root"))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
     described = store_rows(
-        classes.select("set_key", "node", "text_id", "copies")
+        classes.select("set_key", "node", "first", "copies")
         .join(counted, "node", "left")
         .join(groups, "node", "left")
-        .select("set_key", F.coalesce("root", "node").alias("root"), "text_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")),
+        .select("set_key", F.when(F.col("links") > 0, F.coalesce("root", "node")).alias("root"), "first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")),
         "described-classes",
     )
-    first = described.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("text_id").alias("class_id"))
-    described = described.join(first, "root", "left").select("set_key", F.coalesce("class_id", "text_id").alias("class_id"), "text_id", "n_links")
-    return shared.select("doc_id", "set_key").join(described, "set_key").drop("set_key")
+    leading = broadcast_if_small(described.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("first").alias("leader")))
+    led = described.join(leading, "root", "left").select("set_key", "first", F.coalesce("leader", "first").alias("leader"), "n_links")
+    return shared.select("row", "doc_id", "set_key").join(led, "set_key").select(
+        "row",
+        "doc_id",
+        F.col("leader.doc_id").alias("class_id"),
+        F.col("first.doc_id").alias("text_id"),
+        "n_links",
+        (F.col("row") == F.col("leader.row")).alias("kept"),
+    )
+
+
+def link_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id, class_id, text_id, n_links, kept`` of every document (see ``link_rows``)."""
+    return link_rows(_numbered(docs, F.col("doc_id"), F.col("text")), similarity).drop("row")
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without near copies, and of each group the one with the
     least key, with all columns."""
-    surplus = link_documents(docs, similarity).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(surplus), "doc_id", "left_anti").select(*[docs[c] for c in docs.columns])
+    numbered = _numbered(docs, F.struct(*docs.columns).alias("doc"))
+    linked = link_rows(numbered.select("row", "doc.doc_id", "doc.text"), similarity)
+    surplus = broadcast_if_small(linked.where(~F.col("kept")).select("row"))
+    return numbered.join(surplus, "row", "left_anti").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
