@@ -17,6 +17,16 @@ TRIM_CHARACTERS = "".join(chr(code) for code in range(0x21))
 # A number Long.parseLong accepts: an optional sign, then ASCII digits only.
 LONG_PATTERN = r"\A[+-]?[0-9]+\z"
 
+# The same, or with its digits grouped in threes by commas.
+GROUPED_LONG_PATTERN = r"\A[+-]?(?:[0-9]++|[0-9]{1,3}(?:,[0-9]{3})++)\z"
+
+# A field in quotes, with nothing but spaces and tabs around them, and one without.
+# Inside quotes, two of them stand for one. No part of the patterns gives back what it
+# has matched, so the time for a line grows with its length only.
+QUOTED_FIELD = r'[ \t]*+"[^"]*+(?:""[^"]*+)*+"[ \t]*+'
+BARE_FIELD = r'[ \t]*+(?:[^", \t][^,]*+)?+'
+ANY_FIELD = f"(?:{QUOTED_FIELD}|{BARE_FIELD})"
+
 # Field separators of the three parse policies.
 COMMA = ","
 COMMA_AND_SPACES = ", *"
@@ -95,3 +105,20 @@ def join_fields(separator: str, *columns: Column | str) -> Column:
     a null becomes the four letters ``null`` so fields never shift."""
     parts = [F.coalesce(_col(c).cast("string"), F.lit("null")) for c in columns]
     return F.concat_ws(separator, *parts)
+
+
+def quoted_fields(c: Column | str, count: int) -> Column:
+    """The first ``count`` fields of a comma-separated line in which quoted fields may
+    hold commas. Null if the line has fewer fields, or if any quoted field, also a later
+    one, does not end at its closing quote."""
+    c = _col(c)
+    pattern = r"\A" + ",".join([f"({ANY_FIELD})"] * count) + f"(?:,{ANY_FIELD})*+\\z"
+    parts = [F.btrim(F.regexp_extract(c, pattern, i + 1), F.lit(" \t")) for i in range(count)]
+    plain = [F.when(p.startswith('"'), F.replace(p.substr(F.lit(2), F.length(p) - 2), F.lit('""'), F.lit('"'))).otherwise(p) for p in parts]
+    return F.when(c.rlike(pattern), F.array(*plain))
+
+
+def parse_grouped_long(c: Column | str) -> Column:
+    """``parse_long`` that also takes digits grouped in threes by commas."""
+    c = _col(c)
+    return F.when(c.rlike(GROUPED_LONG_PATTERN), parse_long(F.replace(c, F.lit(","), F.lit(""))))

@@ -193,6 +193,31 @@ def latest_records(records: DataFrame) -> DataFrame:
     )
 
 
+def record_history(records: DataFrame) -> DataFrame:
+    """The versions of every record: from when to when which population was valid, and
+    how many loads said so. Of loads at the same time the one with the largest
+    ``record_id`` counts. Loads in a row with the same population, or none, are one
+    version; the last version has no end.
+
+    All steps are partitioned by the record, so the loads are shuffled and sorted once."""
+    keyed = records.where(F.col("state").isNotNull() & F.col("locality").isNotNull())
+    loads = keyed.select(*RECORD_IDENTITY, "loaded_at", "record_id", "population")
+    record = Window.partitionBy(*RECORD_IDENTITY)
+    in_order = record.orderBy("loaded_at", F.col("record_id").desc())
+    counting = loads.withColumn("_before", F.lag("loaded_at").over(in_order)).where(~F.col("loaded_at").eqNullSafe(F.col("_before")))
+    # A load that starts a version differs from the one before it, or is the first.
+    earlier = F.lag(F.struct("population")).over(in_order)
+    starts = counting.withColumns({"_starts": ~F.struct("population").eqNullSafe(earlier), "_load": F.row_number().over(in_order), "_loads": F.count(F.lit(1)).over(record)})
+    versions = starts.where("_starts")
+    return versions.select(
+        *RECORD_IDENTITY,
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_order).alias("valid_to"),
+        "population",
+        (F.coalesce(F.lead("_load").over(in_order), F.col("_loads") + 1) - F.col("_load")).alias("loads"),
+    )
+
+
 def population_change(latest: DataFrame) -> DataFrame:
     """Per locality and census year, the latest known population and its
     change since the locality's previous census year with a known population.

@@ -26,7 +26,9 @@ from popweave.functions.text import (
     field,
     java_trim,
     join_fields,
+    parse_grouped_long,
     parse_long,
+    quoted_fields,
     split_dropping_trailing,
     split_limited,
 )
@@ -94,6 +96,38 @@ def parse_strict(lines: DataFrame, value: str = "value") -> DataFrame:
     return classified.where(F.col("strict_status") == OK).select(*_keys(lines), *RECORD_COLUMNS)
 
 
+def repaired_columns(value: str | Column = "value") -> dict[str, Column]:
+    """A second, more patient reading for lines that the strict parse rejects: fields
+    may stand in quotes and be padded with spaces or tabs, the number may have its
+    thousands separated by commas, and fields after the third are ignored.
+    ``repaired`` says whether the line could be read so; if not, the record is null."""
+    fields = quoted_fields(java_trim(_text(value)), 3)
+    number = parse_grouped_long(F.get(fields, 2))
+    return {
+        "repaired": number.isNotNull(),
+        "state": F.when(number.isNotNull(), F.get(fields, 0)),
+        "locality": F.when(number.isNotNull(), F.get(fields, 1)),
+        "population": number,
+    }
+
+
+def repair_rejected(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Every line that the strict parse rejects, with the reason and, where it can be
+    repaired, the record."""
+    status = strict_columns(value)["strict_status"]
+    rejected = lines.withColumn("reason", status).where(F.col("reason").isin(FORMAT, NUMBER))
+    return rejected.select(*lines.columns, "reason", *[c.alias(n) for n, c in repaired_columns(value).items()])
+
+
+def all_records(lines: DataFrame, value: str = "value") -> DataFrame:
+    """The records of all lines that pass the strict parse or can be repaired."""
+    strict, repaired = strict_columns(value), repaired_columns(value)
+    passes = strict["strict_status"] == OK
+    fields = [F.when(passes, strict[c]).otherwise(repaired[c]).alias(c) for c in RECORD_COLUMNS]
+    keep = [c for c in lines.columns if c != value]
+    return lines.select(*keep, *fields).where(F.col("population").isNotNull())
+
+
 def lenient_columns(value: str | Column = "value") -> dict[str, Column]:
     """The lenient parse: split at a comma plus the spaces after it, drop empty
     trailing fields, and fill what is missing. No column is ever null."""

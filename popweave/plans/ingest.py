@@ -34,6 +34,11 @@ QUARANTINE_SCHEMA = (
     "state string, locality string, population bigint, kind string"
 )
 
+REPAIRS_SCHEMA = (
+    "source_file string, byte_offset bigint, ingested_at timestamp, value string, reason string, "
+    "repaired boolean, state string, locality string, population bigint"
+)
+
 
 # --- DataFrame-level jobs ---------------------------------------------------
 
@@ -90,6 +95,19 @@ def read_accepted(spark: SparkSession, output_path: str) -> DataFrame:
     )
 
 
+def run_repair(lines: DataFrame, output_path: str) -> None:
+    """Write the lines that the strict parse rejects to ``output_path``: those repaired
+    to ``repaired=true``, with their records, and the others to ``repaired=false``."""
+    columns = ["source_file", "byte_offset", "ingested_at", "value"]
+    P.repair_rejected(lines.select(*columns)).write.partitionBy("repaired").parquet(output_path)
+
+
+def read_repairs(spark: SparkSession, output_path: str) -> DataFrame:
+    """What ``run_repair`` wrote. A filter on ``repaired`` reads one folder only."""
+    stored = spark.read.schema(REPAIRS_SCHEMA).parquet(output_path)
+    return stored.select("source_file", "byte_offset", "ingested_at", "value", "reason", "repaired", *P.RECORD_COLUMNS)
+
+
 def lenient_records_table(lines: DataFrame) -> DataFrame:
     """Lenient records under the table's declared schema. The record columns
     are declared non-null (the lenient parse fills every gap), and ``to``
@@ -186,6 +204,15 @@ def reject_quarantine(spark: SparkSession, tables_dir: str, output_path: str | N
     return read_quarantine(spark, output_path)
 
 
+def repair_rejected_lines(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Read the rejected landed lines once more, allowing for quotes, thousands
+    separators, padding and extra fields; returns every one of them with its reason
+    and, if repaired, its record. Both kinds are written apart."""
+    output_path = output_path or fresh_work_dir(spark, "repairs")
+    run_repair(census_lines(spark, tables_dir), output_path)
+    return read_repairs(spark, output_path)
+
+
 def ingest_latest_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict records of each file's latest delivery, copies counted once."""
     return D.ingest_latest_deliveries(census_lines(spark, tables_dir))

@@ -113,6 +113,12 @@ def latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.latest_records(locality_records(spark, tables_dir))
 
 
+def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record's populations with the time for which each was valid, so that any
+    report can be repeated as of a past date."""
+    return D.record_history(locality_records(spark, tables_dir))
+
+
 def approx_population_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median and 90th percentile population per state."""
     return S.approx_quantiles_per_group(locality_records(spark, tables_dir))
