@@ -10,8 +10,12 @@ losing or repeating output:
   state store;
 * distinct lines are compared with the lines already written for the same
   deliveries, however late a delivery arrives;
-* per-state and per-file tables are merged batch by batch into buckets
-  (``stores``), of which a batch rewrites only those it has rows for.
+* counts and states per file live in the state store too; every batch appends the rows
+  that it changed, and readers take each file's newest row;
+* the top lists of all states are merged with each batch's own, written whole as a new
+  version of their table;
+* the table of each file's newest delivery is appended to by Spark's file sink, and
+  readers leave out what a newer delivery replaces.
 
 Each job takes a ``trigger``, the arguments of Spark's own, such as
 ``{"processingTime": "1 minute"}``, and returns the running query. Without one it
@@ -21,6 +25,12 @@ does.
 
 from __future__ import annotations
 
+import uuid
+import zlib
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -30,9 +40,8 @@ from popweave.operators import ranking as R
 from popweave.operators import relational as Q
 from popweave.operators.deliveries import LINE_IDENTITY, batch_date, match_rows
 from popweave.session import broadcast_if_small, store_rows
-from popweave.sources.sinks import read_if_exists
-from popweave.sources.tables import CENSUS_LINES_SCHEMA
-from popweave.streaming.stores import merge_into_store, read_store
+from popweave.sources.sinks import latest_version, read_if_exists, read_latest_version, write_version
+from popweave.sources.tables import CENSUS_LINES_SCHEMA, EXPECTED_FILES_SCHEMA
 
 INGEST_SCHEMA = "source_file string, byte_offset bigint, line string"
 THRESHOLD_SCHEMA = "source_file string, byte_offset bigint, state string, locality string, population bigint"
@@ -52,26 +61,46 @@ UPSERT_SCHEMA = (
     "population bigint, ingested_at timestamp"
 )
 DAY_COUNTS_SCHEMA = "batch_date date, lines bigint"
+FILE_STATUS_SCHEMA = (
+    "source_file string, announced boolean, deliveries bigint, first_ingested_at timestamp, "
+    "last_ingested_at timestamp, lines bigint, emitted_records bigint, rejected_lines bigint"
+)
+# What is kept of a file: its load times in microseconds, and of its latest delivery the
+# places of all lines and how many were emitted and rejected.
+FILE_STATE_SCHEMA = "announced boolean, loads array<bigint>, places binary, emitted bigint, rejected bigint"
 
 TOP_RANKS_STORE_SCHEMA = f"{TOP_RANKS_SCHEMA}, copies bigint"
 BATCH = "batch"
+# The longest age that the file source takes: no file is too old.
+ANY_AGE = f"{2**63 - 1}ms"
 # Copies that one step writes out when counted rows are repeated.
 COPIES_AT_ONCE = 1_000_000
 
 
+def _landed_files(spark: SparkSession, landing_dir: str, schema: str, max_files_per_trigger: int | None, max_file_age: str) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", max_file_age)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(landing_dir)
+
+
 def landed_lines(
-    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, max_file_age: str = "3650d"
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE
 ) -> DataFrame:
     """Landed line files (Parquet, the census-lines schema) anywhere below
     ``landing_dir``, as a stream, oldest files first. ``max_files_per_trigger``
-    bounds each micro-batch. Files whose modification time is more than
-    ``max_file_age`` before the newest one's are skipped; the source remembers
-    the names of all younger files."""
-    reader = spark.readStream.schema(CENSUS_LINES_SCHEMA).option("recursiveFileLookup", "true")
-    reader = reader.option("maxFileAge", max_file_age)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+    bounds each micro-batch. The source remembers the names of all files, or with
+    ``max_file_age``, such as ``90d``, only of those that are not that much older than
+    the newest, and skips older ones."""
+    return _landed_files(spark, landing_dir, CENSUS_LINES_SCHEMA, max_files_per_trigger, max_file_age)
+
+
+def landed_announcements(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE
+) -> DataFrame:
+    """Announcements of files as they land (Parquet, the expected-files schema), as a
+    stream like ``landed_lines``."""
+    return _landed_files(spark, landing_dir, EXPECTED_FILES_SCHEMA, max_files_per_trigger, max_file_age)
 
 
 def run_stream(
@@ -175,100 +204,195 @@ def stream_lines_per_batch_day(lines: DataFrame, output_dir: str, checkpoint_dir
     return run_stream(counts.writeStream.format("parquet").outputMode("append"), checkpoint_dir, output_dir, trigger)
 
 
-# --- stores merged batch by batch ---------------------------------------------
+# --- state per file -------------------------------------------------------------
 
 
-def stream_rejects_by_file(lines: DataFrame, store_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep strict-parse outcome counts per file current: each batch adds its
-    counts to the stored ones."""
+def _newest_rows(spark: SparkSession, output_dir: str, schema: str, key: str) -> DataFrame:
+    """Of the rows that batches appended, the newest of each key."""
+    stored = spark.read.schema(f"{schema}, {BATCH} string").parquet(output_dir)
+    values = [c for c in stored.columns if c not in (key, BATCH)]
+    newest = stored.groupBy(key).agg(F.max_by(F.struct(*values), BATCH).alias("_newest"))
+    return newest.select(key, "_newest.*")
 
-    def add(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        counts = [c for c in batch.columns if c != "source_file"]
-        return stored.unionByName(batch).groupBy("source_file").agg(*[F.sum(c).alias(c) for c in counts])
 
-    merge = merge_into_store(store_dir, FILE_COUNTS_SCHEMA, "source_file", P.rejects_by_file, add)
-    return run_stream(lines.writeStream.foreachBatch(merge), checkpoint_dir, trigger=trigger)
+def stream_rejects_by_file(lines: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep strict-parse outcome counts per file current: a running aggregate of which
+    every batch writes the files that it changed."""
+    writer = P.rejects_by_file(lines).writeStream.outputMode("update").foreachBatch(_write_batch(output_dir))
+    return run_stream(writer, checkpoint_dir, trigger=trigger)
 
 
-def read_rejects_by_file(spark: SparkSession, store_dir: str) -> DataFrame:
+def read_rejects_by_file(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current counts per file."""
-    return read_store(spark, store_dir, FILE_COUNTS_SCHEMA)
+    return _newest_rows(spark, output_dir, FILE_COUNTS_SCHEMA, "source_file")
+
+
+def _pack(places: np.ndarray) -> bytes:
+    """Sorted numbers by their differences, two to three bytes each for usual lines."""
+    return zlib.compress(np.diff(places, prepend=0).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(packed), np.int64))
+
+
+def _update_file_status():
+    """The step from a file's state and its new rows to its next state and status.
+    (Built by a function so that it travels to the Python workers with the task.)"""
+
+    def update(key: tuple, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        known = state.getOption
+        announced, loads, packed, emitted, rejected = known if known else (False, [], None, 0, 0)
+        places = _unpack(packed) if packed else np.zeros(0, np.int64)
+        loads = list(loads)
+        for rows in parts:
+            announced = bool(announced or rows["announced"].any())
+            landed = rows[~rows["announced"]]
+            if landed.empty:
+                continue
+            newest = int(landed["loaded"].max())
+            if not loads or newest > max(loads):
+                places, emitted, rejected = np.zeros(0, np.int64), 0, 0
+            loads = sorted({*loads, *landed["loaded"].astype("int64").tolist()})
+            current = landed[landed["loaded"] == loads[-1]].drop_duplicates("byte_offset")
+            current = current[~current["byte_offset"].isin(places)]
+            emitted += int(current["emitted"].sum())
+            rejected += int(current["rejected"].sum())
+            places = np.union1d(places, current["byte_offset"].to_numpy(np.int64))
+        state.update((announced, loads, _pack(places), emitted, rejected))
+        time = lambda micros: pd.Timestamp(micros, unit="us", tz="UTC")
+        yield pd.DataFrame(
+            {
+                "source_file": [key[0]],
+                "announced": [announced],
+                "deliveries": [len(loads)],
+                "first_ingested_at": pd.Series([time(loads[0]) if loads else pd.NaT], dtype="datetime64[us, UTC]"),
+                "last_ingested_at": pd.Series([time(loads[-1]) if loads else pd.NaT], dtype="datetime64[us, UTC]"),
+                "lines": [len(places)],
+                "emitted_records": [emitted],
+                "rejected_lines": [rejected],
+            }
+        )
+
+    return update
+
+
+def stream_file_status(
+    lines: DataFrame, announcements: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep one status per file that was announced or landed: its deliveries, and how
+    many lines of the latest one the strict parse emits and rejects. Both inputs are
+    streams and may bring rows in any order; of an older delivery that arrives late only
+    the load time counts. Of the latest delivery the places of its lines are kept, as
+    rows stored twice may arrive in different batches."""
+    status = P.strict_columns()["strict_status"]
+    landed = lines.select(
+        "source_file",
+        F.lit(False).alias("announced"),
+        F.unix_micros("ingested_at").alias("loaded"),
+        "byte_offset",
+        (status == P.OK).alias("emitted"),
+        status.isin(P.FORMAT, P.NUMBER).alias("rejected"),
+    )
+    nothing = F.lit(0).cast("bigint")
+    announced = announcements.select(
+        "source_file", F.lit(True).alias("announced"), nothing.alias("loaded"), nothing.alias("byte_offset"), F.lit(False).alias("emitted"), F.lit(False).alias("rejected")
+    )
+    statuses = landed.unionByName(announced).groupBy("source_file").applyInPandasWithState(
+        _update_file_status(), FILE_STATUS_SCHEMA, FILE_STATE_SCHEMA, "update", "NoTimeout"
+    )
+    return run_stream(statuses.writeStream.outputMode("update").foreachBatch(_write_batch(output_dir)), checkpoint_dir, trigger=trigger)
 
 
-def top_n_merge(store_dir: str, n: int):
-    """The ``foreachBatch`` function of ``stream_top_n_per_state``."""
+def read_file_status(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current status of every file."""
+    return _newest_rows(spark, output_dir, FILE_STATUS_SCHEMA, "source_file")
+
+
+# --- top lists, merged with each batch's own ---------------------------------------
+
 
-    def fresh(batch: DataFrame) -> DataFrame:
-        return R.top_n_rows(P.parse_gated(batch).select(*P.RECORD_COLUMNS), n, "state", R.line_order())
+def _merge_into_table(table_dir: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that replaces the table by ``merge(stored, batch)``,
+    as a version named after the batch. A batch that is replayed after its version was
+    published changes nothing. A table belongs to one checkpoint."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark, name = batch.sparkSession, f"{batch_id:012d}"
+        last = latest_version(spark, table_dir)
+        if last is None or last < name:
+            merged = merge(read_latest_version(spark, table_dir, schema), batch)
+            write_version(merged, table_dir, f"{name}-{uuid.uuid4().hex[:8]}")
+
+    return apply
+
+
+def top_n_merge(table_dir: str, n: int):
+    """The ``foreachBatch`` function of ``stream_top_n_per_state``."""
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        merged = R.merge_top_n_rows(stored, batch, n, "state", R.line_order())
+        rows = P.parse_gated(batch).select(*P.RECORD_COLUMNS)
+        merged = R.top_n_rows(stored.select(*P.RECORD_COLUMNS).unionByName(rows), n, "state", R.line_order())
         return merged.select("state", F.col("pos").cast("int").alias("pos"), "locality", "population")
 
-    return merge_into_store(store_dir, TOP_N_SCHEMA, "state", fresh, merge)
+    return _merge_into_table(table_dir, TOP_N_SCHEMA, merge)
 
 
-def stream_top_n_per_state(lines: DataFrame, store_dir: str, checkpoint_dir: str, n: int = 5, trigger: dict | None = None) -> StreamingQuery:
-    """Keep each state's N most populous gated records current: every batch
-    is reduced to its own top N per state and merged with the stored top N.
-    The store never holds more than N rows per state."""
+def stream_top_n_per_state(lines: DataFrame, table_dir: str, checkpoint_dir: str, n: int = 5, trigger: dict | None = None) -> StreamingQuery:
+    """Keep each state's N most populous gated records current: the stored top N and a
+    batch's rows are cut to N rows per state in every task, and again once they are
+    together. The table never holds more than N rows per state."""
     if not isinstance(n, int) or n < 1:
         raise ValueError(f"N must be a positive integer, got {n!r}")
-    return run_stream(lines.writeStream.foreachBatch(top_n_merge(store_dir, n)), checkpoint_dir, trigger=trigger)
+    return run_stream(lines.writeStream.foreachBatch(top_n_merge(table_dir, n)), checkpoint_dir, trigger=trigger)
+
 
+def read_top_n(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each state's current top N."""
+    return read_latest_version(spark, table_dir, TOP_N_SCHEMA)
 
-def stream_top_ranks_per_group(lines: DataFrame, store_dir: str, checkpoint_dir: str, k: int = 2, trigger: dict | None = None) -> StreamingQuery:
+
+def stream_top_ranks_per_group(lines: DataFrame, table_dir: str, checkpoint_dir: str, k: int = 2, trigger: dict | None = None) -> StreamingQuery:
     """Keep, per state, every row holding one of the K largest distinct
     populations seen so far. Equal rows are stored once with their number. A row
-    that falls out can never come back, so the store only needs the rows kept so
+    that falls out can never come back, so the table only needs the rows kept so
     far."""
 
-    def fresh(batch: DataFrame) -> DataFrame:
-        return P.parse_lenient(batch).groupBy(*P.RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        counted = stored.unionByName(batch).groupBy(*P.RECORD_COLUMNS).agg(F.sum("copies").alias("copies"))
-        return R.top_ranks_per_group(counted, k)
+        rows = P.parse_lenient(batch).select(*P.RECORD_COLUMNS, F.lit(1).cast("bigint").alias("copies"))
+        counted = stored.unionByName(rows).groupBy(*P.RECORD_COLUMNS).agg(F.sum("copies").alias("copies"))
+        return R.top_ranks_per_group(store_rows(counted, "counted-rows"), k)
 
-    merge_batch = merge_into_store(store_dir, TOP_RANKS_STORE_SCHEMA, "state", fresh, merge)
+    merge_batch = _merge_into_table(table_dir, TOP_RANKS_STORE_SCHEMA, merge)
     return run_stream(lines.writeStream.foreachBatch(merge_batch), checkpoint_dir, trigger=trigger)
 
 
-def read_top_ranks(spark: SparkSession, store_dir: str) -> DataFrame:
+def read_top_ranks(spark: SparkSession, table_dir: str) -> DataFrame:
     """The rows kept, each as often as it was landed."""
-    stored = read_store(spark, store_dir, TOP_RANKS_STORE_SCHEMA)
+    stored = read_latest_version(spark, table_dir, TOP_RANKS_STORE_SCHEMA)
     steps = F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1, F.lit(COPIES_AT_ONCE).cast("bigint"))
     some = stored.withColumn("_first", F.explode(steps))
     here = F.least(F.col("copies") - F.col("_first"), F.lit(COPIES_AT_ONCE)).cast("int")
     return some.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), here))).select(*P.RECORD_COLUMNS)
 
 
-def _upsert_rows(batch: DataFrame) -> DataFrame:
-    """Each strict record once. The other lines of a delivery leave one row
-    without an offset, so a delivery is known even if it has no record."""
-    cols = P.strict_columns()
-    parsed = batch.select("source_file", "byte_offset", "ingested_at", *[c.alias(n) for n, c in cols.items()])
-    of_record = lambda c: F.when(F.col("strict_status") == P.OK, F.col(c)).alias(c)
-    return parsed.select(
-        "source_file", *[of_record(c) for c in ("byte_offset", "state", "locality", "population")], "ingested_at"
-    ).distinct()
-
-
-def _newest_deliveries(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    rows = stored.unionByName(batch)
-    newest = broadcast_if_small(rows.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at")))
-    return rows.join(newest, ["source_file", "ingested_at"], "left_semi").distinct()
+# --- each file's newest delivery ----------------------------------------------------
 
 
 def stream_latest_delivery_upsert(lines: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert strict records keyed by (source_file, byte_offset). A newer
-    delivery replaces all of the file's earlier records (offsets it lacks or
-    rejects disappear), an older one changes nothing, and a batch rewrites only
-    the buckets of its own files."""
-    merge = merge_into_store(table_dir, UPSERT_SCHEMA, "source_file", _upsert_rows, _newest_deliveries)
-    return run_stream(lines.writeStream.foreachBatch(merge), checkpoint_dir, trigger=trigger)
+    """Upsert strict records keyed by (source_file, byte_offset). Every delivery is
+    appended once; lines without a record leave a row without an offset, so a delivery
+    is known even if it has no record. ``read_upsert_table`` resolves the rest: a newer
+    delivery replaces all of the file's earlier records (offsets it lacks or rejects
+    disappear), whichever of them landed first."""
+    parsed = lines.select("source_file", "byte_offset", "ingested_at", *[c.alias(n) for n, c in P.strict_columns().items()])
+    of_record = lambda c: F.when(F.col("strict_status") == P.OK, F.col(c)).alias(c)
+    rows = parsed.select("source_file", *[of_record(c) for c in ("byte_offset", "state", "locality", "population")], "ingested_at")
+    return run_stream(rows.writeStream.format("parquet").outputMode("append"), checkpoint_dir, table_dir, trigger)
 
 
 def read_upsert_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The upserted table: the records of each file's newest delivery."""
-    return read_store(spark, table_dir, UPSERT_SCHEMA).where(F.col("byte_offset").isNotNull())
+    """The upserted table: the records of each file's newest delivery, copies once."""
+    stored = spark.read.schema(UPSERT_SCHEMA).parquet(table_dir)
+    newest = broadcast_if_small(stored.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at")))
+    return stored.where(F.col("byte_offset").isNotNull()).join(newest, ["source_file", "ingested_at"], "left_semi").distinct().select(*stored.columns)

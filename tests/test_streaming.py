@@ -3,15 +3,18 @@ batch sizes, and survive stops and restarts without losing or repeating."""
 
 import datetime as dt
 import os
+import random
 
+import duckdb
 import pytest
 
 from popweave.operators import deliveries as D
 from popweave.operators import parsing as P
-from popweave.plans import refresh, reports
+from popweave.plans import expected_sql, refresh, reports
 from popweave.session import fresh_work_dir
-from popweave.sources.tables import CENSUS_LINES_SCHEMA
+from popweave.sources.tables import CENSUS_LINES_SCHEMA, EXPECTED_FILES_SCHEMA
 from popweave.streaming import jobs as S
+from tests.compare import canonical, spark_rows
 
 DAY = dt.datetime(2025, 3, 1, 6, 0, 0)
 
@@ -86,7 +89,7 @@ def test_stream_top_n_matches_batch(spark, dirs):
     rows = _made_up_lines()
     _stream_in_two_runs(spark, rows, S.stream_top_n_per_state, landing, out, ckpt)
     batch = reports.build_top_n(spark.createDataFrame(rows, CENSUS_LINES_SCHEMA), 5)
-    store = S.read_store(spark, out, S.TOP_N_SCHEMA)
+    store = S.read_top_n(spark, out)
     assert _sorted(store) == _sorted(batch)
     assert store.groupBy("state").count().where("count > 5").count() == 0
 
@@ -167,19 +170,40 @@ def test_distinct_lines_keep_deliveries_that_arrive_late(spark, dirs):
     assert [r[0] for r in S.read_distinct_lines(spark, out).orderBy("source_file").collect()] == ["f0", "f40"]
 
 
-def test_a_batch_rewrites_only_its_own_buckets(spark, dirs):
-    from popweave.streaming import stores
-
+def test_an_upserted_delivery_without_records_removes_the_earlier_ones(spark, dirs):
     landing, out, ckpt = dirs
-    _land(spark, [(f"f{i}", 0, f"S,L{i},1", DAY) for i in range(40)], landing, "part-0")
+    _land(spark, [(f"f{i}", 0, f"S,L{i},1", DAY) for i in range(4)], landing, "part-0")
     S.stream_latest_delivery_upsert(S.landed_lines(spark, landing, 1), out, ckpt)
-    before = stores._newest_buckets(spark, out)[1]
-    _land(spark, [("f7", 0, "S,New,2", DAY + dt.timedelta(days=1))], landing, "part-1")
+    later = DAY + dt.timedelta(days=1)
+    _land(spark, [("f1", 0, "S,New,2", later), ("f2", 0, "no record", later)], landing, "part-1")
     S.stream_latest_delivery_upsert(S.landed_lines(spark, landing, 1), out, ckpt)
-    after = stores._newest_buckets(spark, out)[1]
-    assert len(before) > 1 and sum(before[b] != after[b] for b in before) == 1
     table = {r["source_file"]: r["locality"] for r in S.read_upsert_table(spark, out).collect()}
-    assert table == {f"f{i}": "New" if i == 7 else f"L{i}" for i in range(40)}
+    assert table == {"f0": "L0", "f1": "New", "f3": "L3"}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_file_status_does_not_depend_on_arrival(spark, tmp_path, seed):
+    """Any order of rows, deliveries cut apart, restarts after every few files."""
+    rng = random.Random(seed)
+    lines = _made_up_lines()
+    announced = [(i, f, DAY) for i, f in enumerate([lines[0][0], lines[40][0], "landing/never.csv", lines[0][0]])]
+    tables = tmp_path / "tables"
+    spark.createDataFrame(lines, CENSUS_LINES_SCHEMA).write.parquet(f"{tables}/census_lines.parquet/all")
+    spark.createDataFrame(announced, EXPECTED_FILES_SCHEMA).write.parquet(f"{tables}/expected_files.parquet/all")
+    rng.shuffle(lines)
+    rng.shuffle(announced)
+    landing, notices, out, ckpt = (fresh_work_dir(spark, p) for p in ("landing", "notices", "out", "checkpoint"))
+    for step in range(3):
+        for half in range(2):
+            _land(spark, lines[step * 2 + half :: 6], landing, f"part-{step}-{half}")
+        spark.createDataFrame(announced[step::3], EXPECTED_FILES_SCHEMA).coalesce(1).write.parquet(f"{notices}/part-{step}")
+        S.stream_file_status(S.landed_lines(spark, landing, 1), S.landed_announcements(spark, notices), out, ckpt)
+    sql = expected_sql("file_status").replace("census_lines", f"read_parquet('{tables}/census_lines.parquet/all/*.parquet')")
+    sql = sql.replace("expected_files", f"read_parquet('{tables}/expected_files.parquet/all/*.parquet')")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    expected = sorted((tuple(canonical(v) for v in r) for r in con.sql(sql).fetchall()), key=repr)
+    assert spark_rows(S.read_file_status(spark, out)) == expected
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
@@ -222,4 +246,4 @@ def test_a_batch_replayed_after_a_crash_is_merged_once(spark, dirs):
         S.run_stream(writer, ckpt)
     S.stream_top_n_per_state(S.landed_lines(spark, landing, 1), out, ckpt)
     batch = reports.build_top_n(spark.createDataFrame(rows, CENSUS_LINES_SCHEMA), 5)
-    assert _sorted(S.read_store(spark, out, S.TOP_N_SCHEMA)) == _sorted(batch)
+    assert _sorted(S.read_top_n(spark, out)) == _sorted(batch)
