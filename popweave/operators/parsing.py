@@ -96,36 +96,38 @@ def parse_strict(lines: DataFrame, value: str = "value") -> DataFrame:
     return classified.where(F.col("strict_status") == OK).select(*_keys(lines), *RECORD_COLUMNS)
 
 
-def repaired_columns(value: str | Column = "value") -> dict[str, Column]:
-    """A second, more patient reading for lines that the strict parse rejects: fields
-    may stand in quotes and be padded with spaces or tabs, the number may have its
-    thousands separated by commas, and fields after the third are ignored.
-    ``repaired`` says whether the line could be read so; if not, the record is null."""
-    fields = quoted_fields(java_trim(_text(value)), 3)
-    number = parse_grouped_long(F.get(fields, 2))
-    return {
-        "repaired": number.isNotNull(),
-        "state": F.when(number.isNotNull(), F.get(fields, 0)),
-        "locality": F.when(number.isNotNull(), F.get(fields, 1)),
-        "population": number,
-    }
+def _read_again(classified: DataFrame, value: str) -> DataFrame:
+    """A second, more patient reading for lines that the strict parse rejects, as the
+    record ``_second``: fields may stand in quotes and be padded with spaces or tabs, the
+    number may have its thousands separated by commas, and fields after the third are
+    ignored. Its population is null if the line can't be read so either."""
+    fields = F.when(F.col("strict_status").isin(FORMAT, NUMBER), quoted_fields(java_trim(_text(value)), 3))
+    # A column of its own, so that no line is matched again for each of its fields.
+    split = classified.withColumn("_fields", fields)
+    number = parse_grouped_long(F.get("_fields", F.lit(2)))
+    record = F.struct(F.get("_fields", F.lit(0)).alias("state"), F.get("_fields", F.lit(1)).alias("locality"), number.alias("population"))
+    return split.withColumn("_second", record).drop("_fields")
 
 
 def repair_rejected(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Every line that the strict parse rejects, with the reason and, where it can be
-    repaired, the record."""
-    status = strict_columns(value)["strict_status"]
-    rejected = lines.withColumn("reason", status).where(F.col("reason").isin(FORMAT, NUMBER))
-    return rejected.select(*lines.columns, "reason", *[c.alias(n) for n, c in repaired_columns(value).items()])
+    """Every line that the strict parse rejects, with the reason, whether it is
+    ``repaired`` and, if so, the record."""
+    read = _read_again(lines.withColumn("strict_status", strict_columns(value)["strict_status"]), value)
+    repaired = F.col("_second.population").isNotNull()
+    return read.where(F.col("strict_status").isin(FORMAT, NUMBER)).select(
+        *lines.columns,
+        F.col("strict_status").alias("reason"),
+        repaired.alias("repaired"),
+        *[F.when(repaired, F.col(f"_second.{c}")).alias(c) for c in RECORD_COLUMNS],
+    )
 
 
 def all_records(lines: DataFrame, value: str = "value") -> DataFrame:
     """The records of all lines that pass the strict parse or can be repaired."""
-    strict, repaired = strict_columns(value), repaired_columns(value)
-    passes = strict["strict_status"] == OK
-    fields = [F.when(passes, strict[c]).otherwise(repaired[c]).alias(c) for c in RECORD_COLUMNS]
+    read = _read_again(classify_strict(lines, value), value)
+    fields = [F.when(F.col("strict_status") == OK, F.col(c)).otherwise(F.col(f"_second.{c}")).alias(c) for c in RECORD_COLUMNS]
     keep = [c for c in lines.columns if c != value]
-    return lines.select(*keep, *fields).where(F.col("population").isNotNull())
+    return read.select(*keep, *fields).where(F.col("population").isNotNull())
 
 
 def lenient_columns(value: str | Column = "value") -> dict[str, Column]:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from popweave.session import materialize
+from popweave.session import broadcast_if_small, materialize
 
 # Default bound of the threshold report: one million less one.
 DEFAULT_BOUND = 999_999
@@ -71,15 +71,28 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int = 20, pos: str = "pos")
     return first.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias(pos), *df.columns)
 
 
+def _check_count(n: int) -> None:
+    if not isinstance(n, int) or n < 1:
+        raise ValueError(f"partition count must be a positive integer, got {n!r}")
+
+
 def cluster_by_key(df: DataFrame, n: int = 1, key: str = "state") -> DataFrame:
     """Hash-partition into exactly ``n`` partitions so that all rows of a key
     sit in one partition. The count is the one requested, not capped by the
     input's partition count."""
-    if not isinstance(n, int) or n < 1:
-        raise ValueError(f"partition count must be a positive integer, got {n!r}")
+    _check_count(n)
     return df.repartition(n, key)
 
 
+def deal_by_key(df: DataFrame, n: int, key: str = "state") -> DataFrame:
+    """Deal the keys in turn to ``n`` partitions, all rows of a key to the same one. Unlike
+    hashing, this leaves no partition empty as long as there are ``n`` keys."""
+    _check_count(n)
+    numbered = broadcast_if_small(number_rows(df.select(F.col(key).alias("_key")).distinct(), [F.col("_key").asc_nulls_first()], "_number"))
+    dealt = df.join(numbered, F.col(key).eqNullSafe(F.col("_key")))
+    return dealt.repartitionById(n, (F.col("_number") % n).cast("int")).select(*df.columns)
+
+
 def partition_spread(clustered: DataFrame, key: str = "state") -> DataFrame:
     """Per key: its rows and the number of partitions that hold any of them."""
     tagged = clustered.withColumn("_part", F.spark_partition_id())

@@ -86,13 +86,13 @@ def build_top_n(lines: DataFrame, n: int = 5) -> DataFrame:
 def write_top_n_report(lines: DataFrame, output_path: str, n: int = 5, partitions: int = 1) -> DataFrame:
     """Write each state's top N as ``state, locality, population`` text lines,
     in position order within each state, all lines of a state in one of
-    ``partitions`` files. Ranking happens before clustering, so every task
-    ships at most N rows per state; only the ranked rows are re-clustered."""
+    ``partitions`` files (fewer only if there are fewer states). Ranking happens
+    before the states are dealt to files, so every task ships at most N rows per state."""
     if not isinstance(partitions, int) or partitions < 1:
         raise ValueError(f"partition count must be a positive integer, got {partitions!r}")
     rows = materialize(build_top_n(lines, n))
-    clustered = Q.cluster_by_key(rows, partitions, "state").sortWithinPartitions("state", "pos")
-    clustered.select(P.format_spaced().alias("value")).write.text(output_path)
+    clustered = rows.repartition(1) if partitions == 1 else Q.deal_by_key(rows, partitions, "state")
+    clustered.sortWithinPartitions("state", "pos").select(P.format_spaced().alias("value")).write.text(output_path)
     return rows
 
 

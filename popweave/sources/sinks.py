@@ -14,6 +14,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Longest folder name, less the column name before the value.
+FOLDER_NAME_BYTES = 200
+# What the folders of longer values are called, before their digest, and the prefix of
+# the column with the whole value.
+SHORT_NAME = "sha256~"
+WHOLE = "whole_"
 RECORD_CSV_SCHEMA = "state string, locality string, population bigint"
 VERSION_COLUMN = "version"
 # Folder beside the versions that names the complete ones.
@@ -62,18 +68,41 @@ def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFram
     return spark.read.text(path).withColumnRenamed("value", column)
 
 
+def _has_long_name(key: str) -> Column:
+    """Whether a value can't name a folder: with every character but letters, digits
+    and spaces escaped, it may be longer than file systems allow. Values that look like
+    the short names count as well, so no two values share a folder."""
+    escaped = F.octet_length(key) + 2 * F.char_length(F.regexp_replace(key, "[A-Za-z0-9 ]", ""))
+    return F.coalesce((escaped > FOLDER_NAME_BYTES) | F.startswith(F.col(key), F.lit(SHORT_NAME)), F.lit(False))
+
+
 def write_partitioned(df: DataFrame, path: str, key: str, fmt: str = "parquet") -> None:
     """Write one sub-folder per value of ``key`` (values unsafe in a path are
-    escaped by the writer). A rebalance by the key lets adaptive execution
+    escaped by the writer; one too long for a folder name goes by its digest, with the
+    value in a column of its own). A rebalance by the key lets adaptive execution
     keep each key in few files while splitting a hot key over several tasks."""
-    df.hint("rebalance", key).write.partitionBy(key).format(fmt).save(path)
+    long = _has_long_name(key)
+    short_name = F.concat(F.lit(SHORT_NAME), F.sha2(key, 256))
+    named = df.withColumns({f"{WHOLE}{key}": F.when(long, F.col(key)), key: F.when(long, short_name).otherwise(F.col(key))})
+    named.hint("rebalance", key).write.partitionBy(key).format(fmt).save(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: str, key: str = "state", fmt: str = "parquet") -> DataFrame:
     """Read a folder written by ``write_partitioned`` with a declared schema,
     so partition values come back as strings, unchanged. A filter on the key
-    reads only the matching sub-folders."""
-    return spark.read.schema(schema).format(fmt).load(path)
+    reads only the matching sub-folder, and those of values too long for a name."""
+    stored = spark.read.schema(f"{schema}, {WHOLE}{key} string").format(fmt).load(path)
+    by_digest = F.coalesce(F.startswith(F.col(key), F.lit(SHORT_NAME)), F.lit(False))
+    whole = stored.where(by_digest).withColumn(key, F.col(f"{WHOLE}{key}"))
+    return stored.where(~by_digest).unionByName(whole).drop(f"{WHOLE}{key}")
+
+
+def read_key(spark: SparkSession, path: str, schema: str, value: str, key: str = "state", fmt: str = "parquet") -> DataFrame:
+    """The rows of one value, of any length, from its own sub-folder."""
+    named = spark.range(1).select(F.lit(value).alias(key)).select(F.when(_has_long_name(key), F.sha2(key, 256))).first()[0]
+    rows = spark.read.schema(f"{schema}, {WHOLE}{key} string").format(fmt).load(path)
+    rows = rows.where(F.col(key) == (SHORT_NAME + named if named else value))
+    return rows.withColumn(key, F.lit(value)).drop(f"{WHOLE}{key}")
 
 
 def new_version_name() -> str:
@@ -117,6 +146,10 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
 
 def read_latest_version(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The rows of the newest version of a versioned table."""
-    version = latest_version(spark, table_dir)
+    return read_version(spark, table_dir, latest_version(spark, table_dir), schema)
+
+
+def read_version(spark: SparkSession, table_dir: str, version: str | None, schema: str) -> DataFrame:
+    """The rows of one version; none where ``version`` is None."""
     rows = None if version is None else read_if_exists(spark, f"{table_dir.rstrip('/')}/{VERSION_COLUMN}={version}", schema)
     return spark.createDataFrame([], schema) if rows is None else rows

@@ -40,7 +40,7 @@ from popweave.operators import ranking as R
 from popweave.operators import relational as Q
 from popweave.operators.deliveries import LINE_IDENTITY, batch_date, match_rows
 from popweave.session import broadcast_if_small, store_rows
-from popweave.sources.sinks import latest_version, read_if_exists, read_latest_version, write_version
+from popweave.sources.sinks import latest_version, read_if_exists, read_latest_version, read_version, write_version
 from popweave.sources.tables import CENSUS_LINES_SCHEMA, EXPECTED_FILES_SCHEMA
 
 INGEST_SCHEMA = "source_file string, byte_offset bigint, line string"
@@ -321,7 +321,7 @@ def _merge_into_table(table_dir: str, schema: str, merge: Callable[[DataFrame, D
         spark, name = batch.sparkSession, f"{batch_id:012d}"
         last = latest_version(spark, table_dir)
         if last is None or last < name:
-            merged = merge(read_latest_version(spark, table_dir, schema), batch)
+            merged = merge(read_version(spark, table_dir, last, schema), batch)
             write_version(merged, table_dir, f"{name}-{uuid.uuid4().hex[:8]}")
 
     return apply

@@ -144,6 +144,26 @@ def test_partitioned_write_round_trips_unsafe_state_names(spark, scratch):
         sinks.write_partitioned(df, scratch, "state")
 
 
+def test_long_states_have_folders_of_their_own(spark, scratch):
+    names = ["é" * 300, "é" * 299 + "e", "/" * 90, "sha256~x", "short"]  # made-up states
+    schema = "byte_offset long, state string"
+    sinks.write_partitioned(spark.createDataFrame(list(enumerate(names)), schema), scratch, "state")
+    assert len(glob.glob(os.path.join(_local(scratch), "state=*"))) == len(names)
+    back = sinks.read_partitioned(spark, scratch, schema)
+    assert sorted(map(tuple, back.collect())) == list(enumerate(names))
+    for i, name in enumerate(names):
+        one = sinks.read_key(spark, scratch, schema, name)
+        assert [tuple(r) for r in one.collect()] == [(i, name)]
+        assert len(one.inputFiles()) == len(names) and one.select(F.input_file_name()).distinct().count() == 1
+
+
+@pytest.mark.parametrize("states", [8, 20])
+def test_top_n_report_writes_as_many_files_as_asked(spark, scratch, states):
+    rows = [("f", i, f"State {i % states},L{i},{i}", None) for i in range(100)]
+    reports.write_top_n_report(spark.createDataFrame(rows, LINES_SCHEMA), scratch, n=3, partitions=8)
+    assert len(glob.glob(os.path.join(_local(scratch), "part-*"))) == 8
+
+
 def test_records_table_rerun_replaces_contents(spark, scratch):
     rows = [("f", 0, "A,b,3", None), ("f", 6, "", None)]
     lines = spark.createDataFrame(rows, LINES_SCHEMA)
