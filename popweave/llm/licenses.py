@@ -1,10 +1,13 @@
 """Finding the licence of each file, from its own notice or from its folder.
 
-A file has a licence's notice if it holds its text or its usual header, or gives its
-full name or SPDX identifier. Texts and headers are compared with windows of the file
-as long as they are, over line ends or within a line: the cosine of TF-IDF vectors,
-where words that few files have weigh most. A window is laid wherever four words in a
-row are those of the licence. Names must be exact. Of several licences, the one that
+A file has a licence's notice if some part of it is much like the licence's text, its
+usual header or a sentence that grants it. How much is the cosine of TF-IDF vectors,
+where words that few files have weigh most. Whole texts and headers are compared with
+windows of the file as long as they are, over line ends or within a line, laid where
+four words in a row are those of the licence; one in fifty of a window's words must start
+such a run. A licence's name or SPDX identifier only says where to look for a short
+notice: the line and the sentence around it are compared with the usual sentences, so
+an article that mentions a licence is not under it. Of several licences, the one that
 explains the most words wins, so a name inside another licence's text does not count.
 
 A file without a notice takes the licence of the nearest folder above it that has one.
@@ -28,8 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from popweave.llm import tables
-from popweave.llm.words import LETTER_OR_DIGIT, LOWER, hash_spans, map_batches, split_words, text_of_word, text_slices, window_hashes
-from popweave.session import store_rows
+from popweave.llm.words import LETTER_OR_DIGIT, LOWER, SPACE_BYTES, hash_spans, map_batches, split_words, text_of_word, text_slices, window_hashes
+from popweave.session import broadcast_if_small, store_rows
 
 # Licences whose whole text is in the folder license_texts.
 WHOLE_TEXTS = ["Apache-2.0", "BSD-3-Clause", "CC-BY-SA-4.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"]
@@ -68,7 +71,23 @@ NAMES = [
     ("MIT", ["MIT License"]),
     ("MPL-2.0", ["Mozilla Public License 2.0", "Mozilla Public License v. 2.0", "Mozilla Public License Version 2.0"]),
 ]
+# Sentences that grant a licence.
+GRANTS = [
+    "{}",
+    "License: {}",
+    "Licensed under {}",
+    "Licensed under the {}",
+    "Released under the {}",
+    "Distributed under the {}",
+    "Available under the {}",
+    "Published under the {}",
+    *[f"This {work} is licensed under the {{}}" for work in ("work", "project", "software", "page")],
+    "This file is licensed under the terms of the {}",
+    "This program is distributed under the terms of the {}",
+]
 SIMILARITY = 0.7
+# A short notice has few words that could differ.
+SHORT_SIMILARITY = 0.85
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying)"
 # Words that fewer than one in so many texts have weigh the same.
 RAREST = 1 << 12
@@ -133,6 +152,14 @@ def _among(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, table[at] == values
 
 
+def _sentences(data: np.ndarray, starts: np.ndarray, line_ends: bool) -> np.ndarray:
+    """The number of the sentence, or of the line, that each word is in. Tags and empty
+    lines end both; a full stop ends a sentence if white space follows."""
+    after = np.r_[data[1:], np.uint8(10)]
+    stop = np.isin(data, list(b".!?")) & SPACE_BYTES[after] | np.isin(data, list(b"<>")) | (data == 10) & (line_ends | (after == 10))
+    return np.cumsum(stop)[starts]
+
+
 class Weights(NamedTuple):
     """The inverse document frequency of every word: that of the sorted ``words``,
     and ``rarest`` for all others."""
@@ -182,9 +209,10 @@ def find_notices(docs: DataFrame) -> DataFrame:
     """The rows with ``license`` and ``similarity`` in place of ``text``; the
     licence is null where the text has no notice."""
     references = [_reference(*r) for r in license_texts()]
-    names = [(license, _hashes(name)) for license, name in license_names()]
+    grants = lambda name: [_hashes(grant.format(name)) for grant in (GRANTS[:1] if name.startswith("SPDX") else GRANTS)]
+    names = [(license, _hashes(name), grants(name)) for license, name in license_names()]
     seeds = np.unique(np.concatenate([r.seeds for r in references]))
-    openings = np.unique([window_hashes(name, 2)[0] if len(name) > 1 else name[0] for _, name in names])
+    openings = np.unique([window_hashes(name, 2)[0] if len(name) > 1 else name[0] for _, name, _ in names])
     shared = docs.sparkSession.sparkContext.broadcast((references, names, seeds, openings, word_weights(docs)))
 
     def compared(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -202,12 +230,27 @@ def find_notices(docs: DataFrame) -> DataFrame:
             text_of = text_of_word(words)
             begins = np.flatnonzero(_among(window_hashes(hashes, 2), openings)[1] | _among(hashes, openings)[1][: max(len(hashes) - 1, 0)])
             begins = np.union1d(begins, np.arange(max(len(hashes) - 1, 0), len(hashes)))
-            for name, spelled in names:
+            parts = None
+            for name, spelled, sentences in names:
                 at = begins[begins + len(spelled) <= len(hashes)]
                 for k, word in enumerate(spelled):
                     at = at[hashes[at + k] == word]
-                for row in np.unique(text_of[at[text_of[at] == text_of[at + len(spelled) - 1]]]):
-                    offer(texts.first_row + row, name, 1.0, len(spelled))
+                at = at[text_of[at] == text_of[at + len(spelled) - 1]]
+                if not len(at):
+                    continue
+                if parts is None:
+                    parts = [_sentences(texts.data, words.starts, line_ends) for line_ends in (False, True)]
+                around = [
+                    np.c_[
+                        np.maximum(np.searchsorted(part, part[at]), words.first[text_of[at]]),
+                        np.minimum(np.searchsorted(part, part[at + len(spelled) - 1], "right"), words.first[text_of[at] + 1]),
+                    ]
+                    for part in parts
+                ]
+                for begin, end in np.unique(np.concatenate(around), axis=0):
+                    cosine, common = max(_compare(hashes[begin:end], sentence, weights) for sentence in sentences)
+                    if cosine >= SHORT_SIMILARITY:
+                        offer(texts.first_row + text_of[begin], name, cosine, common)
             runs = window_hashes(hashes, _SEED)
             hits = np.flatnonzero(_among(runs, seeds)[1])
             hits = hits[text_of[hits] == text_of[hits + _SEED - 1]]
@@ -215,10 +258,13 @@ def find_notices(docs: DataFrame) -> DataFrame:
                 place, found = _among(runs[hits], reference.seeds)
                 own = hits[found]
                 start = own - reference.places[place[found]]
-                rows, first, n = np.unique(text_of[own], return_index=True, return_counts=True)
+                # Seeds of one text and stretch as long as the reference vote for its place.
+                stretch = text_of[own] * (len(hashes) + 1) + (own - words.first[text_of[own]]) // len(reference.words)
+                _, first, n = np.unique(stretch, return_index=True, return_counts=True)
+                rows = text_of[own[first]]
                 size = np.minimum(np.diff(words.first)[rows], len(reference.words))
-                for k in np.flatnonzero(n * _SEED_SHARE >= size):
-                    # The place that most seeds agree on.
+                # A licence may lie across two stretches.
+                for k in np.flatnonzero(2 * n * _SEED_SHARE >= size):
                     starts, votes = np.unique(start[first[k] : first[k] + n[k]], return_counts=True)
                     begin = starts[votes.argmax()]
                     window = hashes[max(begin, words.first[rows[k]]) : min(begin + len(reference.words), words.first[rows[k] + 1])]
@@ -236,10 +282,11 @@ def inherit_licenses(files: DataFrame) -> DataFrame:
     """``files`` (with ``path`` and ``license``) with ``origin``: ``own`` for a
     notice in the file, ``folder`` for a licence taken from a folder above. Only
     distinct folders are joined with the folders above them."""
-    folder = F.regexp_extract("path", r"(?s)^(.*)/", 1)
+    folder = F.regexp_extract("path", r"(?s)^(.*)/", 1).alias("_folder")
     name = F.regexp_extract("path", r"(?s)([^/]*)$", 1)
-    placed = files.withColumn("_folder", folder)
-    notices = placed.where(F.col("license").isNotNull()).select("_folder", "license", name.rlike(LICENSE_FILE).alias("binding"))
+    others = [c for c in files.columns if c not in ("license", "origin")]
+    placed = files.select(folder, "license", F.struct(*others).alias("file"))
+    notices = files.where(F.col("license").isNotNull()).select(folder, "license", name.rlike(LICENSE_FILE).alias("binding"))
     binding = F.col("binding")
     one = lambda which: F.when(F.min(F.when(which, F.col("license"))) == F.max(F.when(which, F.col("license"))), F.min(F.when(which, F.col("license"))))
     declared = (
@@ -252,11 +299,9 @@ def inherit_licenses(files: DataFrame) -> DataFrame:
     above = placed.select("_folder").where(F.col("_folder").isNotNull()).distinct().select(
         "_folder", F.explode(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("above")
     )
-    nearest = above.join(declared, "above").groupBy("_folder").agg(F.max_by("given", F.length("above")).alias("given"))
+    nearest = broadcast_if_small(above.join(declared, "above").groupBy("_folder").agg(F.max_by("given", F.length("above")).alias("given")))
     origin = F.when(F.col("license").isNotNull(), "own").when(F.col("given").isNotNull(), "folder")
-    return placed.join(nearest, "_folder", "left").select(
-        *[c for c in files.columns if c not in ("license", "origin")], F.coalesce("license", "given").alias("license"), origin.alias("origin")
-    )
+    return placed.join(nearest, "_folder", "left").select("file.*", F.coalesce("license", "given").alias("license"), origin.alias("origin"))
 
 
 def page_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -249,7 +249,7 @@ def test_licenses_are_found_and_inherited(spark):
         ("d/z.txt", ""),
         (None, "x"),
     ]
-    frame = spark.createDataFrame(files, "path string, text string")
+    frame = spark.createDataFrame(files, "path string, text string").withColumns({"given": F.lit(1), "file": F.lit(2), "above": F.lit(3)})
     found = {r["path"]: (r["license"], r["origin"]) for r in licenses.inherit_licenses(licenses.find_notices(frame)).collect()}
     assert found == {
         "a/LICENSE": ("MIT", "own"),
@@ -280,6 +280,11 @@ def test_usual_notices_are_found(spark):
         (None, "// SPDX-License-Identifier: Zlib"),
         ("MIT", "Copyright 2020 by the authors of this page. Released under the MIT License."),
         (None, "You can read the terms of the offer in the file of the program"),
+        (None, "The article compares the MIT License with older ones."),
+        (None, "<p>Many projects moved from the GNU General Public License, version 2 to something else</p>"),
+        ("MIT", "<p>Words before it</p><footer>Released under the MIT License</footer>"),
+        ("Apache-2.0", "A long story first. This project is licensed under the Apache License, Version 2.0. And more of it"),
+        ("MIT", "Author: somebody\nLicense: MIT License\nSize: large"),
     ]
     whole = [(name, text) for name, text in licenses.license_texts() if len(text) > 1000]
     expected = notices + whole + [(name, f"Some page\n{text}\nand more words " * 2) for name, text in notices[:4]]
