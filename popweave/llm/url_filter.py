@@ -3,11 +3,11 @@
 Rules come first: the longest one that fits a page decides. Other pages are
 judged by how the labelled pages of their host turned out. Most hosts have few
 labels, so each level borrows from the one above: all pages give the prior of a
-suffix (``net``), a suffix that of its registered domains (``example.net``), and a
-domain that of its hosts. How much is borrowed is estimated from the data: the less
+suffix (``net``, ``co.uk``), a suffix that of its registered domains (``example.net``),
+and a domain that of its hosts. How much is borrowed is estimated from the data: the less
 the hosts differ, the more. No host decides this alone, however many labels it has.
 A page is blocked when its host's share of bad pages
-is surely above a limit, by the lower bound of the posterior.
+is surely above a limit, by a quantile of its beta posterior.
 
 Defined cases: a null URL, or one without ``://``, has an empty host and path, fits
 no rule and is judged as a host of its own; without labels nothing is blocked but
@@ -19,19 +19,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popweave.llm import tables
+from popweave.llm.stats import beta_cdf
 from popweave.session import broadcast_if_small
 
 BLOCK, ALLOW = "block", "allow"
 # Verdict and prefix: a host with all its subdomains, and the start of a path.
 RULES = [(BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/")]
-# Share of bad pages above which a host is blocked, and how sure that must be,
-# in standard deviations of the posterior.
+# Share of bad pages above which a host is blocked, and how probable that must be.
 LIMIT = 0.5
-SURENESS = 2.0
+SURENESS = 0.975
+# Names under which countries register domains: below a two-letter suffix these are
+# part of the suffix.
+SECOND_LEVEL = ["ac", "co", "com", "edu", "go", "gob", "gov", "gouv", "ltd", "me", "mil", "ne", "net", "nhs", "nom", "or", "org", "plc", "sch"]
 # Bounds of how alike the pages of a host may be taken to be.
 LEAST_ALIKE, MOST_ALIKE = 0.001, 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -87,13 +91,34 @@ def independent(n, alike: float):
     return n / (1 + (n - 1) * alike)
 
 
+def suffix_and_domain(host: Column, second_level: Sequence[str] = SECOND_LEVEL) -> tuple[Column, Column]:
+    """The suffix under which a host's domain is registered, and that domain. A host
+    without a name before its suffix is its own domain."""
+    names = F.split(host, r"\.")
+    last = lambda n: F.concat_ws(".", F.slice(names, -F.least(F.size(names), n), n))
+    two_part = (F.length(F.element_at(names, -1)) == 2) & F.coalesce(F.get(names, F.size(names) - 2).isin(*second_level), F.lit(False))
+    size = F.when(two_part, 2).otherwise(1)
+    return last(size), last(size + 1)
+
+
+def probably_above(mean: Column, labels: Column, limit: float = LIMIT) -> Column:
+    """The probability that a beta distribution with this mean, worth so many labels, is
+    above ``limit``."""
+
+    def tail(mean: pd.Series, labels: pd.Series) -> pd.Series:
+        return pd.Series(1 - beta_cdf(limit, mean * labels, (1 - mean) * labels), dtype=float)
+
+    return F.pandas_udf(tail, "double")(mean, labels)
+
+
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """``host, mean, deviation`` of the posterior share of bad pages, from rows of
-    ``host`` and ``bad`` (null where a page has no label). Pages are summed per
-    host in every task, so a hot host is one row of each."""
+    """``host``, the posterior ``mean`` of its share of bad pages and the probability
+    ``bad_for_sure`` that this is above ``LIMIT``, from rows of ``host`` and ``bad`` (null
+    where a page has no label). Pages are summed per host in every task, so a hot host
+    is one row of each."""
     hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad"))
-    names = F.split("host", r"\.")
-    hosts = hosts.withColumn("suffix", F.element_at(names, -1)).withColumn("domain", F.concat_ws(".", F.slice(names, -F.least(F.size(names), F.lit(2)), 2)))
+    suffix, domain = suffix_and_domain(F.col("host"))
+    hosts = hosts.withColumns({"suffix": suffix, "domain": domain})
     share, alike = host_spread(hosts)
     weight = 1 / alike - 1
     shrunk = lambda prior: (F.col("bad") + prior * weight) / (F.col("n") + weight)
@@ -104,7 +129,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     suffixes = level(domains, "suffix").select("suffix", shrunk(F.lit(share)).alias("above"))
     domains = domains.join(suffixes, "suffix").select("domain", shrunk(F.col("above")).alias("above"))
     mean = shrunk(F.col("above"))
-    return hosts.join(domains, "domain").select("host", mean.alias("mean"), F.sqrt(mean * (1 - mean) / (F.col("n") + weight + 1)).alias("deviation"))
+    judged = hosts.join(domains, "domain").select("host", mean.alias("mean"), (F.col("n") + weight).alias("labels"))
+    return judged.select("host", "mean", probably_above(F.col("mean"), F.col("labels")).alias("bad_for_sure"))
 
 
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -114,7 +140,7 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     placed = pages.select("page_id", host.alias("host"), path.alias("path"))
     known = outcomes.groupBy("page_id").agg(F.max("bad").alias("bad"))
     reputation = broadcast_if_small(host_reputation(placed.select("page_id", "host").join(known, "page_id", "left")))
-    surely_bad = F.col("mean") - SURENESS * F.col("deviation") > LIMIT
+    surely_bad = F.col("bad_for_sure") > SURENESS
     fitted = placed.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     return fitted.join(reputation, "host", "left").select(
         "page_id",

@@ -226,6 +226,26 @@ def test_url_rules_and_reputation(spark):
     assert found[7] == (None, "block") and found[100] == (None, "allow")
 
 
+def test_registered_domains(spark):
+    hosts = {"a.b.co.uk": ("co.uk", "b.co.uk"), "co.uk": ("co.uk", "co.uk"), "uk": ("uk", "uk"), "": ("", "")}
+    hosts |= {"x.example.net": ("net", "example.net"), "a.co.com": ("com", "co.com"), "b.de": ("de", "b.de")}
+    frame = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert {r[0]: (r[1], r[2]) for r in frame.select("host", *url_filter.suffix_and_domain(F.col("host"))).collect()} == hosts
+    # Made-up outcomes: the bad pages of one site say little about another one.
+    outcomes = spark.createDataFrame([(f"{s}.co.uk", s == "bad") for s in ("bad", "good", "fine") for _ in range(50)] + [("new.co.uk", None), ("www.bad.co.uk", None)], "host string, bad boolean")
+    means = {r["host"]: r["mean"] for r in url_filter.host_reputation(outcomes).collect()}
+    assert means["www.bad.co.uk"] > means["new.co.uk"] > means["good.co.uk"]
+
+
+def test_beta_probabilities():
+    from popweave.llm.stats import beta_cdf, binomial_tail
+
+    cases = [(1, 1), (3, 7), (40, 2), (2, 900), (500, 520)]
+    a, b = np.array(cases).T
+    for x in (0.01, 0.3, 0.5, 0.97):
+        np.testing.assert_allclose(beta_cdf(x, a, b), [1 - binomial_tail(i - 1, i + j - 1, x) for i, j in cases], atol=1e-11)
+
+
 def test_a_hot_host_does_not_hide_bad_ones(spark):
     # Made-up outcomes: a tenth of 2000 hosts is bad throughout, the others hardly
     # ever; one more host has a third of all labels and their average share.
@@ -235,7 +255,7 @@ def test_a_hot_host_does_not_hide_bad_ones(spark):
     for more in ([], [("hot.com", 100_000, round(100_000 * average))]):
         counts = spark.createDataFrame(hosts + more, "host string, n int, k int")
         outcomes = counts.select("host", "k", F.explode(F.sequence(F.lit(1), "n")).alias("i")).select("host", (F.col("i") <= F.col("k")).alias("bad"))
-        found = url_filter.host_reputation(outcomes).where(F.col("mean") - url_filter.SURENESS * F.col("deviation") > url_filter.LIMIT)
+        found = url_filter.host_reputation(outcomes).where(F.col("bad_for_sure") > url_filter.SURENESS)
         judged.append({r["host"] for r in found.collect()})
     assert judged == [{h for h, _, k in hosts if k == 100}] * 2
 
