@@ -40,7 +40,7 @@ from popweave.llm.words import (
 from popweave.session import store_rows
 
 # Words that make up more than one in so many are shared with every task.
-COMMON_SHARE = 1 << 17
+COMMON_SHARE = 1 << 20
 PIECE_MODEL = "piece_bpe_32k.model"
 _SLICE = 8 << 20
 
