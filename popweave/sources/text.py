@@ -11,9 +11,10 @@ rebuilt without sending the text anywhere:
    running byte sum computed where the rows are (an Arrow pass over each
    partition, vectorized, without any shuffle of the text) gives each chunk's
    offset from the first chunk of its split.
-3. The splits of a file hold consecutive runs of its lines, so the first chunk
-   of a split starts where the chunks of all earlier splits end: a small table
-   with one row per split (its block start and byte total) gives that base.
+3. A small file is one split and is read once. The splits of a larger file hold
+   consecutive runs of its lines, so the first chunk of a split starts where the
+   chunks of all earlier splits end: a small table with one row per split (its block
+   start and byte total) gives that base.
 4. Each chunk is cut at CR into lines; a trailing empty piece after a final CR
    belongs to a CR LF end and is not a line.
 
@@ -26,7 +27,9 @@ first line keeps offset 0 and its text comes back without the mark.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,48 +40,70 @@ from pyspark.sql import functions as F
 from popweave.session import broadcast_if_small
 
 
-def _offsets_within_splits():
+def _starts(column: pa.Array) -> np.ndarray:
+    """Where a value differs from the one before it."""
+    changed = pc.not_equal(column.slice(1), column.slice(0, len(column) - 1))
+    return np.r_[True, changed.to_numpy(zero_copy_only=False)]
+
+
+def _offsets_within_splits(whole_bytes: int):
     """The per-partition pass adding ``_before``: the bytes of the earlier
     chunks of the same split in this partition. Chunks of a split are
     contiguous and in file order, and a split never spans two partitions, so
     one running sum per partition, restarted at every change of split and
-    carried across Arrow batches, is enough. (Built by a function so that it
-    travels to the Python workers with the task.)"""
+    carried across Arrow batches, is enough. A file of up to ``whole_bytes`` is one
+    split; its chunks are held back until all are there, which tells whether it has a
+    byte-order mark (``_mark``, null for larger files)."""
 
     def add_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key = None
-        carried = 0
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
+        last_key, carried, held = None, 0, None
+        for batch in chain(batches, [None]):
+            parts = [b for b in (held, batch) if b is not None and b.num_rows]
+            held = None
+            if not parts:
                 continue
-            files = batch.column("_file")
-            blocks = batch.column("_block")
-            sizes = pc.add(pc.binary_length(batch.column("_chunk")), 1).to_numpy(zero_copy_only=False).astype(np.int64)
-            starts = np.zeros(n, dtype=bool)
-            starts[0] = True
-            if n > 1:
-                changed = pc.or_(
-                    pc.not_equal(files.slice(1), files.slice(0, n - 1)),
-                    pc.not_equal(blocks.slice(1), blocks.slice(0, n - 1)),
-                )
-                starts[1:] = changed.to_numpy(zero_copy_only=False)
+            rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+            file_starts = _starts(rows.column("_file"))
+            last_file = int(np.flatnonzero(file_starts)[-1])
+            if batch is not None and rows.column("_file_size")[last_file].as_py() <= whole_bytes:
+                rows, held = rows.slice(0, last_file), rows.slice(last_file)
+                file_starts = file_starts[:last_file]
+                if not rows.num_rows:
+                    continue
+            sizes = pc.add(pc.binary_length(rows.column("_chunk")), 1).to_numpy(zero_copy_only=False).astype(np.int64)
+            starts = file_starts | _starts(rows.column("_block"))
             exclusive = np.cumsum(sizes) - sizes
             run = np.cumsum(starts) - 1
             before = exclusive - exclusive[np.flatnonzero(starts)][run]
-            if (files[0].as_py(), blocks[0].as_py()) == last_key:
+            key = lambda i: (rows.column("_file")[i].as_py(), rows.column("_block")[i].as_py())
+            if key(0) == last_key:
                 before[run == 0] += carried
-            last_key = (files[n - 1].as_py(), blocks[n - 1].as_py())
+            last_key = key(rows.num_rows - 1)
             carried = int(before[-1] + sizes[-1])
-            yield batch.append_column("_before", pa.array(before, pa.int64()))
+            file_sizes = rows.column("_file_size").to_numpy()
+            totals = np.add.reduceat(sizes, np.flatnonzero(file_starts))[np.cumsum(file_starts) - 1]
+            marks = np.where(np.isin(file_sizes - totals, (2, 3)), 3, 0)
+            yield rows.append_column("_before", pa.array(before, pa.int64())).append_column(
+                "_mark", pa.array(marks, pa.int32(), mask=file_sizes > whole_bytes)
+            )
 
     return add_offsets
 
 
+def _smallest_split(spark: SparkSession) -> int:
+    """Files up to this many bytes are never split."""
+    sizes = []
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        number, unit = re.fullmatch(r"(\d+)\s*([kmgtp]?)b?", spark.conf.get(setting).strip().lower()).groups()
+        sizes.append(int(number) << 10 * " kmgtp".index(unit or " "))
+    return min(sizes)
+
+
 def read_text_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """All lines of the text files under ``path`` (recursively), blank lines
     included, as ``file, byte_offset, value``. ``file`` is the file's full path, or
     its path below ``relative_to`` when that folder is given."""
+    whole_bytes = _smallest_split(spark)
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
     chunks = raw.select(
         F.col("_metadata.file_path").alias("_file"),
@@ -87,24 +112,28 @@ def read_text_lines(spark: SparkSession, path: str, relative_to: str | None = No
         F.col("value").alias("_chunk"),
     )
     placed = chunks.mapInArrow(
-        _offsets_within_splits(),
-        "_file string, _block bigint, _file_size bigint, _chunk string, _before bigint",
+        _offsets_within_splits(whole_bytes),
+        "_file string, _block bigint, _file_size bigint, _chunk string, _before bigint, _mark int",
     )
 
     earlier_splits = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     whole_file = Window.partitionBy("_file")
     missing = F.max("_file_size").over(whole_file) - F.sum("_size").over(whole_file)
+    # Only larger files are read for this: the filter drops the others by their size.
     bases = (
-        chunks.groupBy("_file", "_block")
+        chunks.where(F.col("_file_size") > whole_bytes)
+        .groupBy("_file", "_block")
         .agg(F.sum(F.octet_length("_chunk") + 1).alias("_size"), F.max("_file_size").alias("_file_size"))
         .select(
             "_file",
             "_block",
             F.coalesce(F.sum("_size").over(earlier_splits), F.lit(0)).alias("_base"),
-            F.when(missing.isin(2, 3), F.lit(3)).otherwise(F.lit(0)).alias("_mark"),
+            F.when(missing.isin(2, 3), F.lit(3)).otherwise(F.lit(0)).alias("_file_mark"),
         )
     )
-    located = placed.join(broadcast_if_small(bases), ["_file", "_block"])
+    located = placed.join(broadcast_if_small(bases), ["_file", "_block"], "left").withColumns(
+        {"_base": F.coalesce("_base", F.lit(0)), "_mark": F.coalesce("_mark", "_file_mark")}
+    )
 
     pieces = F.split(F.col("_chunk"), "\r", -1)
     pieces = F.when(F.col("_chunk").endswith("\r"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
