@@ -218,10 +218,11 @@ def connected(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.union(edges.select("root", "node"))
-        least = both.groupBy("node").agg(F.min("root").alias("least"))
+        # Sized apart from the join, so that a node with many links is split or not shuffled.
+        least = broadcast_if_small(both.groupBy("node").agg(F.min("root").alias("least")))
         larger = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.least("node", "least").alias("root"))
         larger = larger.where("node != root").distinct()
-        least = larger.groupBy("node").agg(F.min("root").alias("least"))
+        least = broadcast_if_small(larger.groupBy("node").agg(F.min("root").alias("least")))
         smaller = larger.join(least, "node").select(F.explode(F.array(F.struct("node", F.col("least").alias("root")), F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("e"))
         edges = store_rows(smaller.select("e.*").where("node != root").distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
