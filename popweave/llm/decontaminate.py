@@ -8,65 +8,49 @@ looks at necessary words:
    A document that holds a window holds the window's rarest word, so that one
    word is the join's prefix.
 2. Every document word is probed against the rarest words. A hit says where the
-   window would have to start; starts outside the document are dropped (length
-   and position bounds).
-3. What is left is compared word by word, exactly.
+   window would have to start and end; windows that reach beyond the document are
+   dropped (length and position bounds), and so are those that no item can have.
+3. What is left is joined with the windows of the items by its exact words.
 
-Items are searched in blocks of bounded size, so any number of items can be
-searched without a table that has to fit into one task.
+The documents are read once to count words and once to probe them, however many
+items there are. All that tasks share are tables of fixed size: counts of words by
+hash, and bits that tell which hashes the items have. Where two words or windows
+fall on one entry, more candidates reach the join, which alone decides.
 
 Defined cases: a null or empty text has no words and is clean; an item without
 words or with a null id is in no document; repeated items count once; an item
-shorter than a window is one window.
+shorter than a window is one window; rows with the same key are judged one by one.
 """
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popweave.llm import tables
-from popweave.llm.words import (
-    LETTER_OR_DIGIT,
-    LOWER,
-    Texts,
-    Words,
-    gather_runs,
-    hash_spans,
-    map_batches,
-    per_text,
-    split_words,
-    text_slices,
-)
+from popweave.llm.words import LETTER_OR_DIGIT, LOWER, Texts, Words, hash_spans, map_batches, mix, split_words, text_of_word, text_slices
+from popweave.session import broadcast_if_small, store_rows
 
 WINDOW = 10
-# Items are searched in blocks of about this many bytes of text.
-BLOCK_BYTES = 16 << 20
-_FILTER_BITS = 20
+# Sizes of the shared tables, as powers of two: counts of words (8 bytes each), bits
+# for the rarest words and bits for the windows.
+COUNT_SLOTS = 20
+PREFIX_BITS = 24
+WINDOW_BITS = 27
 
 
-class Items(NamedTuple):
-    """The distinct words of a block of items, and its windows as word numbers."""
+class Probe(NamedTuple):
+    """What a task knows of the items: bits of the rarest words (alone, and with
+    their place), bits of the windows, and the pairs of a rarest word's place and a
+    window's size that occur."""
 
-    words: np.ndarray  # sorted hashes
-    spelled: list[bytes]
-    maybe: np.ndarray  # whether any word's hash ends in these bits
-    windows: np.ndarray  # words of each window, -1 beyond its end
-    item_ids: np.ndarray  # item of each window
-
-
-class Prefixes(NamedTuple):
-    """For each word, the windows that it is the rarest word of."""
-
-    maybe: np.ndarray
-    offsets: np.ndarray
+    prefixes: np.ndarray
     windows: np.ndarray
-    places: np.ndarray  # where in the window the word stands
+    shapes: list[tuple[int, int]]
 
 
 def _words(texts: Texts) -> tuple[Texts, Words, np.ndarray]:
@@ -75,167 +59,190 @@ def _words(texts: Texts) -> tuple[Texts, Words, np.ndarray]:
     return texts, words, hash_spans(texts.data, words.starts, words.ends)
 
 
-def _hash_filter(hashes: np.ndarray) -> np.ndarray:
-    maybe = np.zeros(1 << _FILTER_BITS, bool)
-    maybe[hashes & np.uint64((1 << _FILTER_BITS) - 1)] = True
-    return maybe
-
-
-def _find(hashes: np.ndarray, maybe: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the hashes that are known, and their numbers."""
-    at = np.flatnonzero(maybe[hashes & np.uint64((1 << _FILTER_BITS) - 1)])
-    number = np.searchsorted(known, hashes[at])
-    fits = known[np.minimum(number, len(known) - 1)] == hashes[at] if len(known) else np.zeros(len(at), bool)
-    return at[fits], number[fits]
-
-
-def index_items(rows: list[tuple[int, str]], size: int = WINDOW) -> Items:
-    """The windows of a block of items."""
-    ids, hashes, spelled = [], [], {}
-    for texts in text_slices(pa.array([text for _, text in rows], pa.string())):
-        texts, words, keys = _words(texts)
-        for i in range(len(texts.offsets) - 1):
-            own = slice(words.first[i], words.first[i + 1])
-            spelled.update(zip(keys[own].tolist(), (texts.data[a:b].tobytes() for a, b in zip(words.starts[own], words.ends[own]))))
-            ids.append(rows[texts.first_row + i][0])
-            hashes.append(keys[own])
-    known = np.array(sorted(spelled), np.uint64)
-    windows, item_ids = [np.zeros((0, size), np.int64)], [np.zeros(0, np.int64)]
-    for item, keys in zip(ids, hashes):
-        if len(keys):
-            numbers = np.full(max(size, len(keys)), -1)
-            numbers[: len(keys)] = np.searchsorted(known, keys)
-            windows.append(np.lib.stride_tricks.sliding_window_view(numbers, size))
-            item_ids.append(np.full(len(windows[-1]), item))
-    return Items(known, [spelled[k] for k in known.tolist()], _hash_filter(known), np.concatenate(windows), np.concatenate(item_ids))
-
-
-def _count_words(docs: DataFrame, items: Items) -> np.ndarray:
-    """How often each word of the items comes in all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(items[:3])
+def _window_keys(hashes: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of the words of each window."""
+    keys = np.zeros(len(start), np.uint64)
+    for k in range(size.max(initial=0)):
+        keys = np.where(k < size, mix(keys + hashes[np.minimum(start + k, len(hashes) - 1)]), keys)
+    return keys
+
+
+def _placed(prefix: np.ndarray, place: np.ndarray | int, size: np.ndarray | int) -> np.ndarray:
+    """A hash of a rarest word, its place in the window and the window's size."""
+    return mix(prefix + np.asarray(place).astype(np.uint64) * np.uint64(1 << 32) + np.asarray(size).astype(np.uint64))
+
+
+def _spell(texts: Texts, words: Words, start: np.ndarray, size: np.ndarray) -> pa.Array:
+    """The words of each window with a space between them."""
+    word = lambda k: texts.data[words.starts[k] : words.ends[k]].tobytes()
+    return pa.array([b" ".join(map(word, range(s, s + n))) for s, n in zip(start.tolist(), size.tolist())], pa.binary()).cast(pa.string())
+
+
+def count_words(docs: DataFrame) -> np.ndarray:
+    """How often words come in all documents, by the last bits of their hash."""
 
     def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known, _, maybe = shared.value
-        counts = np.zeros(len(known), np.int64)
+        counts = np.zeros(1 << COUNT_SLOTS, np.int64)
         for texts in text_slices(batch["text"]):
-            counts += np.bincount(_find(_words(texts)[2], maybe, known)[1], minlength=len(known))
-        word = np.flatnonzero(counts)
-        return pa.record_batch({"word": word, "n": counts[word]})
-
-    counts = np.zeros(len(items.words), np.int64)
-    if len(counts):
-        found = docs.select("text").mapInArrow(map_batches(counted), "word bigint, n bigint")
-        for word, n in found.groupBy("word").agg(F.sum("n")).collect():
-            counts[word] = n
+            slots = _words(texts)[2] & np.uint64(len(counts) - 1)
+            counts += np.bincount(slots.astype(np.int64), minlength=len(counts))
+        slot = np.flatnonzero(counts)
+        return pa.record_batch({"slot": slot, "n": counts[slot]})
+
+    found = docs.select("text").mapInArrow(map_batches(counted), "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_SLOTS, np.int64)
+    counts[np.asarray(found["slot"])] = np.asarray(found["n"])
     return counts
 
 
-def choose_prefixes(items: Items, counts: np.ndarray) -> Prefixes:
-    """The rarest word of each window. With whole windows to be found, one word
-    of each is a sufficient prefix."""
-    rarity = np.where(items.windows >= 0, np.append(counts, 0)[items.windows], np.iinfo(np.int64).max)
-    places = rarity.argmin(1) if len(rarity) else np.zeros(0, np.int64)
-    words = items.windows[np.arange(len(places)), places]
-    order = np.argsort(words, kind="stable")
-    offsets = np.r_[0, np.cumsum(np.bincount(words, minlength=len(items.words)))]
-    return Prefixes(_hash_filter(items.words[np.unique(words)]), offsets, order, places[order])
-
-
-def find_windows(texts: Texts, items: Items, prefixes: Prefixes) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of the texts, and for each window found: its first word, its
-    number of words and its number."""
-    texts, words, hashes = _words(texts)
-    at, number = _find(hashes, prefixes.maybe, items.words)
-    picked, runs = gather_runs(np.arange(len(prefixes.windows)), prefixes.offsets, number)
-    at = np.repeat(at, np.diff(runs))
-    window, start = prefixes.windows[picked], at - prefixes.places[picked]
-    size = (items.windows[window] >= 0).sum(1)
-    text = np.searchsorted(words.first, at, "right") - 1
-    fits = (start >= words.first[text]) & (start + size <= words.first[text + 1])
-    start, size, window = start[fits], size[fits], window[fits]
-    for k in range(items.windows.shape[1]):
-        word = items.windows[window, k]
-        same = (word < 0) | (items.words[word] == hashes[np.minimum(start + k, len(hashes) - 1)])
-        start, size, window = start[same], size[same], window[same]
-    spelled = np.ones(len(start), bool)
-    for i, (s, n, w) in enumerate(zip(start.tolist(), size.tolist(), window.tolist())):
-        spelled[i] = all(
-            texts.data[words.starts[s + k] : words.ends[s + k]].tobytes() == items.spelled[items.windows[w, k]] for k in range(n)
-        )
-    return words, start[spelled], size[spelled], window[spelled]
-
-
-def item_blocks(docs: DataFrame, items: DataFrame, size: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> list:
-    """Each block of items with its prefixes, shared with all tasks."""
-    items = items.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = max(1, math.ceil(total / block_bytes))
-    blocks = []
-    for k in range(n):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).collect()
-        block = index_items([tuple(r) for r in rows], size)
-        prefixes = choose_prefixes(block, _count_words(docs, block))
-        blocks.append(docs.sparkSession.sparkContext.broadcast((block, prefixes)))
-    return blocks
-
-
-def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id, n_words, n_hit, item_ids`` of every document: its words, those
-    inside any window found, and the items that have such windows."""
+def item_windows(items: DataFrame, counts: np.ndarray, size: int = WINDOW) -> DataFrame:
+    """Every distinct window: its ``words``, the ``item_ids`` that have it, its hash,
+    and hash and place of its rarest word. With whole windows to be found, one word of
+    each is a sufficient prefix."""
+    shared = items.sparkSession.sparkContext.broadcast(counts)
 
-    def search(shared, last: bool):
-        def searched(batch: pa.RecordBatch) -> pa.RecordBatch:
-            items, prefixes = shared.value
-            n_words, n_hit, found, spans = [], [], [], []
-            earlier = batch["spans"].to_pylist() if "spans" in batch.schema.names else [[]] * batch.num_rows
-            for texts in text_slices(batch["text"]):
-                words, start, n, window = find_windows(texts, items, prefixes)
-                text = np.searchsorted(words.first, start, "right") - 1
-                here = [[] for _ in range(len(words.first) - 1)]
-                for t, s, k, item in zip(text.tolist(), (start - words.first[text]).tolist(), n.tolist(), items.item_ids[window].tolist()):
-                    here[t] += [s, s + k, item]
-                here = [a + b for a, b in zip(earlier[texts.first_row :], here)]
-                if not last:
-                    spans += here
-                    continue
-                edges = np.zeros(len(words.starts) + 1, np.int64)
-                for first, own in ((f, o) for f, o in zip(words.first.tolist(), here) if o):
-                    np.add.at(edges, first + np.array(own[::3], np.int64), 1)
-                    np.add.at(edges, first + np.array(own[1::3], np.int64), -1)
-                n_words.append(np.diff(words.first))
-                n_hit.append(per_text(np.cumsum(edges[:-1]) > 0, words.first))
-                found += [sorted(set(own[2::3])) for own in here]
-            if not last:
-                return pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], "spans": pa.array(spans, pa.list_(pa.int64()))})
-            return pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_words": np.concatenate(n_words), "n_hit": np.concatenate(n_hit), "item_ids": pa.array(found, pa.list_(pa.int64()))}
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        out = []
+        for texts in text_slices(batch["text"]):
+            texts, words, hashes = _words(texts)
+            start, text = np.arange(len(hashes)), text_of_word(words)
+            first, end = words.first[text], words.first[text + 1]
+            whole = (start == first) | (start + size <= end)
+            start, text, n = start[whole], text[whole], np.minimum(size, end - start)[whole]
+            inside = start[:, None] + np.arange(size)
+            often = shared.value[(hashes & np.uint64(len(shared.value) - 1)).astype(np.int64)]
+            rarity = np.where(np.arange(size) < n[:, None], np.append(often, 0)[np.minimum(inside, len(often))], np.iinfo(np.int64).max)
+            place = rarity.argmin(1)
+            prefix = hashes[start + place]
+            out.append(
+                pa.record_batch(
+                    {
+                        "item_id": batch["item_id"].take(pa.array(texts.first_row + text)),
+                        "words": _spell(texts, words, start, n),
+                        "window": _window_keys(hashes, start, n).view(np.int64),
+                        "prefix": prefix.view(np.int64),
+                        "placed": _placed(prefix, place, n).view(np.int64),
+                        "place": place,
+                        "size": n,
+                    }
+                )
             )
+        return pa.Table.from_batches(out).combine_chunks().to_batches()[0] if sum(map(len, out)) else out[0]
+
+    described = ["window", "prefix", "placed", "place", "size"]
+    named = items.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
+    windows = named.mapInArrow(map_batches(cut, by="text"), "item_id bigint, words string, " + ", ".join(f"{c} bigint" for c in described))
+    grouped = windows.groupBy("words").agg(F.collect_set("item_id").alias("item_ids"), *[F.first(c).alias(c) for c in described])
+    return store_rows(grouped, "item-windows")
+
+
+def _bits(hashes: DataFrame, size: int) -> np.ndarray:
+    """A table of ``2 ** size`` bits, set where a hash ends in the bit's number."""
+    slots = hashes.toDF("hash").select(F.col("hash").bitwiseAND((1 << size) - 1).alias("slot"))
+    set_bits = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 AS int)))").alias("bits")).toArrow()
+    table = np.zeros(1 << (size - 6), np.uint64)
+    table[np.asarray(set_bits["at"])] = np.asarray(set_bits["bits"]).view(np.uint64)
+    return table
+
+
+def _is_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = hashes & np.uint64(64 * len(table) - 1)
+    return (table[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+
+
+def build_probe(windows: DataFrame) -> Probe:
+    """The tables that tell which document words may belong to a window."""
+    prefixes = windows.select(F.explode(F.array("prefix", "placed")))
+    shapes = [tuple(r) for r in windows.select("place", "size").distinct().collect()]
+    return Probe(_bits(prefixes, PREFIX_BITS), _bits(windows.select("window"), WINDOW_BITS), shapes)
+
+
+def possible_windows(words: Words, hashes: np.ndarray, probe: Probe) -> tuple[np.ndarray, np.ndarray]:
+    """First word and size of each run of words that may be a window of an item."""
+    starts, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    rare = np.flatnonzero(_is_set(probe.prefixes, hashes))
+    text = np.searchsorted(words.first, rare, "right") - 1
+    first, end = words.first[text], words.first[text + 1]
+    for place, size in probe.shapes:
+        start = rare - place
+        start = start[(start >= first) & (start + size <= end) & _is_set(probe.prefixes, _placed(hashes[rare], place, size))]
+        n = np.full(len(start), size)
+        found = _is_set(probe.windows, _window_keys(hashes, start, n))
+        starts.append(start[found])
+        sizes.append(n[found])
+    return np.concatenate(starts), np.concatenate(sizes)
+
+
+def _search(texts: DataFrame, items: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """For ``row, doc_id, text``: ``row, doc_id, n_words`` of every text, and each
+    window found as ``row, start, end, item_ids``."""
+    windows = item_windows(items, count_words(texts), size)
+    shared = texts.sparkSession.sparkContext.broadcast(build_probe(windows))
+
+    def probed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """A row with ``n_words`` for each text, then one for each candidate."""
+        out = []
+        for texts in text_slices(batch["text"]):
+            texts, words, hashes = _words(texts)
+            start, n = possible_windows(words, hashes, shared.value)
+            text = np.searchsorted(words.first, start, "right") - 1
+            counts, own = np.diff(words.first), start - words.first[text]
+            rows = batch["row"].slice(texts.first_row, len(counts))
+            doc_ids = batch["doc_id"].slice(texts.first_row, len(counts))
+            after = lambda values: pa.concat_arrays([pa.nulls(len(counts), values.type), values])
+            out.append(
+                pa.record_batch(
+                    {
+                        "row": pa.concat_arrays([rows, rows.take(pa.array(text))]),
+                        "doc_id": pa.concat_arrays([doc_ids, pa.nulls(len(start), doc_ids.type)]),
+                        "n_words": pa.concat_arrays([pa.array(counts), pa.nulls(len(start), pa.int64())]),
+                        "start": after(pa.array(own)),
+                        "end": after(pa.array(own + n)),
+                        "words": after(_spell(texts, words, start, n)),
+                    }
+                )
+            )
+        return pa.Table.from_batches(out).combine_chunks().to_batches()[0]
+
+    schema = "row bigint, doc_id bigint, n_words bigint, start bigint, end bigint, words string"
+    seen = store_rows(texts.select("row", "doc_id", "text").mapInArrow(map_batches(probed, by="text"), schema), "window-candidates")
+    # The windows are sized apart from the join, so that a passage that many
+    # documents share is split or not shuffled.
+    known = broadcast_if_small(windows.select("words", "item_ids"))
+    found = seen.where(F.col("words").isNotNull()).join(known, "words").select("row", "start", "end", "item_ids")
+    return seen.where(F.col("n_words").isNotNull()).select("row", "doc_id", "n_words"), found
+
+
+def _covered(spans: str) -> Column:
+    """How many words lie inside any of the spans."""
+    none = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
+
+    def add(done, span):
+        more = F.greatest(F.lit(0).cast("long"), span["end"] - F.greatest(done["end"], span["start"]))
+        return F.struct((done["n"] + more).alias("n"), F.greatest(done["end"], span["end"]).alias("end"))
 
-        return searched
+    return F.aggregate(F.array_sort(spans), none, add, lambda done: done["n"])
 
-    out = docs.select("doc_id", "text")
-    blocks = item_blocks(docs, items, size, block_bytes)
-    for k, shared in enumerate(blocks):
-        last = k == len(blocks) - 1
-        schema = "n_words bigint, n_hit bigint, item_ids array<bigint>" if last else "text string, spans array<bigint>"
-        out = out.mapInArrow(map_batches(search(shared, last)), f"doc_id bigint, {schema}")
-    return out
+
+def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
+    """``doc_id, n_words, n_hit, item_ids`` of every document: its words, those
+    inside any window found, and the items that have such windows."""
+    counted, found = _search(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), items, size)
+    merged = found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"), F.collect_set("item_ids").alias("item_ids"))
+    hits = broadcast_if_small(merged.select("row", _covered("spans").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("item_ids"))).alias("item_ids")))
+    return counted.join(hits, "row", "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"),
+    )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
     """The documents that hold no window of any item, with all columns."""
-    out = docs
-    for shared in item_blocks(docs, items, size):
-
-        def clean(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
-            kept = np.ones(batch.num_rows, bool)
-            for texts in text_slices(batch["text"]):
-                words, start, _, _ = find_windows(texts, *shared.value)
-                kept[texts.first_row + np.searchsorted(words.first, start, "right") - 1] = False
-            return batch.filter(pa.array(kept))
-
-        out = out.mapInArrow(map_batches(clean), docs.schema)
-    return out
+    numbered = store_rows(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered-texts")
+    _, found = _search(numbered.select("row", "doc.doc_id", "doc.text"), items, size)
+    return numbered.join(broadcast_if_small(found.select("row").distinct()), "row", "left_anti").select("doc.*")
 
 
 def decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,15 +90,48 @@ def test_links_are_those_of_all_pairs(docs):
     assert near_duplicates.link_documents(docs.limit(0)).count() == 0
 
 
-def test_passages_are_found_exactly(spark, docs):
-    passage = " ".join(docs.where("doc_id = 3").first()["text"].split()[5:25])
-    items = spark.createDataFrame([(7, passage.upper()), (7, passage.upper()), (8, "not in any text at all"), (9, None), (None, "a")], "item_id bigint, text string")
-    for block_bytes in (1 << 20, 50):
-        found = {r["doc_id"]: r for r in decontaminate.find_passages(docs, items, block_bytes=block_bytes).collect()}
-        assert {i for i, r in found.items() if r["n_hit"]} == {3}
-        assert (found[3]["n_hit"], found[3]["item_ids"]) == (20, [7])
-    clean = decontaminate.drop_contaminated(docs, items)
-    assert clean.columns == docs.columns and clean.count() == docs.count() - 1
+def plain_passages(docs, items, size=decontaminate.WINDOW):
+    """Every document's words, words hit and items, by comparing all windows."""
+    split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOW))
+    windows = collections.defaultdict(set)
+    for item, text in items:
+        own = split(text)
+        for k in range(max(1, len(own) - size + 1)) if own and item is not None else ():
+            windows[tuple(own[k : k + size])].add(item)
+    out = []
+    for doc_id, text in docs:
+        own, hit, found = split(text), set(), set()
+        for n in {len(w) for w in windows}:
+            for k in range(len(own) - n + 1):
+                if ids := windows.get(tuple(own[k : k + n])):
+                    hit |= set(range(k, k + n))
+                    found |= ids
+        out.append((doc_id, len(own), len(hit), sorted(found)))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("limit", ["1000000", "0"], ids=["windows shared", "windows shuffled"])
+def test_passages_are_those_of_a_plain_comparison(spark, docs, limit):
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    cut = lambda i, a, b: " ".join(texts[i].split()[a:b])
+    items = [(7, cut(3, 5, 25).upper()), (7, cut(3, 5, 25).upper()), (8, "not in any text at all"), (9, None), (None, "a"), (10, "")]
+    items += [(11, cut(3, 20, 40)), (12, cut(5, -12, None)), (13, cut(6, 0, 10)), (14, "X x x"), (15, "the, THE"), (16, cut(7, 3, 12) + " end")]
+    more = [(3, texts[3] + " " + texts[3]), (None, texts[5]), (3, None), (60, cut(5, -12, -2)), (61, cut(5, -12, -3)), (62, cut(6, 0, 9))]
+    frame = docs.unionByName(spark.createDataFrame(more, "doc_id bigint, text string"), allowMissingColumns=True).withColumn("row", F.lit("x"))
+    given = spark.createDataFrame(items, "item_id bigint, text string")
+    spark.conf.set("popweave.broadcast.maxRows", limit)
+    try:
+        found = sorted([tuple(r) for r in decontaminate.find_passages(frame, given).collect()], key=repr)
+        clean = decontaminate.drop_contaminated(frame, given)
+        assert clean.columns == frame.columns
+        kept = sorted([r["doc_id"] for r in clean.collect()], key=repr)
+    finally:
+        spark.conf.unset("popweave.broadcast.maxRows")
+    expected = plain_passages([*texts.items(), *more], items)
+    assert found == expected and {i for r in found for i in r[3]} == {7, 11, 12, 13, 14, 15}
+    assert kept == sorted([r[0] for r in expected if not r[2]], key=repr)
+    assert all(r["n_hit"] == 0 for r in decontaminate.find_passages(frame, given.limit(0)).collect())
+    assert decontaminate.find_passages(frame.limit(0), given).count() == 0
 
 
 def test_counts_behind_the_quality_rules(docs):
