@@ -1,7 +1,8 @@
 """All ways to cut words into the pieces of a SentencePiece vocabulary.
 
 Words of equal length advance together: one numpy step handles the same position
-of all of them. The hash of every substring is looked up among the sorted hashes
+of all of them. A very long word, as in scripts without spaces, goes alone, and only
+the pieces that it has are looked at. The hash of every substring is looked up among the sorted hashes
 of the pieces of that length. ``best_pieces`` keeps the best way to each position
 (Viterbi, with back pointers), ``total_likelihood`` the sum over all ways.
 
@@ -10,18 +11,25 @@ A byte that no piece covers stands for itself, at a cost that no piece has.
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from popweave.llm.words import _BYTE_CODES, _INVERSES, _POWERS
+from popweave.llm.words import _BYTE_CODES, _INVERSES, _POWERS, HASH_BLOCK
 
 # Words are worked on in groups of about this many bytes.
 GROUP_BYTES = 1 << 19
 # Longer words are first cut where no piece can reach across.
 LONG = 48
+# Parts longer than this are worked on one by one.
+VERY_LONG = 1024
+# Bytes of a long word that are looked up at once; with the longest piece before and
+# after them, they have to fit into a block of hashes.
+LOOKED_UP = HASH_BLOCK // 2
 
 
 class Pieces(NamedTuple):
@@ -83,10 +91,10 @@ def cut_long(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> tuple[np.
     among the parts."""
     cuts = []
     for w in np.flatnonzero(np.diff(offsets) > LONG):
-        for begin in range(offsets[w], offsets[w + 1], GROUP_BYTES):
+        for begin in range(offsets[w], offsets[w + 1], LOOKED_UP):
             # Blocks overlap by the longest piece, so that its cover is complete.
             start = max(offsets[w], begin - max(pieces.keys))
-            end = min(offsets[w + 1], begin + GROUP_BYTES + max(pieces.keys))
+            end = min(offsets[w + 1], begin + LOOKED_UP + max(pieces.keys))
             part = data[start:end]
             sums = np.r_[np.uint64(0), np.cumsum(_BYTE_CODES[part] * _POWERS[: len(part)])]
             covered = np.zeros(len(part) + 1, np.int64)
@@ -97,7 +105,7 @@ def cut_long(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> tuple[np.
                     covered[hit + 1] += 1
                     covered[hit + size] -= 1
             free = start + np.flatnonzero(np.cumsum(covered) == 0)
-            cuts.append(free[(free >= max(begin, offsets[w] + 1)) & (free < min(begin + GROUP_BYTES, offsets[w + 1]))])
+            cuts.append(free[(free >= max(begin, offsets[w] + 1)) & (free < min(begin + LOOKED_UP, offsets[w + 1]))])
     parts = np.union1d(offsets, np.concatenate(cuts)) if cuts else offsets
     return parts, np.searchsorted(parts, offsets)
 
@@ -118,21 +126,67 @@ def equal_lengths(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nd
 def _steps(rows: np.ndarray, pieces: Pieces) -> Iterator[tuple[int, list[int], np.ndarray]]:
     """For each end position: the sizes of the last piece, and its ids."""
     length = rows.shape[1]
-    sums = _substring_sums(rows) if length <= len(_POWERS) - 1 else None
+    sums = _substring_sums(rows)
     for end in range(1, length + 1):
         sizes, ids = [1], [pieces.byte_ids[rows[:, end - 1]]]
         for size in pieces.keys:
             if size > end:
                 break
-            if sums is not None:
-                hashes = (sums[:, end] - sums[:, end - size]) * _INVERSES[end - size]
-            else:
-                hashes = _substring_sums(rows[:, end - size : end])[:, size]
             sizes.append(size)
-            ids.append(_look_up(pieces, size, hashes))
+            ids.append(_look_up(pieces, size, (sums[:, end] - sums[:, end - size]) * _INVERSES[end - size]))
         yield end, sizes, np.stack(ids)
 
 
+def _pieces_ending(word: np.ndarray, pieces: Pieces) -> Iterator[tuple[list[int], list[float], list[int]]]:
+    """For each end position in one long word: sizes, scores and ids of the pieces that
+    end there."""
+    for begin in range(0, len(word), LOOKED_UP):
+        start = max(0, begin - max(pieces.keys))
+        part, before = word[start : begin + LOOKED_UP], begin - start
+        sums = np.r_[np.uint64(0), np.cumsum(_BYTE_CODES[part] * _POWERS[: len(part)])]
+        places = np.arange(before + 1, len(part) + 1)
+        ends, sizes, ids = [places], [np.ones(len(places), np.int64)], [pieces.byte_ids[part[before:]]]
+        for size in pieces.keys:
+            if size <= len(part):
+                found = _look_up(pieces, size, (sums[size:] - sums[:-size]) * _INVERSES[: len(part) - size + 1])
+                hit = np.flatnonzero((found >= 0) & (np.arange(len(found)) + size > before))
+                ends.append(hit + size)
+                sizes.append(np.full(len(hit), size))
+                ids.append(found[hit])
+        order = np.argsort(np.concatenate(ends), kind="stable")
+        edges = np.searchsorted(np.concatenate(ends)[order], np.r_[places, len(part) + 1]).tolist()
+        size, found = np.concatenate(sizes)[order].tolist(), np.concatenate(ids)[order]
+        score, found = pieces.scores[found].tolist(), found.tolist()
+        for a, b in zip(edges, edges[1:]):
+            yield size[a:b], score[a:b], found[a:b]
+
+
+def _best_of_long(word: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """The most probable pieces of one long word."""
+    best = deque([0.0], max(pieces.keys))
+    last_id, last_size = np.zeros((2, len(word) + 1), np.int32)
+    for end, (sizes, scores, ids) in enumerate(_pieces_ending(word, pieces), 1):
+        ways = [best[-size] + score for size, score in zip(sizes, scores)]
+        best.append(max(ways))
+        choice = ways.index(best[-1])
+        last_id[end], last_size[end] = ids[choice], sizes[choice]
+    chain, at = [], len(word)
+    while at:
+        chain.append(last_id[at])
+        at -= int(last_size[at])
+    return np.array(chain[::-1], np.int32)
+
+
+def _total_of_long(word: np.ndarray, pieces: Pieces) -> float:
+    """The log probability of one long word, summed over all ways to cut it."""
+    forward = deque([0.0], max(pieces.keys))
+    for sizes, scores, _ in _pieces_ending(word, pieces):
+        ways = [forward[-size] + score for size, score in zip(sizes, scores)]
+        most = max(ways)
+        forward.append(most + math.log(sum(math.exp(way - most) for way in ways)))
+    return forward[-1]
+
+
 def best_pieces(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """The most probable pieces of each word, one word after the other, and the
     offsets of each word's pieces."""
@@ -142,6 +196,11 @@ def best_pieces(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> tuple[
     found = []
     for group, rows in equal_lengths(data, parts):
         n, length = rows.shape
+        if length > VERY_LONG:
+            for number, word in zip(group, rows):
+                found.append((np.array([number]), _best_of_long(word, pieces)))
+                counts[number] = len(found[-1][1])
+            continue
         best = np.full((length + 1, n), 0.0)
         last_id, last_size = np.zeros((2, length + 1, n), np.int32)
         for end, sizes, ids in _steps(rows, pieces):
@@ -172,6 +231,9 @@ def total_likelihood(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> n
     scores = np.append(pieces.scores, -np.inf)
     totals = np.zeros(len(parts) - 1)
     for group, rows in equal_lengths(data, parts):
+        if rows.shape[1] > VERY_LONG:
+            totals[group] = [_total_of_long(word, pieces) for word in rows]
+            continue
         forward = np.zeros((rows.shape[1] + 1, len(rows)))
         for end, sizes, ids in _steps(rows, pieces):
             ways = scores[ids] + forward[[end - s for s in sizes]]

@@ -207,6 +207,25 @@ def test_best_and_total_scores_are_those_of_all_segmentations():
         assert np.isclose(total[i], np.log(np.exp(scores).sum()))
 
 
+def test_very_long_words(monkeypatch):
+    vocabulary = pieces.load_pieces(piece_encoding.default_model())
+    rng = random.Random(6)
+    spelled = [b" " + b"a" * 700, " ".encode() + "".join(rng.choice("語は学the") for _ in range(900)).encode(), b" the", b"=" * 1500]
+    data, offsets = np.frombuffer(b"".join(spelled), np.uint8), np.r_[0, np.cumsum([len(s) for s in spelled])]
+    results = []
+    for very_long, looked_up in ((1 << 20, pieces.LOOKED_UP), (3, pieces.LOOKED_UP), (3, 100)):
+        monkeypatch.setattr(pieces, "VERY_LONG", very_long)
+        monkeypatch.setattr(pieces, "LOOKED_UP", looked_up)
+        results.append((*pieces.best_pieces(data, offsets, vocabulary), pieces.total_likelihood(data, offsets, vocabulary)))
+    for best, begins, total in results[1:]:
+        assert (best == results[0][0]).all() and (begins == results[0][1]).all()
+        np.testing.assert_allclose(total, results[0][2])
+    monkeypatch.undo()
+    text = "a" * 600_000  # longer than a block of hashes
+    encoded = piece_encoding.encode_column(pa.array([text, "b"]), vocabulary)
+    assert piece_encoding.decode_column(encoded, vocabulary).to_pylist() == [text, "b"]
+
+
 def test_likelihoods(docs):
     vocabulary = pieces.load_pieces(piece_encoding.default_model())
     found = {r["doc_id"]: r for r in lm_score.score_texts(docs, F.col("doc_id") % 2 == 0, vocabulary).collect()}
