@@ -58,8 +58,10 @@ def _letters(column: pa.Array):
     the start of a text)."""
     for texts in text_slices(pc.utf8_lower(column)):
         clean = _CLEAN[texts.data]
-        keep = np.ones(len(clean), bool)
-        keep[1:] = (clean[1:] != 32) | (clean[:-1] != 32)
+        # A space after another, or at the start of a text, is left out.
+        after_space = np.r_[True, clean[:-1] == 32][: len(clean)]
+        after_space[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
+        keep = (clean != 32) | ~after_space
         offsets = np.r_[0, np.cumsum(keep)][texts.offsets]
         clean = clean[keep]
         before = []
