@@ -114,7 +114,9 @@ def learn_trees(training: DataFrame) -> Trees:
     if not languages:
         return Trees([], *[np.zeros(0, np.int32)] * 3, [], [])
     code = rows["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy(np.int64)
-    strings, n = rows["string"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)
+    # The spaces before a text are a context too, though they never count as its bytes.
+    strings, n = np.r_[rows["string"].to_numpy(np.int64), 0x20202020], np.r_[rows["n"].to_numpy(np.float64), 0.0]
+    code = np.r_[code, 0]
 
     # Strings of 0 to 4 bytes that end alike, counted per language.
     keys, counts = [], []
