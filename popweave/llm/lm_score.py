@@ -1,9 +1,11 @@
 """Scoring texts by a language model that needs no fixed segmentation.
 
-The pieces of an existing subword vocabulary have probabilities of their own. A
-word's probability is the sum over all ways to cut it into pieces (``pieces``), for
-known words as for unknown ones. How likely a text is to end after a word is learned
-from the training texts.
+A word's probability is the sum over all ways to cut it into pieces (``pieces``). The
+pieces are those of an existing subword vocabulary, with scores fitted to the training
+texts, and the words of these texts, each a piece of its own. Such a word has its
+discounted share of all training words; what the discount frees goes to the vocabulary's
+pieces, which spell every word, known or not. How likely a text is to end after a
+word is learned from the training texts as well.
 
 A word's probability depends on the word alone, so it is worked out once per distinct
 word of the corpus, not once per occurrence. Words above a fixed share of all
@@ -11,8 +13,8 @@ words, of which there can only be so many, are shared with every task; all
 others are joined by word, so no key of the join is hot.
 
 Defined cases: a null or empty text is its end token alone; without training
-texts a text ends after a word or goes on with equal chance; rows with the same key
-are scored one by one.
+texts the pieces keep their scores, and a text ends after a word or goes on with equal
+chance; rows with the same key are scored one by one.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popweave.llm import tables
-from popweave.llm.pieces import Pieces, load_pieces, total_likelihood
+from popweave.llm.pieces import Pieces, best_pieces, load_pieces, total_likelihood
 from popweave.llm.words import (
     LOWER,
     NOT_SPACE,
@@ -39,6 +41,12 @@ from popweave.llm.words import (
 )
 from popweave.session import store_rows
 
+# What each training word gives up of its count, for the words that the texts lack.
+DISCOUNT = 0.75
+# How often the scores of the pieces are fitted; a third time gains less than 0.02 per word.
+FITS = 2
+# Weight of the vocabulary's own scores beside the fitted ones.
+OWN_WEIGHT = 0.01
 # Words that make up more than one in so many are shared with every task.
 COMMON_SHARE = 1 << 20
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -72,13 +80,37 @@ def _with_space(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
+def fit_pieces(words: DataFrame, pieces: Pieces) -> Pieces:
+    """The vocabulary with scores fitted to the distinct words of the training texts: each
+    is cut in its most probable way, and the pieces are counted, again with the scores
+    that this gives. The vocabulary's own scores keep a little weight, so that every
+    piece stays possible."""
+    own = np.where(pieces.scores < 0, np.exp(pieces.scores), 0)
+    for _ in range(FITS):
+        shared = words.sparkSession.sparkContext.broadcast(pieces)
+
+        def used(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
+            counts = np.bincount(best_pieces(*_with_space(batch["word"]), shared.value)[0])
+            return pa.record_batch({"piece": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+        counted = words.where(F.col("n") > 0).select("word").mapInArrow(map_batches(used), "piece bigint, n bigint")
+        counts = np.zeros(len(own))
+        for piece, n in counted.groupBy("piece").agg(F.sum("n")).collect():
+            counts[piece] = n
+        if not counts.any():
+            break
+        share = counts / counts.sum() + OWN_WEIGHT * own / own.sum()
+        pieces = pieces._replace(scores=np.log(np.maximum(share / share.sum(), 1e-30)))
+    return pieces
+
+
 def word_table(docs: DataFrame, learns, pieces: Pieces) -> DataFrame:
     """Every distinct word of all documents: ``word``, ``n`` in training texts,
     ``n_all`` in all, and ``spelled``, the natural logarithm of its probability,
-    summed over all ways to cut it into pieces."""
+    summed over all ways to cut it into pieces of the fitted vocabulary."""
     counted = docs.select("text", learns.alias("learns")).mapInArrow(map_batches(_count_words), "word binary, n bigint, n_all bigint")
     words = store_rows(counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")), "word-counts")
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    shared = docs.sparkSession.sparkContext.broadcast(fit_pieces(words, pieces))
 
     def spelled(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.append_column("spelled", pa.array(total_likelihood(*_with_space(batch["word"]), shared.value)))
@@ -96,6 +128,11 @@ def score_texts(docs: DataFrame, learns, pieces: Pieces) -> DataFrame:
     tokens, kinds, everywhere = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum("n_all"), F.lit(0))
     ).first()
+    # What the discounts leave to spelled words: everything without training words.
+    spare = DISCOUNT * kinds / tokens if tokens else 1.0
+    own = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.lit(float(max(tokens, 1)))
+    log_spelled = F.col("spelled") + math.log(spare)
+    log_word = F.when(own > 0, F.log(own) + F.log1p(F.exp(log_spelled) / own)).otherwise(log_spelled)
     tokens, kinds = tokens + ends, kinds + (ends > 0)
     base_of = lambda n: F.log10((n + 0.5) / F.lit(tokens + 0.5 * (kinds + 1)))
     stops = (ends + 0.5) / (tokens + 1)
@@ -105,7 +142,7 @@ def score_texts(docs: DataFrame, learns, pieces: Pieces) -> DataFrame:
         (F.col("n") > 0).cast("long").alias("known"),
         base_of(F.col("n")).alias("base"),
         # In logarithms throughout, as a long word's probability is below any double.
-        (F.col("spelled") / math.log(10) + math.log10(1 - stops)).alias("model"),
+        (log_word / math.log(10) + math.log10(1 - stops)).alias("model"),
     )
     common = valued.where(F.col("n_all") * COMMON_SHARE > everywhere).select("word", "known", "base", "model").toPandas()
     spelled = common["word"].map(bytes).tolist()

@@ -226,19 +226,51 @@ def test_very_long_words(monkeypatch):
     assert piece_encoding.decode_column(encoded, vocabulary).to_pylist() == [text, "b"]
 
 
+def after_spaces(words):
+    spelled = [b" " + w.encode() for w in words]
+    return np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)])
+
+
 def test_likelihoods(docs):
     vocabulary = pieces.load_pieces(piece_encoding.default_model())
     found = {r["doc_id"]: r for r in lm_score.score_texts(docs, F.col("doc_id") % 2 == 0, vocabulary).collect()}
     tokens = {r["doc_id"]: re.findall(r"[^\x20\x09-\x0D]+", (r["text"] or "").translate(LOW)) + [None] for r in docs.collect()}
     counts = collections.Counter(w for i, own in tokens.items() if i % 2 == 0 for w in own)
     n, kinds = sum(counts.values()), len(counts)
+    known, fitted = [w for w in counts if w is not None], vocabulary
+    own_share = np.where(vocabulary.scores < 0, np.exp(vocabulary.scores), 0)
+    for _ in range(2):  # scores follow how often the best cuts of the known words use each piece
+        used = np.bincount(pieces.best_pieces(*after_spaces(known), fitted)[0], minlength=len(own_share))
+        share = used / used.sum() + 0.01 * own_share / own_share.sum()
+        fitted = fitted._replace(scores=np.log(np.maximum(share / share.sum(), 1e-30)))
     for i, own in tokens.items():
         assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (len(own), sum(w in counts for w in own), n)
         assert np.isclose(found[i]["base_score"], sum(np.log10((counts[w] + 0.5) / (n + 0.5 * (kinds + 1))) for w in own))
-        spelled = [b" " + w.encode() for w in own[:-1]]
-        cuts = pieces.total_likelihood(np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)]), vocabulary) if spelled else 0
+        cuts = np.exp(pieces.total_likelihood(*after_spaces(own[:-1]), fitted)) if own[:-1] else np.zeros(0)
+        whole = np.array([max(counts[w] - 0.75, 0) for w in own[:-1]])
+        chances = (whole + 0.75 * len(known) * cuts) / (n - counts[None])
         stops = (counts[None] + 0.5) / (n + 1)
-        assert np.isclose(found[i]["score"], (np.sum(cuts) + np.log(1 - stops) * len(spelled) + np.log(stops)) / np.log(10))
+        assert np.isclose(found[i]["score"], (np.log(chances).sum() + np.log(1 - stops) * len(cuts) + np.log(stops)) / np.log(10))
+
+
+def test_held_out_texts_are_likely_when_their_words_are_known(spark):
+    # Made-up words, which the vocabulary's own scores make very unlikely.
+    rng = random.Random(3)
+    words = ["".join(rng.choice(["zex", "quo", "wib", "try"]) for _ in range(4)) for _ in range(50)]
+    rows = [(i, " ".join(rng.choices(words, k=60))) for i in range(40)] + [(40, "zexzexquotryquo"), (41, None), (42, "zex" * 400)]
+    vocabulary = pieces.load_pieces(piece_encoding.default_model())
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in lm_score.score_texts(docs, F.col("doc_id") % 4 != 1, vocabulary).collect()}
+    assert found.keys() == {i for i, _ in rows} and all(np.isfinite(r["score"]) for r in found.values())
+    assert all(found[i]["score"] > 1.05 * found[i]["base_score"] for i in range(1, 40, 4))
+
+
+def test_likelihoods_without_training_texts(spark):
+    vocabulary = pieces.load_pieces(piece_encoding.default_model())
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["score"] for r in lm_score.score_texts(docs, F.lit(False), vocabulary).collect()}
+    spelled = pieces.total_likelihood(*after_spaces(["a", "b"]), vocabulary).sum() / np.log(10)
+    assert found == {1: pytest.approx(spelled + 3 * np.log10(0.5)), 2: pytest.approx(np.log10(0.5))}
 
 
 def test_range_coder_round_trip():
