@@ -26,16 +26,19 @@ VERSION_COLUMN = "version"
 COMMITS = "commits"
 
 
+def in_one_partition(df: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
+    """``df`` in one partition. With ``order``, the rows are gathered by an exchange and
+    then sorted. Without it, one task reads the parts of ``df`` one after the other,
+    which for a stored table is a fraction of the bytes of its shuffled rows."""
+    return df.repartition(1).sortWithinPartitions(*order) if order else df.coalesce(1)
+
+
 def write_single_csv(df: DataFrame, path: str, order: Sequence[Column] | None = None) -> None:
     """Write ``df`` as exactly one headerless CSV file (default quoting) in a
-    new folder. With ``order``, the file holds the rows in that order: the
-    rows are gathered into one partition first and then sorted there, which
-    costs one exchange. One file means one writing task, so this is meant for
-    results, not for raw tables."""
-    out = df.repartition(1)
-    if order:
-        out = out.sortWithinPartitions(*order)
-    out.write.csv(path)
+    new folder. With ``order``, the file holds the rows in that order. One file
+    means one writing task, so this is meant for results, not for raw tables; a
+    costly ``df`` is best stored first."""
+    in_one_partition(df, order).write.csv(path)
 
 
 def write_sorted_csv(df: DataFrame, path: str, order: Sequence[Column], files: int = 1) -> None:

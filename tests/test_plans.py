@@ -6,6 +6,7 @@ from popweave.operators import deliveries as D
 from popweave.operators import parsing as P
 from popweave.operators import relational as Q
 from popweave.plans import records
+from popweave.sources import sinks
 from popweave.sources.tables import census_lines, locality_records
 from tests.conftest import data_dir
 
@@ -116,3 +117,9 @@ def test_second_run_sees_files_added_since_the_first(spark, scratch):
     _land(folder, "b.parquet", [("f1", 0, "Ohio,Akron,7", 2), ("f1", 13, "Ohio,Kent,9", 2)])
     assert (latest(), top(), again()) == ([7, 9], {7, 9}, 1)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_a_stored_table_goes_into_one_file_without_a_shuffle(spark):
+    table = Q.project_columns(locality_records(spark, data_dir("sf0.001")))
+    plan = _plan(sinks.in_one_partition(table))
+    assert "Coalesce 1" in plan and "Exchange" not in plan
