@@ -9,7 +9,7 @@ hot key is pre-reduced in every task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from popweave.operators.parsing import OK, strict_columns
@@ -150,6 +150,17 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return kept.select("source_file", "byte_offset", "ingested_at", "value").distinct()
 
 
+def deliveries_around(lines: DataFrame, start: Column) -> DataFrame:
+    """The rows of each file's latest delivery loaded before ``start`` and of its latest
+    of all, with ``before`` and ``after`` telling which of the two a row belongs to."""
+    at = F.col("ingested_at")
+    latest = broadcast_if_small(
+        lines.groupBy("source_file").agg(F.max(F.when(at < start, at)).alias("_before"), F.max(at).alias("_after"))
+    )
+    held = {"before": F.coalesce(at == F.col("_before"), F.lit(False)), "after": F.coalesce(at == F.col("_after"), F.lit(False))}
+    return lines.join(latest, "source_file").withColumns(held).where("before OR after").drop("_before", "_after")
+
+
 def ingest_latest_deliveries(lines: DataFrame) -> DataFrame:
     """Strict records of each file's latest delivery, keyed by file and offset,
     so that a re-delivered file replaces its earlier copy."""

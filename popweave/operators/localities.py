@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from popweave.functions.text import TRIM_CHARACTERS
-from popweave.operators.deliveries import batch_date, latest_deliveries
+from popweave.operators.deliveries import batch_date, deliveries_around, latest_deliveries
 from popweave.operators.parsing import all_records
 from popweave.session import broadcast_if_small, store_rows
 
 OUTER_CHARACTERS = TRIM_CHARACTERS + "\u00a0\ufeff"
 PLACE = ["jurisdiction", "name_key"]
+# The record of a place that sorts last by these is the one that is published.
+NEWEST = ["batch_date", "ingested_at", "source_file", "byte_offset"]
 
 # Why a record belongs to no locality.
 UNKNOWN_STATE = "unknown state"
@@ -92,9 +94,8 @@ def current_localities(placed: DataFrame, *also_by: str) -> DataFrame:
     load, path and offset, with the number of ``records`` it stands for. With
     ``also_by``, one row per place and value of these columns."""
     dated = placed.where(F.col("reason").isNull()).withColumn("batch_date", batch_date())
-    newest = F.struct("batch_date", "ingested_at", "source_file", "byte_offset")
     values = F.struct("code", "locality", "population", "batch_date", "source_file", "byte_offset")
-    best = dated.groupBy(*PLACE, *also_by).agg(F.max_by(values, newest).alias("_best"), F.count(F.lit(1)).alias("records"))
+    best = dated.groupBy(*PLACE, *also_by).agg(F.max_by(values, F.struct(*NEWEST)).alias("_best"), F.count(F.lit(1)).alias("records"))
     return best.select(*PLACE, *also_by, "_best.*", "records").withColumn("locality", nfc(trim_name("locality")))
 
 
@@ -158,18 +159,30 @@ def suspect_populations(placed: DataFrame, factor: int = 2, smallest_group: int
     )
 
 
-def locality_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What turns one published table into another: per place that was added, removed
-    or changed in spelling or population, its old and new values."""
-    side = lambda rows, which: rows.select(*PLACE, F.col("locality").alias(f"{which}_locality"), F.col("population").alias(f"{which}_population"))
-    both = side(before, "old").join(side(after, "new"), PLACE, "full")
+def locality_changes(lines: DataFrame, jurisdictions: DataFrame, start: Column) -> DataFrame:
+    """What the deliveries loaded from ``start`` on changed in the published localities:
+    per place that was added, removed or changed in spelling or population, its old and
+    new values.
+
+    Only places with a record that came or went can change, so these are found first,
+    and the records of all others are dropped before anything is grouped."""
+    landed = deliveries_around(lines, start)
+    placed = lambda rows: with_place(all_records(rows), jurisdictions).where(F.col("reason").isNull())
+    touched = broadcast_if_small(placed(landed.where("before != after")).select(*PLACE).distinct())
+    records = placed(landed).join(touched, PLACE, "left_semi").withColumn("batch_date", batch_date())
+    published = lambda held: F.max_by(F.when(F.col(held), F.struct("locality", "population")), F.when(F.col(held), F.struct(*NEWEST)))
+    both = records.groupBy(*PLACE).agg(published("before").alias("old"), published("after").alias("new"))
+    values = both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *PLACE, *[F.col(f"{which}.{c}").alias(f"{which}_{c}") for which in ("old", "new") for c in ("locality", "population")]
+    )
+    spelled = values.withColumns({c: nfc(trim_name(c)) for c in ("old_locality", "new_locality")})
     same = F.col("old_locality").eqNullSafe(F.col("new_locality")) & F.col("old_population").eqNullSafe(F.col("new_population"))
     change = (
         F.when(F.col("old_population").isNull(), F.lit("added"))
         .when(F.col("new_population").isNull(), F.lit("removed"))
         .otherwise(F.lit("changed"))
     )
-    return both.where(~same).select(*PLACE, change.alias("change"), "old_locality", "old_population", "new_locality", "new_population")
+    return spelled.where(~same).select(*PLACE, change.alias("change"), "old_locality", "old_population", "new_locality", "new_population")
 
 
 def feed_agreement(placed: DataFrame) -> DataFrame:

@@ -96,7 +96,5 @@ def publish_locality_changes(
         start = F.timestamp_seconds(F.lit(lines.agg(day).first()[0]))
     else:
         start = F.lit(since)
-    before = L.current_localities(L.landed_records(lines.where(F.col("ingested_at") < start), listed))
-    after = L.current_localities(L.landed_records(lines, listed))
-    sinks.write_version(L.locality_changes(before, after), table_dir)
+    sinks.write_version(L.locality_changes(lines, listed, start), table_dir)
     return sinks.read_latest_version(spark, table_dir, CHANGES_SCHEMA)

@@ -2,7 +2,10 @@
 with derived tables are broadcast only after a size check, and aggregates
 reduce before they shuffle."""
 
+from pyspark.sql import functions as F
+
 from popweave.operators import deliveries as D
+from popweave.operators import localities as L
 from popweave.operators import parsing as P
 from popweave.operators import relational as Q
 from popweave.plans import records
@@ -123,3 +126,20 @@ def test_a_stored_table_goes_into_one_file_without_a_shuffle(spark):
     table = Q.project_columns(locality_records(spark, data_dir("sf0.001")))
     plan = _plan(sinks.in_one_partition(table))
     assert "Coalesce 1" in plan and "Exchange" not in plan
+
+
+def test_changes_group_only_the_places_that_new_deliveries_touch(spark):
+    # Made-up deliveries: the first file lands again on the second day.
+    landed = {("x", 1): ["Ohio,Ada,5", "Ohio,Bly,6", "Ohio,Cor,7"], ("x", 2): ["Ohio,Ada,8", "Ohio,Bly,6", "Ohio,Dun,9"], ("y", 1): ["Ohio,Eve,1"]}
+    rows = [(f"dt=2025-01-01/src=a/{name}.csv", i, value, day) for (name, day), values in landed.items() for i, value in enumerate(values)]
+    lines = spark.createDataFrame(rows, "source_file string, byte_offset bigint, value string, day bigint")
+    lines = lines.withColumn("ingested_at", F.timestamp_seconds(F.col("day") * 86400)).drop("day")
+    listed = spark.createDataFrame([("Ohio", "OH")], "jurisdiction string, code string")
+    changes = L.locality_changes(lines, listed, F.timestamp_seconds(F.lit(2 * 86400)))
+    plan = _plan(changes)
+    assert "LeftSemi" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r)[1:] for r in changes.collect()) == [
+        ("ada", "changed", "Ada", 5, "Ada", 8),
+        ("cor", "removed", "Cor", 7, None, None),
+        ("dun", "added", None, None, "Dun", 9),
+    ]
